@@ -28,6 +28,40 @@ def _sq_dist(a: str, b: str):
     return F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d)
 
 
+# Slack when comparing a block's categorical distance with a neighbour
+# distance, so that float rounding can never prune a block that holds a
+# true neighbour.
+_PRUNE_SLACK = 1e-6
+
+
+def _block_candidates(probes: DataFrame, members: DataFrame, at_num: DataFrame, k: int) -> DataFrame:
+    """For each ``(vec_t, num_t, blk)`` probe, the up to 2k members of block ``blk`` nearest in ``num``.
+
+    The insertion point of ``num_t`` among a block's members comes from one
+    sorted window per block over the probes and the block's distinct ``num``
+    values (an as-of lookup); the k members on each side are then fetched by
+    equi-joins on their left and right indices.
+    """
+    timeline = probes.select("blk", F.col("num_t").alias("num"), F.lit(1).alias("_kind"),
+                             F.lit(0).cast("long").alias("_c"), "vec_t").unionByName(
+        at_num.select("blk", "num", F.lit(0).alias("_kind"), "_c", F.lit(None).cast("array<double>").alias("vec_t")))
+    upto = Window.partitionBy("blk").orderBy("num", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    placed = timeline.withColumn("_p", F.sum("_c").over(upto)).where(F.col("_kind") == 1).select("vec_t", "blk", "_p")
+    p = F.col("_p")
+    left_idx = F.when(p >= 1, F.sequence(F.greatest(p - k + 1, F.lit(1)), p)).otherwise(F.array().cast("array<long>"))
+    right_idx = F.sequence(p + 1, p + k)
+    left = placed.select("vec_t", "blk", F.explode(left_idx).alias("li")).join(members, ["blk", "li"])
+    right = placed.select("vec_t", "blk", F.explode(right_idx).alias("ri")).join(members, ["blk", "ri"])
+    cols = ["vec_t", "client_id", "label", "vec"]
+    cands = left.select(*cols).unionByName(right.select(*cols))
+    return cands.withColumn("_d", F.round(_sq_dist("vec_t", "vec"), 9))
+
+
+def _k_nearest(scored: DataFrame, k: int) -> DataFrame:
+    best = Window.partitionBy("vec_t").orderBy("_d", "client_id")
+    return scored.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") <= k).drop("_rn")
+
+
 def knn_classify(vectors: DataFrame, split: DataFrame, k: int = 7) -> DataFrame:
     """``(client_id, label, prediction)`` for every test row, by exact k-NN vote.
 
@@ -38,20 +72,20 @@ def knn_classify(vectors: DataFrame, split: DataFrame, k: int = 7) -> DataFrame:
     The search is exact without comparing every test client with every
     training client. Points with the same ``blk`` (the categorical part) form
     a block in which distance only varies along ``num``, so the k nearest
-    members of a block lie among the k closest ``num`` values on each side.
-    Steps:
+    members of a block lie among the k closest ``num`` values on each side:
 
-    1. identical training vectors keep only their k smallest ids;
+    1. identical training vectors keep only their k smallest ids (a window
+       group limit, applied before the shuffle);
     2. within each block, members get a left index ordered by (num, id desc)
-       and a right index ordered by (num, id);
-    3. each distinct test vector finds its insertion point in each block with
-       a sorted window (an as-of lookup), and takes the k members to its left
-       and the k to its right by index equi-joins;
-    4. the k best of those candidates vote.
-
-    Only distinct vectors and block keys enter the search, so its size is
-    (distinct test vectors) x (blocks) x 2k, independent of how many clients
-    share a vector.
+       and a right index ordered by (num, id asc);
+    3. each distinct test vector searches its own block first; the k-th
+       distance found there bounds the search, and another block is searched
+       only when its categorical distance alone does not exceed that bound;
+    4. the k best candidates vote.
+
+    Only distinct vectors and block keys enter the search. The one pairing of
+    all test blocks with all training blocks is over distinct categorical
+    blocks, whose number is bounded by the category lists, not by row count.
     """
     data = vectors.join(split, "client_id")
     train = data.where(~F.col("is_test")).select("client_id", "label", "vec", "blk", "num")
@@ -61,40 +95,31 @@ def knn_classify(vectors: DataFrame, split: DataFrame, k: int = 7) -> DataFrame:
     reduced = train.withColumn("_rn", F.row_number().over(per_vec)).where(F.col("_rn") <= k).drop("_rn")
     left_w = Window.partitionBy("blk").orderBy("num", F.desc("client_id"))
     right_w = Window.partitionBy("blk").orderBy("num", "client_id")
-    members = reduced.withColumn("li", F.row_number().over(left_w)).withColumn("ri", F.row_number().over(right_w))
-
+    members = (reduced.withColumn("li", F.row_number().over(left_w))
+               .withColumn("ri", F.row_number().over(right_w)).checkpoint(eager=True))
     at_num = members.groupBy("blk", "num").agg(F.count(F.lit(1)).alias("_c"))
-    blocks = at_num.select(F.col("blk").alias("blk_b")).distinct()
-    test_vecs = test.select(F.col("vec").alias("vec_t"), F.col("num").alias("num_t")).distinct()
-    probes = test_vecs.crossJoin(blocks)
-
-    timeline = probes.select(F.col("blk_b").alias("blk"), F.col("num_t").alias("num"), F.lit(1).alias("_kind"),
-                             F.lit(0).cast("long").alias("_c"), "vec_t").unionByName(
-        at_num.select("blk", "num", F.lit(0).alias("_kind"), "_c", F.lit(None).cast("array<double>").alias("vec_t")))
-    upto = Window.partitionBy("blk").orderBy("num", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    placed = timeline.withColumn("_p", F.sum("_c").over(upto)).where(F.col("_kind") == 1).select("vec_t", "blk", "_p")
-
-    p = F.col("_p")
-    left_idx = F.when(p >= 1, F.sequence(F.greatest(p - k + 1, F.lit(1)), p)).otherwise(F.array().cast("array<long>"))
-    right_idx = F.sequence(p + 1, p + k)
-    left = placed.select("vec_t", "blk", F.explode(left_idx).alias("li")).join(members, ["blk", "li"])
-    right = placed.select("vec_t", "blk", F.explode(right_idx).alias("ri")).join(members, ["blk", "ri"])
-    cols = ["vec_t", "client_id", "label", "vec"]
-    cands = left.select(*cols).unionByName(right.select(*cols))
-    scored = cands.withColumn("_d", F.round(_sq_dist("vec_t", "vec"), 9))
-    best = Window.partitionBy("vec_t").orderBy("_d", "client_id")
-    nearest = scored.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") <= k)
+    test_vecs = test.select(F.col("vec").alias("vec_t"), F.col("blk").alias("blk_t"),
+                            F.col("num").alias("num_t")).distinct()
+
+    own = _block_candidates(test_vecs.withColumn("blk", F.col("blk_t")), members, at_num, k)
+    own_best = _k_nearest(own, k)
+    bound = own_best.groupBy("vec_t").agg(F.count(F.lit(1)).alias("_n"), F.max("_d").alias("_dk"))
+    bounded = test_vecs.join(bound, "vec_t", "left").select(
+        "vec_t", "blk_t", "num_t", F.when(F.col("_n") >= k, F.col("_dk")).alias("_dk"))
+
+    train_blocks = members.select(F.col("blk").alias("blk_b")).distinct()
+    test_blocks = test_vecs.select("blk_t").distinct()
+    block_pairs = (test_blocks.crossJoin(train_blocks).where(F.col("blk_t") != F.col("blk_b"))
+                   .withColumn("_dcat", _sq_dist("blk_t", "blk_b")))
+    others = bounded.join(block_pairs, "blk_t").where(
+        F.col("_dk").isNull() | (F.col("_dcat") <= F.col("_dk") + F.lit(_PRUNE_SLACK)))
+    other = _block_candidates(others.select("vec_t", "num_t", F.col("blk_b").alias("blk")), members, at_num, k)
+
+    nearest = _k_nearest(own_best.unionByName(other), k)
     votes = nearest.groupBy("vec_t").agg(F.mode("label", True).alias("prediction"))
-    return test.join(votes, test["vec"] == votes["vec_t"]).select(
+    result = test.join(votes, test["vec"] == votes["vec_t"]).select(
         "client_id", F.col("label").cast("int"), F.col("prediction").cast("int"))
-
-
-def accuracy(predictions: DataFrame, true_col: str, pred_col: str) -> DataFrame:
-    """``(n_test, correct, accuracy)`` over the prediction rows."""
-    hit = (F.col(true_col) == F.col(pred_col)).cast("long")
-    return predictions.agg(F.count(F.lit(1)).alias("n_test"), F.coalesce(F.sum(hit), F.lit(0)).alias("correct")).select(
-        "n_test", "correct",
-        F.when(F.col("n_test") > 0, F.col("correct") / F.col("n_test")).cast("double").alias("accuracy"))
+    return result
 
 
 # Label sets up to this size are listed on the driver to build the full grid.
@@ -120,7 +145,7 @@ def confusion_matrix(predictions: DataFrame, labels: DataFrame, true_col: str, p
 
 
 def fit_predict_country(encoded: DataFrame, split: DataFrame, trees: int = 100, seed: int = 42,
-                        max_depth: int = 20, max_bins: int = 256) -> DataFrame:
+                        max_depth: int = 12, max_bins: int = 128) -> DataFrame:
     """Random forest from the address code (one ordinal feature) to the country code.
 
     Returns ``(client_id, client_ip, true_country, pred_country)`` for the test

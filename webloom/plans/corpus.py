@@ -80,15 +80,18 @@ def ranked_results(lines: DataFrame, k: int = 5) -> dict[str, DataFrame]:
 def write_ranked(results: dict[str, DataFrame], out: str) -> DataFrame:
     """Write each result as ``key<TAB>n`` lines in its own folder; return ``(result, rank, key, n)``.
 
-    Each folder is replaced. The returned rows are the written entries read
-    back; ranks come from matching the read-back entries with the ranked rows.
+    Each folder is replaced. A ranked result is at most k rows, so it is
+    checkpointed before writing: the text file and the returned rows come
+    from the same computed entries, and the corpus is not scanned again to
+    read them back. The returned rows are the folders read back, with each
+    entry's rank attached.
     """
     frames = []
     for name, df in results.items():
         path = os.path.join(out, name)
-        write_text(df, path, "key", "n")
+        ranked = df.select("rank", "key", "n").checkpoint(eager=True)
+        write_text(ranked, path, "key", "n")
         back = read_text_pairs(df.sparkSession, path)
-        ranked = df.select("rank", "key", "n")
         frames.append(back.join(ranked, ["key", "n"]).select(
             F.lit(name).alias("result"), F.col("rank").cast("int"), "key", F.col("n").cast("long")))
     out_df = frames[0]
@@ -97,24 +100,21 @@ def write_ranked(results: dict[str, DataFrame], out: str) -> DataFrame:
     return out_df
 
 
+def _ranked_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    # One read of the lines feeds all three results; without the cache each
+    # result would re-read and re-split the corpus.
+    lines = _lines(spark, root).persist()
+    try:
+        return write_ranked(ranked_results(lines), out)
+    finally:
+        lines.unpersist()
+
+
 def write_ranked_text(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the three top-five results as text folders and return the entries."""
-    out = out or work_dir(spark, "write_ranked_text")
-    return write_ranked(ranked_results(_lines(spark, root)), out)
+    return _ranked_job(spark, root, out or work_dir(spark, "write_ranked_text"))
 
 
 def corpus_counts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The whole count job: one read of the lines feeds three ranked outputs.
-
-    The lines are cached because the three results would otherwise each
-    re-read and re-split the corpus.
-    """
-    out = out or work_dir(spark, "corpus_counts_job")
-    lines = _lines(spark, root).persist()
-    try:
-        result = write_ranked(ranked_results(lines), out)
-        result = result.persist()
-        result.count()
-    finally:
-        lines.unpersist()
-    return result
+    """The whole count job: read the pages as lines, rank link targets and bigrams, write text."""
+    return _ranked_job(spark, root, out or work_dir(spark, "corpus_counts_job"))

@@ -60,9 +60,11 @@ def scan_lines(corpus: DataFrame, text_col: str = "html") -> DataFrame:
     Lines end at ``\\n``; one ``\\r`` before it is dropped, a ``\\r`` elsewhere
     stays. A final ``\\n`` adds no empty line, and an empty page has no lines.
     """
-    parts = F.split(F.col(text_col), "\n", -1)
+    # Split once into an array column: an expression over the text next to
+    # the generator would be re-evaluated for every generated line.
+    split = corpus.select("name", F.split(F.col(text_col), "\n", -1).alias("_parts"))
     return (
-        corpus.select("name", F.posexplode(parts).alias("pos", "line"), F.size(parts).alias("_n"))
+        split.select("name", F.size("_parts").alias("_n"), F.posexplode("_parts").alias("pos", "line"))
         .where(~((F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")))
         .select(
             "name",
