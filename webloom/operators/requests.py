@@ -43,9 +43,23 @@ def _check_profile(profile: str) -> None:
         raise ValueError(f"profile must be one of {PROFILES}, not {profile!r}")
 
 
-def dedupe_requests(records: DataFrame) -> DataFrame:
-    """One row per ``request_id``; replays are identical copies, so any copy is kept."""
-    return records.dropDuplicates(["request_id"])
+# Columns the status rules read; the header fields beyond the country are
+# only needed for request-log rows.
+DECISION_COLUMNS = ("request_id", "ts", "method", "path", "file_arg", "x_country", "client_ip", "zone_path",
+                    "storage_error")
+LOG_COLUMNS = DECISION_COLUMNS + ("x_gender", "x_age", "x_income")
+
+
+def dedupe_requests(records: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per ``request_id``, keeping ``columns`` (all by default).
+
+    Replays are identical copies, so distinct rows over any projection are
+    one per request. Projecting first keeps the Parquet scan and the shuffle
+    to the columns a job reads, and a distinct over the projected columns
+    runs as a hash aggregation with map-side combining, where a per-key
+    "keep the first copy" would sort the whole table.
+    """
+    return records.select(*(columns or records.columns)).distinct()
 
 
 def header_country(profile: str, col: str = "x_country") -> Column:

@@ -19,8 +19,8 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "request_records")
 
 
-def _requests(spark: SparkSession, root: str) -> DataFrame:
-    return rq.dedupe_requests(_records(spark, root))
+def _requests(spark: SparkSession, root: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    return rq.dedupe_requests(_records(spark, root), columns)
 
 
 def _objects(spark: SparkSession, root: str) -> DataFrame:
@@ -31,12 +31,14 @@ def _denied(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "denied_countries")
 
 
-def _facts(spark: SparkSession, root: str, profiles: tuple[str, ...] = rq.PROFILES) -> DataFrame:
-    return rq.request_facts(_requests(spark, root), _objects(spark, root), _denied(spark, root), profiles)
+def _facts(spark: SparkSession, root: str, profiles: tuple[str, ...] = rq.PROFILES,
+           columns: tuple[str, ...] = rq.DECISION_COLUMNS) -> DataFrame:
+    return rq.request_facts(_requests(spark, root, columns), _objects(spark, root), _denied(spark, root), profiles)
 
 
-def _classified(spark: SparkSession, root: str, profile: str) -> DataFrame:
-    return rq.classify(_facts(spark, root, (profile,)), profile)
+def _classified(spark: SparkSession, root: str, profile: str,
+                columns: tuple[str, ...] = rq.DECISION_COLUMNS) -> DataFrame:
+    return rq.classify(_facts(spark, root, (profile,), columns), profile)
 
 
 def dedupe_request_records(spark: SparkSession, root: str) -> DataFrame:
@@ -46,22 +48,22 @@ def dedupe_request_records(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_requests(spark: SparkSession, root: str) -> DataFrame:
     """Typed header fields and serving zone (logged profile)."""
-    return rq.normalize_requests(_requests(spark, root), "logged")
+    return rq.normalize_requests(_requests(spark, root, rq.LOG_COLUMNS), "logged")
 
 
 def day_part(spark: SparkSession, root: str) -> DataFrame:
     """Morning, afternoon or evening of each request's arrival."""
-    return rq.with_day_part(_requests(spark, root)).select("request_id", "ts", "day_part")
+    return rq.with_day_part(_requests(spark, root, ("request_id", "ts"))).select("request_id", "ts", "day_part")
 
 
 def flag_forbidden(spark: SparkSession, root: str) -> DataFrame:
     """Deny-list flag per request and profile."""
-    return rq.flag_forbidden_all(_requests(spark, root), _denied(spark, root))
+    return rq.flag_forbidden_all(_requests(spark, root, ("request_id", "x_country")), _denied(spark, root))
 
 
 def resolve_object_key(spark: SparkSession, root: str) -> DataFrame:
     """Object key per request and profile."""
-    return rq.resolve_keys_all(_requests(spark, root))
+    return rq.resolve_keys_all(_requests(spark, root, ("request_id", "path", "file_arg")))
 
 
 def classify_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +78,7 @@ def attach_content(spark: SparkSession, root: str) -> DataFrame:
 
 def request_log_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the request log table."""
-    return rq.request_log_rows(_classified(spark, root, "logged"))
+    return rq.request_log_rows(_classified(spark, root, "logged", rq.LOG_COLUMNS))
 
 
 def failed_request_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +150,7 @@ def write_log_tables(classified_logged: DataFrame, out: str) -> DataFrame:
 def append_log_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append the log and failure rows to their tables; reruns add nothing."""
     out = out or work_dir(spark, "append_log_rows")
-    return write_log_tables(_classified(spark, root, "logged"), out)
+    return write_log_tables(_classified(spark, root, "logged", rq.LOG_COLUMNS), out)
 
 
 def publish_alerts(alerts: DataFrame, out: str) -> DataFrame:
@@ -162,7 +164,7 @@ def logged_request_batch(spark: SparkSession, root: str, out: str | None = None)
     Returns ``(request_id, status, outcome, logged)``.
     """
     out = out or work_dir(spark, "logged_request_batch")
-    classified = _classified(spark, root, "logged").persist()
+    classified = _classified(spark, root, "logged", rq.LOG_COLUMNS).persist()
     try:
         write_log_tables(classified, out)
         publish_alerts(rq.forbidden_alerts(classified, "logged"), out)

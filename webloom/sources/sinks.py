@@ -17,7 +17,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_new_rows(df: DataFrame, path: str, key: str = "request_id") -> DataFrame:
-    """Append the rows of ``df`` whose ``key`` the Parquet table at ``path`` lacks.
+    """Append the rows of ``df`` (one per ``key``) whose key the Parquet table at ``path`` lacks.
 
     Reruns and replayed input therefore add nothing. Only the slice of the
     existing table between the smallest and largest new key is compared: the
@@ -25,7 +25,7 @@ def append_new_rows(df: DataFrame, path: str, key: str = "request_id") -> DataFr
     by their statistics. Write errors propagate. Returns the table as read back.
     """
     spark = df.sparkSession
-    new = df.dropDuplicates([key])
+    new = df.distinct()
     if table_exists(spark, path):
         bounds = new.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
         if bounds["lo"] is None:
