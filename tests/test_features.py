@@ -109,3 +109,14 @@ def test_country_model_skips_without_rows(spark):
     enc = spark.createDataFrame([], "client_id long, client_ip string, country string, ip_code int, country_code int")
     split = spark.createDataFrame([], "client_id long, is_test boolean")
     assert mo.fit_predict_country(enc, split).count() == 0
+
+
+def test_codes_decode_back(spark):
+    from webloom.operators.ranking import dense_codes
+
+    df = spark.createDataFrame([(1, "10.0.0.2"), (2, "10.0.0.10"), (3, "10.0.0.2")], "client_id long, ip string")
+    codes = dense_codes(df, "ip", "ip_code")
+    assert {r["ip"]: r["ip_code"] for r in codes.collect()} == {"10.0.0.10": 0, "10.0.0.2": 1}
+    coded = df.join(codes, "ip").select("client_id", "ip_code")
+    back = fe.label_decode(coded, "ip_code", codes, "ip", "ip_text")
+    assert {r["client_id"]: r["ip_text"] for r in back.collect()} == {1: "10.0.0.2", 2: "10.0.0.10", 3: "10.0.0.2"}

@@ -101,6 +101,16 @@ def label_encode_ips(profiles: DataFrame) -> DataFrame:
         "client_id", "client_ip", "country", "ip_code", "country_code")
 
 
+def label_decode(df: DataFrame, code_col: str, mapping: DataFrame, value_col: str, out_col: str) -> DataFrame:
+    """Replace codes by their text using a ``(value, code)`` mapping from :func:`dense_codes`.
+
+    The mapping has one row per distinct value, so it is joined (broadcast
+    when AQE measures it small) rather than collected.
+    """
+    m = mapping.select(F.col(value_col).alias(out_col), F.col(code_col).alias("_code"))
+    return df.join(m, df[code_col] == m["_code"], "left").drop("_code")
+
+
 def _split_key(seed: int, id_col: str):
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
@@ -138,7 +148,9 @@ def stratified_split(df: DataFrame, id_col: str = "client_id", label_col: str =
     global numbering, so no class is funnelled through a single task; the
     per-class start offsets and quotas are one small row per class.
     """
-    counts = {r[0]: r[1] for r in df.groupBy(label_col).count().collect()}
+    counts = {r[0]: r[1] for r in df.groupBy(label_col).count().limit(MAX_CATEGORIES + 1).collect()}
+    if len(counts) > MAX_CATEGORIES:
+        raise ValueError(f"more than {MAX_CATEGORIES} classes")
     single = sorted(c for c, k in counts.items() if k < 2)
     if single:
         raise SingletonClassError(f"classes with a single row cannot be split: {single}")
