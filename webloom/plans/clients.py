@@ -76,10 +76,12 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _knn(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    data = income_dataset(spark, root).persist()
+    # The dataset, vectors and split feed several stages of the search;
+    # checkpointing them once keeps each from being recomputed per stage.
+    data = income_dataset(spark, root).checkpoint(eager=True)
     scaled = fe.standardize_long(fe.one_hot_long(data))
-    split = fe.stratified_split(data, test_size=TEST_SIZE, seed=SEED)
-    vectors = mo.feature_vectors(scaled)
+    split = fe.stratified_split(data, test_size=TEST_SIZE, seed=SEED).checkpoint(eager=True)
+    vectors = mo.feature_vectors(scaled).checkpoint(eager=True)
     return mo.knn_classify(vectors, split, NEIGHBOURS), data
 
 
@@ -122,9 +124,7 @@ def income_knn_job(spark: SparkSession, root: str, out: str | None = None) -> Da
         os.path.join(out, "confusion_matrix"))
     rows = preds.select("client_id", F.col("label").alias("true_income_range_id"),
                         F.col("prediction").alias("pred_income_range_id"))
-    back = write_csv(rows, os.path.join(out, "income_predictions"))
-    data.unpersist()
-    return back
+    return write_csv(rows, os.path.join(out, "income_predictions"))
 
 
 def write_predictions_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
