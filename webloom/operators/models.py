@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +25,22 @@ def feature_vectors(features: DataFrame, search_feature: str = "total_requests")
     )
 
 
-def _sq_dist(a: str, b: str):
-    diffs = F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y))
+def _sq_dist_of(a, b):
+    diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
     return F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d)
 
 
+def _sq_dist(a: str, b: str):
+    return _sq_dist_of(F.col(a), F.col(b))
+
+
+# Distinct categorical blocks up to this many (and this many values in all)
+# are listed as one constant for the pruned search; more are refused, since
+# their number grows only with the category lists, never with the rows.
+MAX_BLOCKS = 10_000
+MAX_BLOCK_VALUES = 1_000_000
+
+
 # Slack when comparing a block's categorical distance with a neighbour
 # distance, so that float rounding can never prune a block that holds a
 # true neighbour.
@@ -83,9 +96,9 @@ def knn_classify(vectors: DataFrame, split: DataFrame, k: int = 7) -> DataFrame:
        only when its categorical distance alone does not exceed that bound;
     4. the k best candidates vote.
 
-    Only distinct vectors and block keys enter the search. The one pairing of
-    all test blocks with all training blocks is over distinct categorical
-    blocks, whose number is bounded by the category lists, not by row count.
+    Only distinct vectors and block keys enter the search. The list of
+    training blocks is bounded by the category lists, not by row count, and
+    is checked before it is shipped with the plan.
     """
     data = vectors.join(split, "client_id")
     train = data.where(~F.col("is_test")).select("client_id", "label", "vec", "blk", "num")
@@ -107,13 +120,18 @@ def knn_classify(vectors: DataFrame, split: DataFrame, k: int = 7) -> DataFrame:
     bounded = test_vecs.join(bound, "vec_t", "left").select(
         "vec_t", "blk_t", "num_t", F.when(F.col("_n") >= k, F.col("_dk")).alias("_dk"))
 
-    train_blocks = members.select(F.col("blk").alias("blk_b")).distinct()
-    test_blocks = test_vecs.select("blk_t").distinct()
-    block_pairs = (test_blocks.crossJoin(train_blocks).where(F.col("blk_t") != F.col("blk_b"))
-                   .withColumn("_dcat", _sq_dist("blk_t", "blk_b")))
-    others = bounded.join(block_pairs, "blk_t").where(
-        F.col("_dk").isNull() | (F.col("_dcat") <= F.col("_dk") + F.lit(_PRUNE_SLACK)))
-    other = _block_candidates(others.select("vec_t", "num_t", F.col("blk_b").alias("blk")), members, at_num, k)
+    # The distinct training blocks, a list bounded by the category lists, are
+    # checked for size and handed to every probe as one constant; each probe
+    # keeps only the blocks within its own bound, so no pairing of blocks or
+    # rows is ever materialised.
+    blocks = [r[0] for r in members.select("blk").distinct().limit(MAX_BLOCKS + 1).collect()]
+    if len(blocks) > MAX_BLOCKS or sum(len(b) for b in blocks) > MAX_BLOCK_VALUES:
+        raise ValueError(f"more than {MAX_BLOCKS} categorical blocks or {MAX_BLOCK_VALUES} block values")
+    block_list = F.from_json(F.lit(json.dumps(blocks)), "array<array<double>>")
+    reachable = F.filter(block_list, lambda b: (b != F.col("blk_t")) & (
+        F.col("_dk").isNull() | (_sq_dist_of(b, F.col("blk_t")) <= F.col("_dk") + F.lit(_PRUNE_SLACK))))
+    others = bounded.select("vec_t", "num_t", F.explode(reachable).alias("blk"))
+    other = _block_candidates(others, members, at_num, k)
 
     nearest = _k_nearest(own_best.unionByName(other), k)
     votes = nearest.groupBy("vec_t").agg(F.mode("label", True).alias("prediction"))
@@ -137,15 +155,16 @@ MAX_LABELS = 10_000
 def confusion_matrix(predictions: DataFrame, labels: DataFrame, true_col: str, pred_col: str) -> DataFrame:
     """``(true_label, pred_label, n)`` over every pair of labels, zero cells included.
 
-    The label set is a short list of classes, so the grid has (classes)^2 rows
-    whatever the data size.
+    The label set is a short, checked list of classes; each distinct true
+    label expands to its row of the grid on the executors, and the observed
+    counts (one partial aggregate per partition) are joined onto it.
     """
-    values = [r[0] for r in labels.select(F.col("label").cast("int")).distinct().limit(MAX_LABELS + 1).collect()]
+    distinct = labels.select(F.col("label").cast("int").alias("true_label")).where(
+        F.col("true_label").isNotNull()).distinct()
+    values = sorted(r[0] for r in distinct.limit(MAX_LABELS + 1).collect())
     if len(values) > MAX_LABELS:
         raise ValueError(f"more than {MAX_LABELS} labels")
-    values = sorted(v for v in values if v is not None)
-    spark = predictions.sparkSession
-    grid = spark.createDataFrame([(t, p) for t in values for p in values], "true_label int, pred_label int")
+    grid = distinct.select("true_label", F.explode(F.array(*[F.lit(v) for v in values])).alias("pred_label"))
     counts = predictions.groupBy(F.col(true_col).cast("int").alias("true_label"),
                                  F.col(pred_col).cast("int").alias("pred_label")).agg(F.count(F.lit(1)).alias("n"))
     return grid.join(counts, ["true_label", "pred_label"], "left").select(
