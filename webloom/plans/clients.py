@@ -137,7 +137,7 @@ def write_predictions_csv(spark: SparkSession, root: str, out: str | None = None
 
 def _country_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     encoded = label_encode_ips(spark, root).checkpoint(eager=True)
-    split = fe.holdout_split(encoded, test_size=TEST_SIZE, seed=SEED)
+    split = fe.holdout_split(encoded, test_size=TEST_SIZE, seed=SEED).checkpoint(eager=True)
     return encoded, split
 
 
