@@ -51,3 +51,28 @@ def test_audit_line_time(spark):
     assert lines["m0"] == "2026-03-04T10:00:00.000000 - FORBIDDEN: " + payloads[0].decode()
     assert lines["m1"].startswith("2026-03-05T08:00:00.000000 - FORBIDDEN: ")
     assert lines["m2"].startswith("2026-03-04T10:00:00.500000 - ")
+
+
+def test_delivery_lag_counts_each_message_once(spark):
+    # Made-up topic deliveries: a redelivered message, an unreadable time, a late alert.
+    t0 = dt.datetime(2026, 3, 5, 8, 0, 0)
+    rows = [
+        ("a", 1, t0 + dt.timedelta(seconds=2), b'{"country":"Iran","timestamp":"2026-03-05T08:00:00"}'),
+        ("a", 2, t0 + dt.timedelta(seconds=90), b'{"country":"Iran","timestamp":"2026-03-05T08:00:00"}'),
+        ("b", 1, t0 + dt.timedelta(hours=3), b'{"country":"Iran","timestamp":"2026-03-05T08:00:00.500000"}'),
+        ("c", 1, t0, b'{"country":"Iran","timestamp":"soon"}'),
+        ("d", 1, t0, b"{bad"),
+        ("e", 1, t0 + dt.timedelta(days=1), b'{"timestamp":"2026-03-05T23:59:59"}'),
+    ]
+    feed_df = spark.createDataFrame(rows, "message_id string, delivery_attempt int, publish_ts timestamp_ntz, data binary")
+    out = {(r["country"], r["day"]): r for r in al.delivery_lag(al.decode_alerts(feed_df)).collect()}
+    assert set(out) == {("Iran", dt.date(2026, 3, 5)), (None, dt.date(2026, 3, 5))}
+    iran = out[("Iran", dt.date(2026, 3, 5))]
+    lags = [2.0, 3 * 3600 - 0.5]
+    assert (iran["alerts"], iran["timed"], iran["late"]) == (3, 2, 1)
+    assert iran["min_lag_s"] == min(lags) and iran["max_lag_s"] == max(lags)
+    assert abs(iran["avg_lag_s"] - sum(lags) / 2) < 1e-9
+    assert iran["p50_lag_s"] in lags and iran["p95_lag_s"] == max(lags)
+    nameless = out[(None, dt.date(2026, 3, 5))]
+    assert (nameless["alerts"], nameless["timed"], nameless["late"]) == (1, 1, 1)
+    assert nameless["max_lag_s"] == 8 * 3600 + 1.0

@@ -47,3 +47,38 @@ def test_top_k_ties_break_by_key(spark):
 def test_links_never_span_lines(spark):
     lines = spark.createDataFrame([("p", 1, '<a href="x'), ("p", 2, 'y">')], "name string, line_no int, line string")
     assert c.link_target_counts(lines).count() == 0
+
+
+def stripped(spark, html):
+    from pyspark.sql import functions as F
+
+    from webloom.functions import strip_markup
+
+    df = spark.createDataFrame([(html,)], "html string")
+    return df.select(strip_markup(F.col("html")).alias("t")).first()["t"]
+
+
+def test_markup_becomes_spaces(spark):
+    assert stripped(spark, "<p>a&amp;b</p>") == " a b "
+    assert stripped(spark, "x<!-- c\n-->y") == "x y"
+    assert stripped(spark, "a<SCRIPT type=x>if (a<b) {}</script >b") == "a b"
+    assert stripped(spark, "a<style>p{}</STYLE>b<scripts>c") == "a b c"
+    assert stripped(spark, "a&#233;b&#x41;c&nbsp;d & e;") == "a b c d & e;"
+    assert stripped(spark, "a<a\nhref='x'>b\nc") == "a b\nc"
+    # Unclosed comment or script block: the rest of the page is markup.
+    assert stripped(spark, "a<!-- b\nc") == "a "
+    assert stripped(spark, "a<script>b\nc") == "a "
+    assert stripped(spark, "a < b > c") == "a   c"
+    assert stripped(spark, None) is None
+
+
+def test_markup_free_bigrams_stay_within_lines(spark):
+    from pyspark.sql import functions as F
+
+    from webloom.functions import strip_markup
+
+    corpus = spark.createDataFrame([("p", "<p>Red fox</p>\n<b>jumps</b> high<!-- not\ncounted -->\n"),
+                                    ("q", "<i>red</i> FOX &amp; red fox")], "name string, html string")
+    lines = scan_lines(corpus.select("name", strip_markup(F.col("html")).alias("html")))
+    top = [(r["bigram"], r["n"]) for r in c.top_bigrams(c.tokenize(lines)).collect()]
+    assert top == [("red fox", 3), ("fox red", 1), ("jumps high", 1)]

@@ -6,6 +6,7 @@ from webloom.functions.text import (
     iso_micros,
     lower_simple,
     parse_int64,
+    strip_markup,
     strip_unicode_space,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "iso_micros",
     "lower_simple",
     "parse_int64",
+    "strip_markup",
     "strip_unicode_space",
 ]

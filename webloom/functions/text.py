@@ -23,12 +23,33 @@ _INTEGER = r"(?U)^\s*([+-]?[0-9]+)\s*\z"
 
 ISO_MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Markup that carries no page text: comments, script and style blocks, any
+# other tag, and character references (named, decimal or hex).
+_COMMENT = r"(?s)<!--.*?(-->|\z)"
+_SCRIPT_STYLE = r"(?is)<script\b[^>]*>.*?(</script\s*>|\z)|<style\b[^>]*>.*?(</style\s*>|\z)"
+_TAG = r"<[^>]*>"
+_CHAR_REF = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
+
 
 def strip_unicode_space(col: Column) -> Column:
     """Remove leading and trailing Unicode white space; inner spaces stay."""
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
+def strip_markup(col: Column) -> Column:
+    """Page text without markup: every comment, script or style block, tag and
+    character reference becomes one space.
+
+    An unclosed comment or block runs to the end of the text. Line breaks
+    outside tags are kept, so text can still be read line by line; a tag
+    that spans lines is removed with its line breaks.
+    """
+    out = F.regexp_replace(col, _COMMENT, " ")
+    out = F.regexp_replace(out, _SCRIPT_STYLE, " ")
+    out = F.regexp_replace(out, _TAG, " ")
+    return F.regexp_replace(out, _CHAR_REF, " ")
+
+
 def parse_int64(col: Column) -> Column:
     """Read header text as a signed 64-bit integer; anything else gives 0.
 

@@ -16,3 +16,8 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame:
 def alert_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries that cannot be decoded, unchanged."""
     return al.dead_letters(al.decode_alerts(read_table(spark, root, "alert_feed")))
+
+
+def alert_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and day: how long alerts took to be published, and how many were late."""
+    return al.delivery_lag(al.decode_alerts(read_table(spark, root, "alert_feed")))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webloom.functions import strip_markup
 from webloom.operators import counts as c
 from webloom.session import work_dir
 from webloom.sources.corpus import scan_corpus as _scan_corpus
@@ -67,6 +68,22 @@ def top_bigrams(spark: SparkSession, root: str) -> DataFrame:
     return c.top_bigrams(c.tokenize(_lines(spark, root)))
 
 
+def _text_lines(spark: SparkSession, root: str) -> DataFrame:
+    corpus = _scan_corpus(read_table(spark, root, "site_objects"), PREFIX)
+    return _scan_lines(corpus.select("name", strip_markup(F.col("html")).alias("html")))
+
+
+def top_bigrams_without_markup(spark: SparkSession, root: str) -> DataFrame:
+    """The five most frequent bigrams of the page text once markup is removed.
+
+    The plain ranking counts tag and attribute names, which crowd out the
+    words of the pages; here tags, comments, script and style blocks and
+    character references are blanked first, then lines are tokenised and
+    counted exactly as in the plain ranking.
+    """
+    return c.top_bigrams(c.tokenize(_text_lines(spark, root)))
+
+
 def ranked_results(lines: DataFrame, k: int = 5) -> dict[str, DataFrame]:
     """The three ranked results as ``(rank, key, n)`` frames, from one set of lines."""
     tokens = c.tokenize(lines)
