@@ -87,3 +87,20 @@ def test_object_keys(spark):
 def test_unknown_profile_rejected():
     with pytest.raises(ValueError):
         rq.object_key("other")
+
+
+def test_landing_lag_per_arrival_day(spark):
+    from webloom.operators import reports as rep
+
+    t0 = dt.datetime(2026, 3, 2, 23, 0, 0)
+    # Made-up records: one replayed copy, one landing two hours late, one with no landing time.
+    rows = [(1, t0, t0 + dt.timedelta(seconds=1)), (1, t0, t0 + dt.timedelta(seconds=1)),
+            (2, t0, t0 + dt.timedelta(hours=2)), (3, t0 + dt.timedelta(hours=2), None),
+            (4, t0 + dt.timedelta(hours=2), t0 + dt.timedelta(hours=2, microseconds=250))]
+    records = spark.createDataFrame(rows, "request_id long, ts timestamp_ntz, ingest_ts timestamp_ntz")
+    out = {r["day"]: r for r in rep.landing_lag(records).collect()}
+    first, second = out[dt.date(2026, 3, 2)], out[dt.date(2026, 3, 3)]
+    assert (first["records"], first["timed"], first["late"]) == (2, 2, 1)
+    assert (first["min_lag_s"], first["max_lag_s"], first["avg_lag_s"]) == (1.0, 7200.0, 3600.5)
+    assert first["p50_lag_s"] == 1.0 and first["p99_lag_s"] == 7200.0
+    assert (second["records"], second["timed"], second["late"], second["max_lag_s"]) == (2, 1, 0, 0.00025)

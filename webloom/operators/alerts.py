@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webloom.functions import iso_micros
+from webloom.operators.reports import LATE_AFTER_SECONDS, lag_summary, seconds_between
 
 ALERT_FIELDS = ("country", "path", "method", "timestamp")
 
@@ -58,11 +59,7 @@ def audit_lines(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("is_valid")).select("message_id", "delivery_attempt", line.alias("line"))
 
 
-# An alert published more than this many seconds after its own time is late.
-LATE_AFTER_SECONDS = 3600.0
-
-
-def delivery_lag(decoded: DataFrame, late_after: float = LATE_AFTER_SECONDS, accuracy: int = 10_000) -> DataFrame:
+def delivery_lag(decoded: DataFrame, late_after: float = LATE_AFTER_SECONDS) -> DataFrame:
     """Publish delay of valid alerts per ``(country, day)``.
 
     Columns: ``country, day, alerts, timed, min_lag_s, avg_lag_s, max_lag_s,
@@ -71,26 +68,12 @@ def delivery_lag(decoded: DataFrame, late_after: float = LATE_AFTER_SECONDS, acc
     minus the alert's own ``timestamp`` in seconds; alerts whose timestamp
     cannot be read count in ``alerts`` but not in ``timed`` or the delay
     figures. ``day`` is the alert's own date, else its publish date.
-
-    Both aggregations combine partial results map-side, and the quantiles
-    come from a mergeable sketch (rank error at most n/accuracy), so a
-    country holding most alerts costs a bounded summary per partition.
     """
     first = (decoded.where(F.col("is_valid"))
              .groupBy("message_id")
              .agg(F.min_by(F.struct("country", "timestamp", "publish_ts"), "delivery_attempt").alias("_m"))
              .select("_m.*"))
-    at = F.col("timestamp").try_cast("timestamp_ntz")
-    lag = F.timestamp_diff("MICROSECOND", at, F.col("publish_ts")) / F.lit(1_000_000.0)
-    rows = first.select("country", F.to_date(F.coalesce(at, F.col("publish_ts"))).alias("day"), lag.alias("_lag"))
-    qs = F.percentile_approx("_lag", [0.5, 0.95], accuracy)
-    return rows.groupBy("country", "day").agg(
-        F.count(F.lit(1)).alias("alerts"),
-        F.count("_lag").alias("timed"),
-        F.min("_lag").alias("min_lag_s"),
-        F.avg("_lag").alias("avg_lag_s"),
-        F.max("_lag").alias("max_lag_s"),
-        qs.alias("_q"),
-        F.count(F.when(F.col("_lag") > late_after, True)).alias("late"),
-    ).select("country", "day", "alerts", "timed", "min_lag_s", "avg_lag_s", "max_lag_s",
-             F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p95_lag_s"), "late")
+    timed = first.withColumn("_at", F.col("timestamp").try_cast("timestamp_ntz"))
+    rows = timed.select("country", F.to_date(F.coalesce("_at", "publish_ts")).alias("day"),
+                        seconds_between("_at", "publish_ts").alias("_lag"))
+    return lag_summary(rows, ["country", "day"], "_lag", "alert", late_after)

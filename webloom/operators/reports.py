@@ -11,6 +11,54 @@ from webloom.operators.requests import header_country, with_day_part, zone_of
 # Groups whose sketch estimate is at most this are recounted exactly.
 EXACT_DISTINCT_BELOW = 1_000
 
+# A record or message that arrives more than this many seconds after its own
+# time is late.
+LATE_AFTER_SECONDS = 3600.0
+
+
+def lag_summary(rows: DataFrame, by: list[str], lag_col: str, prefix: str, late_after: float = LATE_AFTER_SECONDS,
+                quantiles: tuple[float, ...] = (0.5, 0.95), accuracy: int = 10_000) -> DataFrame:
+    """Delay figures per group: ``(*by, <prefix>s, timed, min_lag_s, avg_lag_s, max_lag_s, pNN_lag_s..., late)``.
+
+    ``lag_col`` holds seconds (null when unknown). ``<prefix>s`` counts all
+    rows, ``timed`` those with a delay. Every aggregate combines partial
+    results map-side, and the quantiles come from a mergeable sketch (rank
+    error at most n/accuracy), so a group holding most rows costs a bounded
+    summary per partition rather than a sorted list.
+    """
+    lag = F.col(lag_col)
+    names = [f"p{round(q * 100)}_lag_s" for q in quantiles]
+    summary = rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias(f"{prefix}s"),
+        F.count(lag).alias("timed"),
+        F.min(lag).alias("min_lag_s"),
+        F.avg(lag).alias("avg_lag_s"),
+        F.max(lag).alias("max_lag_s"),
+        F.percentile_approx(lag, list(quantiles), accuracy).alias("_q"),
+        F.count(F.when(lag > late_after, True)).alias("late"),
+    )
+    return summary.select(*by, f"{prefix}s", "timed", "min_lag_s", "avg_lag_s", "max_lag_s",
+                          *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "late")
+
+
+def seconds_between(start: str, end: str):
+    """``end - start`` in seconds with microsecond precision; null if either is null."""
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(1_000_000.0)
+
+
+def landing_lag(records: DataFrame, late_after: float = LATE_AFTER_SECONDS) -> DataFrame:
+    """How late request records land, per arrival day.
+
+    ``(day, records, timed, min_lag_s, avg_lag_s, max_lag_s, p50_lag_s,
+    p99_lag_s, late)`` where the lag is ``ingest_ts - ts``. Replayed copies
+    are identical rows and count once. The largest lag is the watermark a
+    streaming ingest needs to keep every late record; ``late`` counts those
+    more than ``late_after`` seconds behind.
+    """
+    per_request = records.select("request_id", "ts", "ingest_ts").distinct()
+    rows = per_request.select(F.to_date("ts").alias("day"), seconds_between("ts", "ingest_ts").alias("_lag"))
+    return lag_summary(rows, ["day"], "_lag", "record", late_after, quantiles=(0.5, 0.99))
+
 
 def status_counts(classified: DataFrame, by: tuple[str, ...] = ("profile",)) -> DataFrame:
     """``(*by, status, n)``: requests per status (input has one row per request and profile)."""

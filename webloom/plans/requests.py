@@ -131,6 +131,11 @@ def approx_distinct_clients_per_country(spark: SparkSession, root: str) -> DataF
     return rep.approx_distinct_ips_per_country(_records(spark, root))
 
 
+def request_landing_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: how long records took to land, and how many were over an hour late."""
+    return rep.landing_lag(_records(spark, root))
+
+
 def write_log_tables(classified_logged: DataFrame, out: str) -> DataFrame:
     """Append new request-log and failure rows to ``out/request_log`` and ``out/failed_requests``.
 
