@@ -78,6 +78,38 @@ def test_knn_matches_brute_force_with_ties(spark):
     assert got == brute_knn(train, test, 7)
 
 
+def knn_case(spark, n, blocks, seed):
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for cid in range(n):
+        blk = rnd.choice(blocks)
+        rows.append((cid, [blk[0], blk[1], float(rnd.randint(0, 30))], rnd.randint(1, 5), cid % 4 == 0))
+    # A test client in a block no training client has: every block must be searched for it.
+    rows.append((n, [9.0, 9.0, 3.0], 2, True))
+    feats = [(cid, f, v) for cid, vec, _, _ in rows for f, v in zip(["c1", "c2", "total_requests"], vec)]
+    features = spark.createDataFrame(feats, "client_id long, feature string, value double")
+    split = spark.createDataFrame([(cid, lab, t) for cid, _, lab, t in rows], "client_id long, label int, is_test boolean")
+    train = {cid: (v, lab) for cid, v, lab, t in rows if not t}
+    test = {cid: v for cid, v, _, t in rows if t}
+    return features, split, train, test
+
+
+def test_knn_prunes_far_blocks_exactly(spark):
+    blocks = [(a, b) for a in (0.0, 0.3, 2.0, 5.0) for b in (0.0, 1.5, 4.0)]
+    features, split, train, test = knn_case(spark, 600, blocks, 11)
+    got = {r["client_id"]: r["prediction"] for r in mo.knn_classify(mo.feature_vectors(features), split, 7).collect()}
+    assert got == brute_knn(train, test, 7)
+
+
+def test_knn_refuses_too_many_blocks(spark, monkeypatch):
+    features, split, _, _ = knn_case(spark, 40, [(0.0, 0.0), (1.0, 0.0), (0.0, 1.0)], 3)
+    monkeypatch.setattr(mo, "MAX_BLOCKS", 2)
+    with pytest.raises(ValueError, match="categorical blocks"):
+        mo.knn_classify(mo.feature_vectors(features), split, 3)
+
+
 def test_knn_tied_vote_goes_to_smaller_label(spark):
     features = spark.createDataFrame([(1, "total_requests", 0.0), (2, "total_requests", 1.0), (3, "total_requests", -1.0)],
                                      "client_id long, feature string, value double")
