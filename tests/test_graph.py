@@ -81,6 +81,18 @@ def test_pagerank_matches_dense_iteration_on_corpus(spark, sf001):
     assert all(r["l1_change"] >= 0.005 for r in conv[:-1])
 
 
+@pytest.mark.parametrize("hot_out_degree", [1, 5])
+def test_pagerank_with_hot_sources_split_out(spark, sf001, hot_out_degree):
+    vertices, _, edges = pg._graph(spark, sf001)
+    names = [r[0] for r in vertices.collect()]
+    pairs = [(r[0], r[1]) for r in edges.collect()]
+    expected, steps = numpy_pagerank(names, pairs)
+    res = g.pagerank(vertices, edges, hot_out_degree=hot_out_degree)
+    got = ranks(res)
+    assert res.steps == steps and set(got) == set(expected)
+    assert max(abs(got[k] - expected[k]) for k in got) < 1e-9
+
+
 def test_top_pages_orders_by_rank_then_name(spark):
     r = spark.createDataFrame([("b", 0.2), ("a", 0.2), ("c", 0.5), ("d", 0.1)], "name string, rank double")
     rows = [tuple(x) for x in g.top_pages(r, 3).orderBy("position").collect()]
