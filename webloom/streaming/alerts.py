@@ -44,6 +44,12 @@ def country_counts_stream(messages: DataFrame, out: str, checkpoint: str,
     country, and distinct messages per country (a streaming de-duplication
     on ``message_id``, whose state holds one key per message). Both emit the
     full (small) table each batch, which replaces the previous one.
+
+    The de-duplication has no watermark on purpose: a message delivered for
+    the first time long after newer ones must still count, and a watermark
+    would drop it. Its state therefore grows with the number of messages; a
+    long-running subscriber should use the RocksDB state store provider,
+    which keeps that state on local disk with checkpointed snapshots.
     """
     valid = al.decode_alerts(messages).where(F.col("is_valid")).select("message_id", "publish_ts", "country")
     deliveries = valid.groupBy("country").agg(
