@@ -104,3 +104,31 @@ def test_landing_lag_per_arrival_day(spark):
     assert (first["min_lag_s"], first["max_lag_s"], first["avg_lag_s"]) == (1.0, 7200.0, 3600.5)
     assert first["p50_lag_s"] == 1.0 and first["p99_lag_s"] == 7200.0
     assert (second["records"], second["timed"], second["late"], second["max_lag_s"]) == (2, 1, 0, 0.00025)
+
+
+def test_landing_lag_matches_brute_force_on_tables(spark, sf001):
+    import os
+
+    import duckdb
+
+    from webloom.operators import reports as rep
+
+    path = os.path.join(sf001, "request_records.parquet")
+    got = {r["day"]: r for r in rep.landing_lag(spark.read.parquet(path)).collect()}
+    con = duckdb.connect()
+    rows = con.execute(
+        "SELECT CAST(ts AS DATE) AS day, epoch_us(ingest_ts) - epoch_us(ts) AS lag_us "
+        f"FROM (SELECT DISTINCT request_id, ts, ingest_ts FROM read_parquet('{path}'))").fetchall()
+    by_day = {}
+    for day, lag_us in rows:
+        by_day.setdefault(day, []).append(None if lag_us is None else lag_us / 1e6)
+    assert set(got) == set(by_day)
+    for day, lags in by_day.items():
+        r, timed = got[day], sorted(x for x in lags if x is not None)
+        assert (r["records"], r["timed"]) == (len(lags), len(timed))
+        assert r["late"] == sum(x > 3600.0 for x in timed)
+        assert (r["min_lag_s"], r["max_lag_s"]) == (timed[0], timed[-1])
+        assert abs(r["avg_lag_s"] - sum(timed) / len(timed)) < 1e-6
+        for q, col in ((0.5, "p50_lag_s"), (0.99, "p99_lag_s")):
+            at_or_below = sum(x <= r[col] for x in timed)
+            assert abs(at_or_below - q * len(timed)) <= len(timed) / 10_000 + 1
