@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from webloom.operators import alerts as al
 
 PUB = dt.datetime(2026, 3, 5, 8, 0, 0)
@@ -76,3 +78,53 @@ def test_delivery_lag_counts_each_message_once(spark):
     nameless = out[(None, dt.date(2026, 3, 5))]
     assert (nameless["alerts"], nameless["timed"], nameless["late"]) == (1, 1, 1)
     assert nameless["max_lag_s"] == 8 * 3600 + 1.0
+
+
+def strict_object(payload):
+    """The payload as a dict when it is one strict JSON object without repeated keys, else None."""
+    def no_repeats(pairs):
+        keys = [k for k, _ in pairs]
+        if len(set(keys)) != len(keys):
+            raise ValueError("repeated key")
+        return dict(pairs)
+
+    try:
+        value = json.loads(payload.decode("utf-8"), object_pairs_hook=no_repeats,
+                           parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except (ValueError, UnicodeDecodeError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_delivery_lag_matches_brute_force_on_tables(spark, data_dir, scale):
+    import collections
+    import os
+
+    import pyarrow.parquet as pq
+
+    path = os.path.join(data_dir, scale, "alert_feed.parquet")
+    got = {(r["country"], r["day"]): r for r in al.delivery_lag(al.decode_alerts(spark.read.parquet(path))).collect()}
+    first = {}
+    for row in pq.read_table(path).to_pylist():
+        value = strict_object(row["data"])
+        seen = first.get(row["message_id"])
+        if value is not None and (seen is None or row["delivery_attempt"] < seen[0]):
+            first[row["message_id"]] = (row["delivery_attempt"], value, row["publish_ts"])
+    groups = collections.defaultdict(list)
+    for _, value, published in first.values():
+        country = value.get("country") if isinstance(value.get("country"), str) else None
+        at = None
+        if isinstance(value.get("timestamp"), str):
+            try:
+                at = dt.datetime.fromisoformat(value["timestamp"])
+            except ValueError:
+                at = None
+        at = at if at is None or at.tzinfo is None else None
+        groups[(country, (at or published).date())].append(None if at is None else (published - at).total_seconds())
+    assert set(groups) == set(got)
+    for key, lags in groups.items():
+        r, timed = got[key], sorted(x for x in lags if x is not None)
+        assert (r["alerts"], r["timed"], r["late"]) == (len(lags), len(timed), sum(x > 3600 for x in timed))
+        if timed:
+            assert abs(r["min_lag_s"] - timed[0]) < 1e-6 and abs(r["max_lag_s"] - timed[-1]) < 1e-6
