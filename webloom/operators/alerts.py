@@ -71,7 +71,8 @@ def delivery_lag(decoded: DataFrame, late_after: float = LATE_AFTER_SECONDS) ->
     """
     first = (decoded.where(F.col("is_valid"))
              .groupBy("message_id")
-             .agg(F.min_by(F.struct("country", "timestamp", "publish_ts"), "delivery_attempt").alias("_m"))
+             .agg(F.min_by(F.struct("country", "timestamp", "publish_ts"),
+                           F.coalesce("delivery_attempt", F.lit(2**31 - 1))).alias("_m"))
              .select("_m.*"))
     timed = first.withColumn("_at", F.col("timestamp").try_cast("timestamp_ntz"))
     rows = timed.select("country", F.to_date(F.coalesce("_at", "publish_ts")).alias("day"),

@@ -127,7 +127,8 @@ def knn_classify(vectors: DataFrame, split: DataFrame, k: int = 7) -> DataFrame:
     blocks = [r[0] for r in members.select("blk").distinct().limit(MAX_BLOCKS + 1).collect()]
     if len(blocks) > MAX_BLOCKS or sum(len(b) for b in blocks) > MAX_BLOCK_VALUES:
         raise ValueError(f"more than {MAX_BLOCKS} categorical blocks or {MAX_BLOCK_VALUES} block values")
-    block_list = F.from_json(F.lit(json.dumps(blocks)), "array<array<double>>")
+    # Strict JSON (no NaN or infinity), so the constant always parses back.
+    block_list = F.from_json(F.lit(json.dumps(blocks, allow_nan=False)), "array<array<double>>")
     reachable = F.filter(block_list, lambda b: (b != F.col("blk_t")) & (
         F.col("_dk").isNull() | (_sq_dist_of(b, F.col("blk_t")) <= F.col("_dk") + F.lit(_PRUNE_SLACK))))
     others = bounded.select("vec_t", "num_t", F.explode(reachable).alias("blk"))
