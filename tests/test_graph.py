@@ -159,3 +159,14 @@ def test_link_graph_job_returns_top_ten(spark, sf001, scratch):
     top = pg.link_graph_job(spark, sf001, out=scratch).orderBy("position").collect()
     assert [r["position"] for r in top] == list(range(1, 11))
     assert [r["rank"] for r in top] == sorted((r["rank"] for r in top), reverse=True)
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_corpus_scan_pushes_prefix_and_prunes_columns(spark, sf001):
+    plan = physical_plan(pg.build_edges(spark, sf001))
+    assert "StringStartsWith(name,graph/)" in plan
+    assert "ReadSchema: struct<name:string,content:string>" in plan
+    assert "size_bytes" not in plan and "updated_at" not in plan

@@ -132,3 +132,13 @@ def test_landing_lag_matches_brute_force_on_tables(spark, sf001):
         for q, col in ((0.5, "p50_lag_s"), (0.99, "p99_lag_s")):
             at_or_below = sum(x <= r[col] for x in timed)
             assert abs(at_or_below - q * len(timed)) <= len(timed) / 10_000 + 1
+
+
+def test_landing_lag_reads_only_its_columns(spark, sf001):
+    import os
+
+    from webloom.operators import reports as rep
+
+    df = rep.landing_lag(spark.read.parquet(os.path.join(sf001, "request_records.parquet")))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<request_id:bigint,ts:timestamp_ntz,ingest_ts:timestamp_ntz>" in plan
