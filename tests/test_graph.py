@@ -170,3 +170,25 @@ def test_corpus_scan_pushes_prefix_and_prunes_columns(spark, sf001):
     assert "StringStartsWith(name,graph/)" in plan
     assert "ReadSchema: struct<name:string,content:string>" in plan
     assert "size_bytes" not in plan and "updated_at" not in plan
+
+
+def test_pagerank_step_does_not_shuffle_edges(spark, sf001):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        vertices, _, edges = pg._graph(spark, sf001)
+        res = g.pagerank(vertices, edges, max_iter=1, tol=10.0)
+        lines = physical_plan(res.ranks).splitlines()
+        # Keep the plan that ran: drop the outermost adaptive plan's initial version.
+        initial = [i for i, line in enumerate(lines) if line.strip().endswith("== Initial Plan ==")]
+        outermost = min(initial, key=lambda i: len(lines[i]) - len(lines[i].lstrip()))
+        moved = [line for line in lines[:outermost] if "ENSURE_REQUIREMENTS" in line]
+        assert moved and all("hashpartitioning(dst" in line for line in moved), moved
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
