@@ -14,6 +14,7 @@ from webloom.llm.near_vectors import near_duplicate_vectors
 from webloom.llm.packing import pack_examples
 from webloom.llm.quality import score_quality
 from webloom.llm.sharding import place_documents
+from webloom.llm.shingle_join import join_similar_texts
 from webloom.llm.templates import find_contaminated
 from webloom.llm.url_filter import judge_urls
 
@@ -57,3 +58,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of all embeddings, whatever their labels."""
     return near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents with similar five-word shingles."""
+    return join_similar_texts(_table(spark, root, "documents"))

@@ -30,27 +30,37 @@ def template(text: Column) -> Column:
     n-th word of the text. A capitalised word is a name unless it begins a
     sentence.
     """
-    named = F.regexp_replace(text, r"(?<=[^\s.!?:;][ \t])\p{Lu}[\p{L}\p{M}'’-]*", "<name>")
-    numbered = F.regexp_replace(named, r"(?<![\p{L}\p{N}])[+-]?\p{N}(?:[\p{N}.,:/]*\p{N})?", "<num>")
+    # Each pattern begins with what is rare, as the engine tries it at every character.
+    named = F.regexp_replace(text, r"\p{Lu}(?<=[^\s.!?:;][ \t]\p{Lu})[\p{L}\p{M}'’-]*", "<name>")
+    numbered = F.regexp_replace(named, r"\p{N}(?<![\p{L}\p{N}]\p{N})(?:[\p{N}.,:/]*\p{N})?", "<num>")
     units = "|".join(sorted(UNITS, key=len, reverse=True))
-    measured = F.regexp_replace(numbered, rf"(?<=<num>)(\s?)(?:{units})(?![\p{{L}}\p{{N}}])", "$1<unit>")
+    measured = F.regexp_replace(numbered, rf"<num>(\s?)(?:{units})(?![\p{{L}}\p{{N}}])", "<num>$1<unit>")
     return F.lower(measured)
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(text, r"\s+"), lambda word: word != "")
+    """Words by white space; white space at an end of the text adds an empty word there."""
+    return F.split(text, r"\s+")
 
 
-def _with_words(rows: DataFrame, key: str, text: str) -> DataFrame:
-    return (rows.where(F.col(text).isNotNull())
-            .select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .select("key", _words(F.col("text")).alias("words"), _words(template(F.col("text"))).alias("slots")))
+def _with_slots(rows: DataFrame, key: str, text: Column) -> DataFrame:
+    return (rows.select(F.col(key).alias("key"), text.alias("text")).where(F.col("text").isNotNull())
+            .withColumn("slots", _words(template(F.col("text")))))
 
 
-def _windows(size: int) -> Column:
-    """Hashes of all windows of ``size`` template words, by position."""
-    starts = F.when(F.size("slots") >= size, F.sequence(F.lit(1), F.size("slots") - (size - 1)))
-    return F.transform(starts, lambda start: F.xxhash64(F.slice("slots", start, size)))
+def _with_windows(rows: DataFrame, size: int) -> DataFrame:
+    """Add ``windows``, the hashes of all windows of ``size`` template words by position.
+
+    Hashes of short windows are paired until they span ``size`` words. Starts
+    too near the end get hashes that no whole window has.
+    """
+    rows, width = rows.withColumn("windows", F.transform("slots", lambda word: F.xxhash64(word))), 1
+    while width < size:
+        step = min(width, size - width)
+        later = F.slice("windows", step + 1, F.greatest(F.size("windows") - step, F.lit(0)))
+        rows = rows.withColumn("windows", F.zip_with("windows", later, lambda first, second: F.xxhash64(first, second)))
+        width += step
+    return rows
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -64,32 +74,34 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     window; null, empty and blank texts match nothing; repeated rows give one
     pair; other columns are ignored.
     """
-    items = _with_words(benchmark, item_key, item_text).where(F.size("slots") > 0)
+    items = _with_slots(benchmark, item_key, F.trim(F.regexp_replace(item_text, r"\s+", " "))).where("slots != array('')")
     items = items.withColumn("width", F.least(F.size("slots"), F.lit(window)))
-    widths = [row.width for row in items.select("width").distinct().collect()]
-    templates = None
-    for width in sorted(widths) or [window]:
-        part = items.where(F.col("width") == width).select(
-            F.col("key").alias("item"), F.col("words").alias("item_words"), F.col("slots").alias("item_slots"),
-            "width", F.posexplode(_windows(width)).alias("item_start", "window"))
+    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window]
+    templates, found = None, None
+    for width in widths:
+        part = (_with_windows(items.where(F.col("width") == width), width)
+                .select("key", "text", "slots", "width", F.posexplode("windows").alias("item_start", "window"))
+                .where(F.col("item_start") <= F.size("slots") - width))
         templates = part if templates is None else templates.union(part)
     templates = templates.select(
-        "item", "width", "window", "item_start", (F.size("item_slots") - F.col("width") + 1).alias("item_windows"),
-        F.slice("item_words", F.col("item_start") + 1, F.col("width")).alias("item_words"),
-        F.slice("item_slots", F.col("item_start") + 1, F.col("width")).alias("item_slots"))
+        F.col("key").alias("item"), "width", "window", "item_start",
+        (F.size("slots") - F.col("width") + 1).alias("item_windows"),
+        F.slice(_words(F.col("text")), F.col("item_start") + 1, F.col("width")).alias("item_words"),
+        F.slice("slots", F.col("item_start") + 1, F.col("width")).alias("item_slots"))
     if templates.count() <= BROADCAST_WINDOWS:
         templates = F.broadcast(templates)
 
-    found = None
-    texts = _with_words(docs, key, text)
-    for width in sorted(widths) or [window]:
-        part = (texts.select("key", "words", "slots", F.posexplode(_windows(width)).alias("start", "window"))
+    texts = _with_slots(docs, key, F.col(text))
+    for width in widths:
+        # A text is split into its own words only where a placeholder has to be looked up.
+        given = F.when(F.exists("item_slots", lambda slot: slot.contains("<")),
+                       F.slice(_words(F.col("text")), F.col("start") + 1, width))
+        # The outer form spares a filter that would work out all windows a second time.
+        part = (_with_windows(texts, width)
+                .select("key", "text", F.posexplode_outer("windows").alias("start", "window"))
                 .join(templates.where(F.col("width") == width), "window")
                 .select("key", "item", "item_windows", "item_start", "item_words", "item_slots",
-                        (F.col("start") - F.col("item_start")).alias("offset"),
-                        F.slice("words", F.col("start") + 1, width).alias("doc_words"),
-                        F.slice("slots", F.col("start") + 1, width).alias("doc_slots"))
-                .where(F.col("doc_slots") == F.col("item_slots")))
+                        (F.col("start") - F.col("item_start")).alias("offset"), given.alias("doc_words")))
         found = part if found is None else found.union(part)
 
     values = F.filter(
