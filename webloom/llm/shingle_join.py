@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webloom.llm.components import connected_components
@@ -28,7 +28,7 @@ FRAGMENTS = 8
 # many frequent shingles the order knows. They decide speed only, never the result.
 FREQUENT_TEXTS, FREQUENT_SHINGLES = 3, 200_000
 # Rounds that compare with one text per shingle before all remaining pairs are compared.
-STAR_ROUNDS = 3
+STAR_ROUNDS = 1
 
 
 def _name(shingles: np.ndarray) -> int:
@@ -65,13 +65,16 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_prefixes(docs: DataFrame) -> DataFrame:
-    """``shingle``, ``node``, ``size`` for shingles that lead two or more different sets."""
+    """``shingle``, ``node``, ``size``, ``rest`` for shingles that lead two or more different sets.
+
+    ``rest`` counts the set's shingles from this one on in the global order.
+    """
     frequent, ranks = _frequent(docs)
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, 1):
-            heads, nodes, sizes = [np.zeros(0, np.uint64)], [], []
+            heads, nodes, sizes, rests = [np.zeros(0, np.uint64)], [], [], []
             for shingles in {_name(s): s for s in shingle_sets(data, offsets, WORDS) if len(s)}.values():
                 size = len(shingles)
                 needed = size - -(-PERCENT * size // 100) + 1
@@ -82,30 +85,30 @@ def _shared_prefixes(docs: DataFrame) -> DataFrame:
                 heads.append(shingles[:needed])
                 nodes.append(np.full(needed, _name(np.sort(shingles))))
                 sizes.append(np.full(needed, size))
+                rests.append(size - np.arange(needed))
             heads = np.concatenate(heads)
             if len(heads):
-                nodes, sizes = np.concatenate(nodes), np.concatenate(sizes)
                 part = (heads % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 ends = np.searchsorted(part[order], np.arange(parts + 1))
-                table = np.stack([heads.view(np.int64), nodes, sizes], axis=1)[order]
+                table = np.stack([heads.view(np.int64), *map(np.concatenate, (nodes, sizes, rests))], axis=1)[order]
                 full = np.flatnonzero(np.diff(ends))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(full), pa.array([table[ends[i]:ends[i + 1]].tobytes() for i in full], pa.binary())],
                     names=["part", "postings"])
 
     def share(part: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(part.column("postings").to_pylist()), np.int64).reshape(-1, 3)
+        rows = np.frombuffer(b"".join(part.column("postings").to_pylist()), np.int64).reshape(-1, 4)
         rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
         fresh = (np.diff(rows[:, :2], axis=0, prepend=rows[:1, :2] - 1) != 0).any(axis=1)
         rows = rows[fresh]
         starts = np.flatnonzero(np.diff(rows[:, 0], prepend=rows[0, 0] - 1))
         counts = np.diff(starts, append=len(rows))
         rows = rows[np.repeat(counts > 1, counts)]
-        return pa.table({"shingle": rows[:, 0], "node": rows[:, 1], "size": rows[:, 2]})
+        return pa.table({"shingle": rows[:, 0], "node": rows[:, 1], "size": rows[:, 2], "rest": rows[:, 3]})
 
     return (docs.mapInArrow(lead, "part long, postings binary").groupBy("part")
-            .applyInArrow(share, "shingle long, node long, size long"))
+            .applyInArrow(share, "shingle long, node long, size long, rest long"))
 
 
 def _segments(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -137,7 +140,13 @@ def _similar(pairs: DataFrame, segments: DataFrame) -> DataFrame:
             .where(shared * 100 >= PERCENT * (F.col("size_a") + F.col("size_b") - shared)).select("a", "b"))
 
 
-def _pair(first: str, second: str) -> list:
+def _may_link(one: str, other: str) -> Column:
+    """Whether two sets can still overlap enough if this is the first shingle they share."""
+    most = F.least(f"{one}.rest", f"{other}.rest")
+    return most * (100 + PERCENT) >= (F.col(f"{one}.size") + F.col(f"{other}.size")) * PERCENT
+
+
+def _pair(first: str, second: str) -> list[Column]:
     """Columns ``a``, ``b``, ``size_a``, ``size_b`` with the smaller node first."""
     lower = F.col(f"{first}.node") < F.col(f"{second}.node")
     pick = lambda field, yes, no: F.when(lower, F.col(f"{yes}.{field}")).otherwise(F.col(f"{no}.{field}"))
@@ -162,27 +171,30 @@ def join_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text")
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     sets = _sets(docs).checkpoint()
     shared = _shared_prefixes(docs).checkpoint()
+    # The fewer changes a copy has, the more of its leading shingles it shares, and the more copies it links.
+    shared = shared.join(shared.groupBy("node").agg((F.count(F.lit(1)) / F.first("size")).alias("typical")), "node").checkpoint()
     wanted = shared.select("node").distinct()
     owners = sets.where("key is not null").groupBy("node").agg(F.min("key").alias("key")).join(wanted, "node")
     segments = _segments(docs, owners).checkpoint()
 
     labels, links, tested = None, None, None
     for turn in range(STAR_ROUNDS + 1):
+        # First the most typical set of each shingle is its centre, then one drawn for each shingle.
+        draw = F.xxhash64("node", "shingle", F.lit(turn)) if turn else F.struct(-F.col("typical"), "node")
         members = shared.withColumn("label", F.col("node")) if labels is None else (
             shared.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))
         split = members.groupBy("shingle").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
-            F.min_by(F.struct("node", "size", "label"), F.xxhash64("node", F.lit(turn))).alias("centre"))
+            F.min_by(F.struct("node", "size", "rest", "label"), draw).alias("centre"))
         members = members.join(split.where("low != high"), "shingle")
         if turn < STAR_ROUNDS:
-            pairs = (members.withColumn("member", F.struct("node", "size", "label"))
-                     .where("member.label != centre.label").select(*_pair("member", "centre")))
+            pairs = (members.withColumn("member", F.struct("node", "size", "rest", "label"))
+                     .where(F.expr("member.label != centre.label") & _may_link("member", "centre")).select(*_pair("member", "centre")))
         else:
-            one, other = (members.select("shingle", F.struct("node", "size", "label").alias(side)) for side in "xy")
-            near = (F.col("x.size") * 100 >= F.col("y.size") * PERCENT) & (F.col("y.size") * 100 >= F.col("x.size") * PERCENT)
+            one, other = (members.select("shingle", F.struct("node", "size", "rest", "label").alias(side)) for side in "xy")
             apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.label") != F.col("y.label"))
-            pairs = one.join(other, (one.shingle == other.shingle) & apart & near).select(*_pair("x", "y"))
-        pairs = pairs.where(f"100 * size_a >= {PERCENT} * size_b and 100 * size_b >= {PERCENT} * size_a").distinct()
+            pairs = one.join(other, (one.shingle == other.shingle) & apart & _may_link("x", "y")).select(*_pair("x", "y"))
+        pairs = pairs.distinct()
         pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
         if pairs.isEmpty():
             # Either all pairs are tested or only this round's centres are used up.
