@@ -8,11 +8,13 @@ its operator says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webloom.llm.language import identify_languages
 from webloom.llm.near_vectors import near_duplicate_vectors
 from webloom.llm.packing import pack_examples
 from webloom.llm.quality import score_quality
+from webloom.llm.repeats import drop_repeats
 from webloom.llm.sharding import place_documents
 from webloom.llm.shingle_join import join_similar_texts
 from webloom.llm.templates import find_contaminated
@@ -63,3 +65,9 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents with similar five-word shingles."""
     return join_similar_texts(_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier."""
+    return drop_repeats(_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
