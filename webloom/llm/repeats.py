@@ -8,7 +8,7 @@ run-length indexes, whose matching statistics show the windows that repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -160,12 +160,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
         F.when(F.col("key") != NO_KEY, F.col("key")).alias(key), "spans")
 
 
-def drop_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text",
+                 carry: Sequence[str] = ()) -> DataFrame:
     """Texts without the passages that ``repeated_spans`` finds.
 
     Returns ``key``, ``n_bytes`` (of the text), ``n_removed``, ``n_spans``
-    (runs of removed bytes that don't touch) and ``kept``, the remaining bytes.
-    A null text counts as empty; other columns are ignored.
+    (runs of removed bytes that don't touch), ``kept``, the remaining bytes, and
+    the columns named in ``carry`` as the struct ``carried``. A null text counts
+    as empty; other columns are ignored.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, 1):
@@ -187,10 +189,15 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
                 runs.append(count)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
-                 pa.array(kept, pa.binary())], names=["key", "n_bytes", "n_removed", "n_spans", "kept"])
+                 pa.array(kept, pa.binary()), *rows.columns[3:]],
+                names=["key", "n_bytes", "n_removed", "n_spans", "kept", *rows.schema.names[3:]])
 
     spans = repeated_spans(docs, length, key, text).select(F.col(key).alias("span_key"), "spans")
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return (rows.join(spans, F.col("key").eqNullSafe(F.col("span_key")), "left").select("key", "text", "spans")
-            .mapInArrow(cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), *carried)
+    schema = "key long, n_bytes long, n_removed long, n_spans long, kept binary"
+    if carry:
+        schema += f", carried {rows.schema['carried'].dataType.simpleString()}"
+    return (rows.join(spans, F.col("key").eqNullSafe(F.col("span_key")), "left").select("key", "text", "spans", *rows.columns[2:])
+            .mapInArrow(cut, schema)
             .withColumnRenamed("key", key))
