@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from webloom.llm.run_index import RunIndex
 from webloom.llm.shingles import BASE, BYTE_CODES, INVERSE, mix, powers
+from webloom.llm.storage import stored
 from webloom.llm.textbytes import text_slices
-from webloom.session import ensure_checkpoint_dir
 
 LENGTH = 100
 # Bytes of an anchor; a window of LENGTH bytes chooses among LENGTH - ANCHOR + 1 of them.
-ANCHOR = 12
+ANCHOR = 24
 # Surroundings that one index holds, as a rule; an anchor is never split.
 INDEXED = 8_000
+# Surroundings whose places may be sent to every executor (about 100 MB); more are joined by a shuffle.
+BROADCAST_PLACES = 2_000_000
 # Order of rows without an id: before all others.
 NO_KEY = -(2**63)
 
@@ -103,8 +105,11 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
 
 def _indexed_repeats(docs: DataFrame, differing: DataFrame, length: int) -> DataFrame:
     """Windows of ``differing`` surroundings that occur earlier, as ``key``, ``start``, ``windows``."""
-    buckets = max(1, differing.count() // INDEXED)
+    count = differing.count()
+    buckets = max(1, count // INDEXED)
     wanted = differing.groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted"))
+    if count <= BROADCAST_PLACES:
+        wanted = F.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, 1):
@@ -150,9 +155,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
     """
     if not ANCHOR <= length < 256 - ANCHOR:
         raise ValueError(f"length must be from {ANCHOR} to {255 - ANCHOR}")
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.col(text).alias("text"))
-    around = _surroundings(docs, length).checkpoint()
+    around = stored(_surroundings(docs, length), "surroundings")
     found = (_indexed_repeats(docs, around.where("not copy"), length)
              .union(around.where("copy").select("key", "start", "windows")))
     spans = F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))))

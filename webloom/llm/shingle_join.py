@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from webloom.llm.components import connected_components
 from webloom.llm.shingles import shingle_sets
+from webloom.llm.storage import stored
 from webloom.llm.textbytes import text_slices
-from webloom.session import ensure_checkpoint_dir
 
 WORDS, PERCENT = 5, 80
 # Fragments that a pair's overlap is counted in.
@@ -27,6 +27,10 @@ FRAGMENTS = 8
 # Texts of one slice that must share a shingle for it to be counted as frequent, and how
 # many frequent shingles the order knows. They decide speed only, never the result.
 FREQUENT_TEXTS, FREQUENT_SHINGLES = 3, 200_000
+# A shingle's place in a set's prefix. Half of its hash is enough to propose pairs.
+POSTING = np.dtype([("shingle", "<u4"), ("node", "<i8"), ("size", "<u4"), ("rest", "<u4")])
+# Texts to look up whose keys may be sent to every executor (about 40 MB); more are joined by a shuffle.
+BROADCAST_TEXTS = 1_000_000
 # Rounds that compare with one text per shingle before all remaining pairs are compared.
 STAR_ROUNDS = 1
 
@@ -91,21 +95,28 @@ def _shared_prefixes(docs: DataFrame) -> DataFrame:
                 part = (heads % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 ends = np.searchsorted(part[order], np.arange(parts + 1))
-                table = np.stack([heads.view(np.int64), *map(np.concatenate, (nodes, sizes, rests))], axis=1)[order]
+                table = np.empty(len(heads), POSTING)
+                table["shingle"] = heads >> np.uint64(32)
+                for name, values in (("node", nodes), ("size", sizes), ("rest", rests)):
+                    table[name] = np.concatenate(values)
+                table = table[order]
                 full = np.flatnonzero(np.diff(ends))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(full), pa.array([table[ends[i]:ends[i + 1]].tobytes() for i in full], pa.binary())],
                     names=["part", "postings"])
 
     def share(part: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(part.column("postings").to_pylist()), np.int64).reshape(-1, 4)
-        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-        fresh = (np.diff(rows[:, :2], axis=0, prepend=rows[:1, :2] - 1) != 0).any(axis=1)
-        rows = rows[fresh]
-        starts = np.flatnonzero(np.diff(rows[:, 0], prepend=rows[0, 0] - 1))
+        rows = np.frombuffer(b"".join(part.column("postings").to_pylist()), POSTING)
+        rows = rows[np.lexsort((rows["node"], rows["shingle"]))]
+        shingle, node = rows["shingle"].astype(np.int64), rows["node"]
+        leads = np.diff(shingle, prepend=-1) != 0
+        once = leads | (np.diff(node, prepend=node[0]) != 0)
+        rows, shingle, starts = rows[once], shingle[once], np.flatnonzero(leads[once])
         counts = np.diff(starts, append=len(rows))
-        rows = rows[np.repeat(counts > 1, counts)]
-        return pa.table({"shingle": rows[:, 0], "node": rows[:, 1], "size": rows[:, 2], "rest": rows[:, 3]})
+        several = np.repeat(counts > 1, counts)
+        rows = rows[several]
+        return pa.table({"shingle": (part.column("part")[0].as_py() << 32) | shingle[several], "node": rows["node"],
+                         "size": rows["size"].astype(np.int64), "rest": rows["rest"].astype(np.int64)})
 
     return (docs.mapInArrow(lead, "part long, postings binary").groupBy("part")
             .applyInArrow(share, "shingle long, node long, size long, rest long"))
@@ -125,6 +136,7 @@ def _segments(docs: DataFrame, keys: DataFrame) -> DataFrame:
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces)))],
                 names=["node", "fragment", "shingles"])
 
+    keys = F.broadcast(keys) if keys.count() <= BROADCAST_TEXTS else keys
     return docs.join(keys, "key").select("key", "text", "node").mapInArrow(
         cut, "node long, fragment int, shingles array<long>")
 
@@ -167,22 +179,20 @@ def join_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text")
     of them; what that leaves apart is compared pair by pair, so a large group
     of copies costs as many comparisons as it has members.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    sets = _sets(docs).checkpoint()
-    shared = _shared_prefixes(docs).checkpoint()
+    sets = stored(_sets(docs), "shingle-sets")
+    shared = stored(_shared_prefixes(docs), "shared-prefixes")
     # The fewer changes a copy has, the more of its leading shingles it shares, and the more copies it links.
-    shared = shared.join(shared.groupBy("node").agg((F.count(F.lit(1)) / F.first("size")).alias("typical")), "node").checkpoint()
-    wanted = shared.select("node").distinct()
-    owners = sets.where("key is not null").groupBy("node").agg(F.min("key").alias("key")).join(wanted, "node")
-    segments = _segments(docs, owners).checkpoint()
+    typical = shared.groupBy("node").agg((F.count(F.lit(1)) / F.first("size")).alias("typical"))
+    owners = sets.where("key is not null").groupBy("node").agg(F.min("key").alias("key"))
 
     labels, links, tested = None, None, None
     for turn in range(STAR_ROUNDS + 1):
         # First the most typical set of each shingle is its centre, then one drawn for each shingle.
         draw = F.xxhash64("node", "shingle", F.lit(turn)) if turn else F.struct(-F.col("typical"), "node")
-        members = shared.withColumn("label", F.col("node")) if labels is None else (
-            shared.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))
+        members = shared.join(typical, "node")
+        members = members.withColumn("label", F.col("node")) if labels is None else (
+            members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))
         split = members.groupBy("shingle").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
             F.min_by(F.struct("node", "size", "rest", "label"), draw).alias("centre"))
@@ -195,13 +205,16 @@ def join_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text")
             apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.label") != F.col("y.label"))
             pairs = one.join(other, (one.shingle == other.shingle) & apart & _may_link("x", "y")).select(*_pair("x", "y"))
         pairs = pairs.distinct()
-        pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
+        pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
+        pairs = stored(pairs, "pairs")
         if pairs.isEmpty():
             # Either all pairs are tested or only this round's centres are used up.
             if tested is None or turn == STAR_ROUNDS:
                 break
             continue
-        found = _similar(pairs, segments).checkpoint()
+        compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        segments = stored(_segments(docs, owners.join(compared, "node")), "segments")
+        found = stored(_similar(pairs, segments), "links")
         tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
         links = found if links is None else links.union(found)
         labels = connected_components(links)
