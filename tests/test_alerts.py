@@ -81,16 +81,9 @@ def test_delivery_lag_counts_each_message_once(spark):
 
 
 def strict_object(payload):
-    """The payload as a dict when it is one strict JSON object without repeated keys, else None."""
-    def no_repeats(pairs):
-        keys = [k for k, _ in pairs]
-        if len(set(keys)) != len(keys):
-            raise ValueError("repeated key")
-        return dict(pairs)
-
+    """The payload as a dict when it is one strict JSON object, else None."""
     try:
-        value = json.loads(payload.decode("utf-8"), object_pairs_hook=no_repeats,
-                           parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        value = json.loads(payload.decode("utf-8"), parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except (ValueError, UnicodeDecodeError):
         return None
     return value if isinstance(value, dict) else None
@@ -128,3 +121,17 @@ def test_delivery_lag_matches_brute_force_on_tables(spark, data_dir, scale):
         assert (r["alerts"], r["timed"], r["late"]) == (len(lags), len(timed), sum(x > 3600 for x in timed))
         if timed:
             assert abs(r["min_lag_s"] - timed[0]) < 1e-6 and abs(r["max_lag_s"] - timed[-1]) < 1e-6
+
+
+def test_only_whole_strict_objects_are_valid_and_only_full_times_count(spark):
+    # Payloads made up for the test, some of them deliberately broken.
+    cases = {'{"a":1}]': False, '{"a":1}] x': False, '{"a":1},2': False, '{"a":1} x': False, "{'a':1}": False,
+             '{"country":"Cuba","country":"Iran"}': True, ' {"a":1} ': True, "[]": False, "": False}
+    rows = [(str(i), 1, dt.datetime(2026, 3, 5), text.encode()) for i, text in enumerate(cases)]
+    frame = spark.createDataFrame(rows, "message_id string, delivery_attempt int, publish_ts timestamp_ntz, data binary")
+    got = {int(r["message_id"]): r for r in al.read_alerts(frame).collect()}
+    assert [got[i]["is_valid"] for i in range(len(cases))] == list(cases.values())
+    assert got[5]["country"] == "Iran"
+    rows = [("m", 1, dt.datetime(2026, 3, 5), b'{"timestamp":"2026"}')]
+    assert al.audit_lines(al.decode_alerts(spark.createDataFrame(rows, frame.schema))).first()["line"].startswith(
+        "2026-03-05T00:00:00.000000 - ")

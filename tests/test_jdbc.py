@@ -14,3 +14,8 @@ def test_table_and_query_options():
 def test_partition_column_needs_bounds():
     with pytest.raises(ValueError):
         jdbc_options("jdbc:x", "t", partition_column="a")
+
+
+def test_table_names_may_begin_like_a_query():
+    assert jdbc_options("jdbc:x", "withdrawals")["dbtable"] == "withdrawals"
+    assert jdbc_options("jdbc:x", "selected_clients")["dbtable"] == "selected_clients"

@@ -3,6 +3,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from webloom.operators import requests as rq
 from webloom.compare import diff_rows
 from webloom.plans import corpus, requests, streams
 from webloom.sources.corpus import scan_corpus_files
@@ -115,3 +116,28 @@ def test_corpus_from_files(spark, scratch):
             fh.write(body)
     names = sorted(r["name"] for r in scan_corpus_files(spark, base, "graph/").collect())
     assert names == ["graph/a b.html", "graph/c+d.html", "graph/sub/e.html"]
+
+
+def test_csv_round_trip_keeps_every_text(spark, scratch):
+    values = [" India", "India ", "", None, 'say "x"', "a\\b", "\\\"", "one, two", "line\nbreak", "é"]
+    frame = spark.createDataFrame(list(enumerate(values)), "id int, value string")
+    assert dict(write_csv(frame, scratch + "/csv").collect()) == dict(enumerate(values))
+
+
+def test_stream_keeps_records_that_arrive_after_newer_ones(spark, sf001, scratch):
+    import os
+
+    from webloom.streaming.requests import ingest_stream
+
+    records = spark.read.parquet(os.path.join(sf001, "request_records.parquet"))
+    objects = spark.read.parquet(os.path.join(sf001, "site_objects.parquet"))
+    days = [row[0] for row in records.selectExpr("date(ingest_ts) d").distinct().orderBy("d").collect()]
+    middle = days[len(days) // 2]
+    for part in (records.where(f"date(ingest_ts) >= '{middle}'"), records.where(f"date(ingest_ts) < '{middle}'")):
+        part.coalesce(1).write.mode("append").parquet(scratch + "/in")
+        stream = spark.readStream.schema(records.schema).parquet(scratch + "/in")
+        ingest_stream(stream, objects, None, scratch + "/out", scratch + "/checkpoint").awaitTermination()
+    logged = spark.read.parquet(scratch + "/out/request_log")
+    handled = rq.request_log_rows(rq.classify(rq.request_facts(records.dropDuplicates(["request_id"]), objects, None,
+                                                               ("logged",)), "logged"))
+    assert logged.count() == handled.count()

@@ -21,8 +21,6 @@ _EDGE_SPACE = r"(?U)^\s+|\s+\z"
 # An integer: optional white space, optional sign, ASCII digits, white space.
 _INTEGER = r"(?U)^\s*([+-]?[0-9]+)\s*\z"
 
-ISO_MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
 # Markup that carries no page text: comments, script and style blocks, any
 # other tag, and character references (named, decimal or hex).
 _COMMENT = r"(?s)<!--.*?(-->|\z)"
@@ -71,5 +69,7 @@ def lower_simple(col: Column) -> Column:
 
 
 def iso_micros(ts: Column) -> Column:
-    """Format a timestamp as ISO text with exactly six fraction digits."""
-    return F.date_format(ts, ISO_MICROS_FORMAT)
+    """Format a wall-clock timestamp as ISO text with exactly six fraction digits, in any session time zone."""
+    text = ts.cast("string")
+    fraction = F.rpad(F.substring(text, 21, 6), 6, "0")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), fraction)

@@ -24,12 +24,16 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
     UTF-8). A message is valid when ``raw`` is exactly one strict JSON value
     (double quotes only, nothing after it) and that value is an object.
     ``try_parse_json`` rejects single quotes and truncation but tolerates
-    trailing text; wrapping the text in brackets and requiring an array of
-    length one rejects the trailing text.
+    trailing text. The text is therefore put into an array before a hash of
+    itself; with anything after the value, the hash isn't the second element.
+    Of repeated keys the last one counts.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.try_validate_utf8(F.col("data").cast("string"))
     df = messages.withColumn("raw", raw).withColumn("_v", F.try_parse_json(F.col("raw")))
-    single = F.json_array_length(F.concat(F.lit("["), F.col("raw"), F.lit("]"))) == 1
+    mark = F.sha2("raw", 256)
+    array = F.concat(F.lit("["), F.col("raw"), F.lit(',"'), mark, F.lit('"]'))
+    single = (F.json_array_length(array) == 2) & (F.get_json_object(array, "$[1]") == mark)
     is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
     valid = F.coalesce(F.col("_v").isNotNull() & single & is_object, F.lit(False))
     df = df.withColumn("is_valid", valid)
@@ -47,6 +51,12 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("is_valid")).select("message_id", "delivery_attempt", "publish_ts", "data")
 
 
+def alert_time(text: Column) -> Column:
+    """``text`` as a wall-clock time; null unless it is a full ISO date-time without a zone."""
+    full = text.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d{1,6})?)?$")
+    return F.when(full, text.try_cast("timestamp_ntz"))
+
+
 def audit_lines(decoded: DataFrame) -> DataFrame:
     """``(message_id, delivery_attempt, line)``: ``<time> - FORBIDDEN: <raw>`` per valid delivery.
 
@@ -54,7 +64,7 @@ def audit_lines(decoded: DataFrame) -> DataFrame:
     publish time when that member is missing or unreadable, always written
     with six fraction digits.
     """
-    when = F.coalesce(F.col("timestamp").try_cast("timestamp_ntz"), F.col("publish_ts"))
+    when = F.coalesce(alert_time(F.col("timestamp")), F.col("publish_ts"))
     line = F.concat(iso_micros(when), F.lit(" - FORBIDDEN: "), F.col("raw"))
     return decoded.where(F.col("is_valid")).select("message_id", "delivery_attempt", line.alias("line"))
 
@@ -74,7 +84,7 @@ def delivery_lag(decoded: DataFrame, late_after: float = LATE_AFTER_SECONDS) ->
              .agg(F.min_by(F.struct("country", "timestamp", "publish_ts"),
                            F.coalesce("delivery_attempt", F.lit(2**31 - 1))).alias("_m"))
              .select("_m.*"))
-    timed = first.withColumn("_at", F.col("timestamp").try_cast("timestamp_ntz"))
+    timed = first.withColumn("_at", alert_time(F.col("timestamp")))
     rows = timed.select("country", F.to_date(F.coalesce("_at", "publish_ts")).alias("day"),
                         seconds_between("_at", "publish_ts").alias("_lag"))
     return lag_summary(rows, ["country", "day"], "_lag", "alert", late_after)

@@ -173,7 +173,7 @@ def confusion_matrix(predictions: DataFrame, labels: DataFrame, true_col: str, p
 
 
 def fit_predict_country(encoded: DataFrame, split: DataFrame, trees: int = 100, seed: int = 42,
-                        max_depth: int = 12, max_bins: int = 128) -> DataFrame:
+                        max_depth: int = 20, max_bins: int = 256) -> DataFrame:
     """Random forest from the address code (one ordinal feature) to the country code.
 
     Returns ``(client_id, client_ip, true_country, pred_country)`` for the test
@@ -193,9 +193,13 @@ def fit_predict_country(encoded: DataFrame, split: DataFrame, trees: int = 100,
         return spark.createDataFrame([], empty_schema)
     assembler = VectorAssembler(inputCols=["_ip"], outputCol="features")
 
+    # Without the number of classes, the forest refuses labels above 100.
+    highest = encoded.agg(F.max("country_code")).first()[0]
+    classes = {"ml_attr": {"type": "nominal", "num_vals": int(highest) + 1}}
+
     def prep(df: DataFrame) -> DataFrame:
         typed = df.withColumn("_ip", F.col("ip_code").cast("double")).withColumn(
-            "_y", F.col("country_code").cast("double"))
+            "_y", F.col("country_code").cast("double").alias("_y", metadata=classes))
         return assembler.transform(typed)
 
     forest = RandomForestClassifier(featuresCol="features", labelCol="_y", numTrees=trees, seed=seed,
@@ -204,7 +208,7 @@ def fit_predict_country(encoded: DataFrame, split: DataFrame, trees: int = 100,
     scored = model.transform(prep(test))
     countries = encoded.select(F.col("country_code").alias("_pc"), F.col("country").alias("pred_country")).distinct()
     return scored.select("client_id", "client_ip", F.col("country").alias("true_country"),
-                         F.col("prediction").cast("int").alias("_pc")).join(F.broadcast(countries), "_pc").select(
+                         F.col("prediction").cast("int").alias("_pc")).join(countries, "_pc").select(
         "client_id", "client_ip", "true_country", "pred_country")
 
 

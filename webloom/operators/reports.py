@@ -92,12 +92,14 @@ def requests_by_day_part(classified_logged: DataFrame) -> DataFrame:
 
 def hourly_traffic(classified_logged: DataFrame) -> DataFrame:
     """``(hour, requests, forbidden, errors, not_found)`` by arrival hour."""
-    return classified_logged.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+    # Cut from the text, as truncation would go through the session's time zone.
+    hour = F.concat(F.substring(F.col("ts").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+    return classified_logged.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum((F.col("outcome") == "forbidden").cast("long")).alias("forbidden"),
         F.sum((F.col("status") == 500).cast("long")).alias("errors"),
         F.sum((F.col("status") == 404).cast("long")).alias("not_found"),
-    ).select(F.col("hour").cast("timestamp_ntz").alias("hour"), "requests", "forbidden", "errors", "not_found")
+    ).select("hour", "requests", "forbidden", "errors", "not_found")
 
 
 def approx_distinct_ips_per_country(requests: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -91,9 +91,11 @@ def request_event_log(spark: SparkSession, root: str) -> DataFrame:
     return rq.event_log(_classified(spark, root, "function"))
 
 
-def forbidden_alerts(spark: SparkSession, root: str, profile: str = "logged") -> DataFrame:
-    """One JSON alert per request denied for its country."""
-    return rq.forbidden_alerts(_classified(spark, root, profile), profile)
+def forbidden_alerts(spark: SparkSession, root: str, profile: str = "logged", out: str | None = None) -> DataFrame:
+    """Publish one JSON alert per request denied for its country to ``out``; returns them as read there."""
+    out = out or os.path.join(work_dir(spark, "forbidden_alerts"), "alerts")
+    rq.forbidden_alerts(_classified(spark, root, profile), profile).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def status_counts_by_profile(spark: SparkSession, root: str) -> DataFrame:

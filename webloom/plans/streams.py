@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webloom.session import work_dir
+from webloom.sources.sinks import table_exists
 from webloom.sources.tables import read_table
 from webloom.streaming import alerts as sa
 from webloom.streaming import requests as sr
@@ -29,10 +30,9 @@ def run_audit(spark: SparkSession, root: str, out: str) -> None:
 
 
 def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
+    if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def write_audit_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

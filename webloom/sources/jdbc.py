@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,7 +16,7 @@ def jdbc_options(url: str, table_or_query: str, partition_column: str | None = N
     ``partition_column`` into ``num_partitions`` parallel range reads.
     """
     text = table_or_query.strip()
-    is_query = text.lower().startswith(("select", "with"))
+    is_query = re.match(r"(select|with)\s", text, re.IGNORECASE)
     opts = {"url": url, "dbtable": f"({text}) q" if is_query else text}
     if partition_column is not None:
         if None in (lower_bound, upper_bound, num_partitions):

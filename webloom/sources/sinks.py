@@ -8,10 +8,12 @@ from pyspark.sql.utils import AnalysisException
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` holds a Parquet table; false only when nothing is there."""
     try:
         spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True
 
@@ -39,13 +41,19 @@ def append_new_rows(df: DataFrame, path: str, key: str = "request_id") -> DataFr
     return spark.read.parquet(path)
 
 
+# Text comes back as it was: outer white space, quotes, backslashes, line breaks and
+# empty text included. A null is written as \N, so that text itself can't be stored.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV with a header row and no index, replacing ``path``.
 
     Returns the written rows read back with their header and original types.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.option("header", True).schema(df.schema).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.options(**CSV_OPTIONS, multiLine=True).schema(df.schema).csv(path)
 
 
 def write_text(df: DataFrame, path: str, key: str, count: str) -> None:

@@ -11,23 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from webloom.operators import requests as rq
 from webloom.sources.sinks import overwrite_batch
 
-# Replayed records are identical copies, so they share ``ingest_ts``. State
-# for a request id is kept until the watermark on ``ingest_ts`` passes it.
-REPLAY_WINDOW = "1 day"
 
+def dedupe_stream(records: DataFrame) -> DataFrame:
+    """Drop replayed records across micro-batches, however late they arrive.
 
-def dedupe_stream(records: DataFrame, replay_window: str = REPLAY_WINDOW) -> DataFrame:
-    """Drop replayed records across micro-batches with bounded state.
-
-    Records land in ``ingest_ts`` order, and a replay is an identical copy,
-    so keying the de-duplication on ``(request_id, ingest_ts)`` under a
-    watermark lets Spark evict old ids instead of keeping every id forever.
-    Late records (old ``ts``) are unaffected: only ``ingest_ts`` is watched.
+    The state keeps one key per request id. A watermark would bound it but
+    drop late records; for long-running streams use the RocksDB state store.
     """
-    # Watermarks need a zoned timestamp; the wall-clock value is read as UTC.
-    marked = records.withColumn("_landed", F.col("ingest_ts").cast("timestamp"))
-    return (marked.withWatermark("_landed", replay_window)
-            .dropDuplicates(["request_id", "_landed"]).drop("_landed"))
+    return records.dropDuplicates(["request_id"])
 
 
 def ingest_stream(records: DataFrame, objects: DataFrame, denied: DataFrame | None, out: str,
