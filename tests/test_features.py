@@ -1,3 +1,6 @@
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,9 +32,12 @@ def test_standardize_population_deviation(spark):
     assert [got[("b", i)] for i in range(3)] == [0.0, 0.0, 0.0]
 
 
-def test_quotas_largest_remainder():
-    assert fe.class_quotas({1: 5, 2: 3, 3: 2}, 0.2) == {1: 1, 2: 1, 3: 0}
-    assert sum(fe.class_quotas({1: 7, 2: 7, 3: 7}, 0.2).values()) == 5
+def test_quotas_largest_remainder(spark):
+    def quotas(sizes):
+        return dict(fe.class_quotas(spark.createDataFrame(list(sizes.items()), "label int, size long"), 0.2).collect())
+
+    assert quotas({1: 5, 2: 3, 3: 2}) == {1: 1, 2: 1, 3: 0}
+    assert sum(quotas({1: 7, 2: 7, 3: 7}).values()) == 5
 
 
 def test_single_row_class_fails(spark):
@@ -47,74 +53,62 @@ def test_global_numbering_ignores_partitioning(spark):
     assert a == b and sorted(a.values()) == list(range(500))
 
 
-def brute_knn(train, test, k):
-    out = {}
-    for tid, tv in test.items():
-        d = sorted((round(sum((a - b) ** 2 for a, b in zip(tv, v)), 9), rid) for rid, (v, _) in train.items())[:k]
-        votes = {}
-        for _, rid in d:
-            votes[train[rid][1]] = votes.get(train[rid][1], 0) + 1
-        best = max(votes.values())
-        out[tid] = min(l for l, c in votes.items() if c == best)
+CLIENT = "client_id long, country string, gender string, total_requests long, label int"
+
+
+def brute_knn(fitted, train, asked, k):
+    """The vote of the k nearest rows of ``train`` for each row of ``asked``, over all scaled features."""
+    names = [(i, v) for i in (1, 2) for v in sorted({r[i] for r in fitted if r[i] is not None})[1:]]
+
+    def features(rows):
+        return np.array([[float(r[i] == v) for i, v in names] + [float(r[3])] for r in rows])
+
+    spread = features(fitted).std(axis=0)
+    scale = np.where(spread > 0, 1 / np.where(spread > 0, spread, 1), 0)
+    known, out = features(train) * scale, {}
+    for row, vector in zip(asked, features(asked) * scale, strict=True):
+        distances = np.round(((known - vector) ** 2).sum(axis=1), 9)
+        nearest = [train[i][4] for i in sorted(range(len(train)), key=lambda i: (distances[i], train[i][0]))[:k]]
+        out[row[0]] = min(nearest, key=lambda label: (-nearest.count(label), label))
     return out
 
 
-def test_knn_matches_brute_force_with_ties(spark):
-    import random
+def check_knn(spark, rows, k=7):
+    train, asked = [r for r in rows if r[0] % 4], [r for r in rows if not r[0] % 4]
+    fitted, known, clients = (spark.createDataFrame(part, CLIENT) for part in (rows, train, asked))
+    got = dict(mo.knn_classify(known, clients.drop("label"), fitted, k).collect())
+    assert got == brute_knn(rows, train, asked, k)
+
 
+def test_knn_matches_brute_force_with_ties_and_nulls(spark):
     rnd = random.Random(7)
-    rows = []
-    for cid in range(300):
-        blk = rnd.choice([(0.0, 1.0), (1.0, 0.0), (0.5, 0.5)])
-        rows.append((cid, [blk[0], blk[1], float(rnd.randint(0, 12))], rnd.randint(1, 4), cid % 5 == 0))
-    feats = [(cid, f, v) for cid, vec, _, _ in rows for f, v in zip(["c1", "c2", "total_requests"], vec)]
-    features = spark.createDataFrame(feats, "client_id long, feature string, value double")
-    split = spark.createDataFrame([(cid, lab, t) for cid, _, lab, t in rows], "client_id long, label int, is_test boolean")
-    got = {r["client_id"]: r["prediction"] for r in mo.knn_classify(mo.feature_vectors(features), split, 7).collect()}
-    order = ["c1", "c2", "total_requests"]
-    vec = {cid: [dict(zip(["c1", "c2", "total_requests"], v))[f] for f in order] for cid, v, _, _ in rows}
-    train = {cid: (vec[cid], lab) for cid, _, lab, t in rows if not t}
-    test = {cid: vec[cid] for cid, _, _, t in rows if t}
-    assert got == brute_knn(train, test, 7)
-
-
-def knn_case(spark, n, blocks, seed):
-    import random
-
-    rnd = random.Random(seed)
-    rows = []
-    for cid in range(n):
-        blk = rnd.choice(blocks)
-        rows.append((cid, [blk[0], blk[1], float(rnd.randint(0, 30))], rnd.randint(1, 5), cid % 4 == 0))
-    # A test client in a block no training client has: every block must be searched for it.
-    rows.append((n, [9.0, 9.0, 3.0], 2, True))
-    feats = [(cid, f, v) for cid, vec, _, _ in rows for f, v in zip(["c1", "c2", "total_requests"], vec)]
-    features = spark.createDataFrame(feats, "client_id long, feature string, value double")
-    split = spark.createDataFrame([(cid, lab, t) for cid, _, lab, t in rows], "client_id long, label int, is_test boolean")
-    train = {cid: (v, lab) for cid, v, lab, t in rows if not t}
-    test = {cid: v for cid, v, _, t in rows if t}
-    return features, split, train, test
-
-
-def test_knn_prunes_far_blocks_exactly(spark):
-    blocks = [(a, b) for a in (0.0, 0.3, 2.0, 5.0) for b in (0.0, 1.5, 4.0)]
-    features, split, train, test = knn_case(spark, 600, blocks, 11)
-    got = {r["client_id"]: r["prediction"] for r in mo.knn_classify(mo.feature_vectors(features), split, 7).collect()}
-    assert got == brute_knn(train, test, 7)
-
-
-def test_knn_refuses_too_many_blocks(spark, monkeypatch):
-    features, split, _, _ = knn_case(spark, 40, [(0.0, 0.0), (1.0, 0.0), (0.0, 1.0)], 3)
-    monkeypatch.setattr(mo, "MAX_BLOCKS", 2)
-    with pytest.raises(ValueError, match="categorical blocks"):
-        mo.knn_classify(mo.feature_vectors(features), split, 3)
+    countries = ["Chile"] * 9 + ["Peru"] * 4 + ["", " Peru", None, "Fiji"]
+    check_knn(spark, [(i, rnd.choice(countries), rnd.choice(["M", "M", "F", None]), rnd.choice([0, 0, 1, 2, 5, 9, 40]),
+                       rnd.randint(1, 4)) for i in range(400)])
+
+
+def test_knn_with_more_countries_than_neighbours_in_each(spark):
+    rnd = random.Random(11)
+    check_knn(spark, [(i, f"c{rnd.randint(0, 150)}", rnd.choice("MFO"), rnd.randint(0, 30), rnd.randint(1, 5))
+                      for i in range(450)])
+
+
+def test_knn_keeps_clients_that_tie_only_after_rounding(spark):
+    # One very busy client makes the deviation so large that counts apart by a few requests tie.
+    rnd = random.Random(3)
+    rows = [(i, "Chile", "M", rnd.randint(0, 300), rnd.randint(1, 5)) for i in range(1, 240)]
+    check_knn(spark, [*rows, (241, "Chile", "M", 40_000_000, 1)])
+
+
+def test_knn_with_few_or_no_training_clients(spark):
+    rows = [(0, "Chile", "M", 0, 0), (1, "Peru", "M", 1, 1), (2, "Chile", "F", 2, 3), (3, None, None, 90, 3)]
+    check_knn(spark, rows)
+    clients = spark.createDataFrame(rows, CLIENT)
+    assert mo.knn_classify(clients.limit(0), clients, clients.limit(0)).count() == 0
 
 
 def test_knn_tied_vote_goes_to_smaller_label(spark):
-    features = spark.createDataFrame([(1, "total_requests", 0.0), (2, "total_requests", 1.0), (3, "total_requests", -1.0)],
-                                     "client_id long, feature string, value double")
-    split = spark.createDataFrame([(1, 0, True), (2, 3, False), (3, 1, False)], "client_id long, label int, is_test boolean")
-    assert mo.knn_classify(mo.feature_vectors(features), split, 2).first()["prediction"] == 1
+    check_knn(spark, [(0, "Chile", "M", 5, 0), (1, "Chile", "M", 6, 3), (2, "Chile", "M", 4, 1)], k=2)
 
 
 def test_confusion_matrix_has_every_cell(spark):

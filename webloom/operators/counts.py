@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webloom.functions import HREF_PATTERN, WORD_PATTERN, lower_simple
 from webloom.operators.ranking import top_k
 
+# Markup with its end: comments, scripts and styles, other tags, character references.
+CLOSED_MARKUP = (r"(?s)<!--.*?-->", r"(?is)<(script|style).*?</\1\s*>", r"<[^>]*>", r"&#?[A-Za-z0-9]+;")
+
 
 def line_links(lines: DataFrame) -> DataFrame:
     """``(name, href)`` for every link found within a single line."""
@@ -55,12 +58,15 @@ def tokenize(lines: DataFrame) -> DataFrame:
     return lines.select("name", "line_no", words.alias("words"))
 
 
-def bigrams(tokens: DataFrame) -> DataFrame:
-    """``(name, line_no, position, bigram)`` for adjacent words of one line."""
+def _word_pairs() -> Column:
     w = F.col("words")
     m = F.greatest(F.size(w) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(w, 1, m), F.slice(w, 2, m), lambda a, b: F.concat(a, F.lit(" "), b))
-    return tokens.select("name", "line_no", F.posexplode(pairs).alias("pos", "bigram")).select(
+    return F.zip_with(F.slice(w, 1, m), F.slice(w, 2, m), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def bigrams(tokens: DataFrame) -> DataFrame:
+    """``(name, line_no, position, bigram)`` for adjacent words of one line."""
+    return tokens.select("name", "line_no", F.posexplode(_word_pairs()).alias("pos", "bigram")).select(
         "name", "line_no", (F.col("pos") + 1).cast("int").alias("position"), "bigram")
 
 
@@ -72,3 +78,40 @@ def bigram_counts(tokens: DataFrame) -> DataFrame:
 def top_bigrams(tokens: DataFrame, k: int = 5) -> DataFrame:
     """``(rank, bigram, n)``: the k most frequent bigrams, ties by bigram."""
     return top_k(bigram_counts(tokens), k, [F.desc("n"), F.asc("bigram")]).select("rank", "bigram", "n")
+
+
+def top_links_and_bigrams(lines: DataFrame, k: int = 5) -> DataFrame:
+    """``(kind, rank, key, n)``: the k most frequent link targets and bigrams, from one pass over the lines.
+
+    ``kind`` is ``link`` or ``bigram``; ties go by key.
+    """
+    links = F.regexp_extract_all(F.col("line"), F.lit(HREF_PATTERN), 1)
+    words = F.regexp_extract_all(lower_simple(F.col("line")), F.lit(WORD_PATTERN), 0)
+
+    def tagged(kind: str, keys: Column) -> Column:
+        return F.transform(keys, lambda key: F.struct(F.lit(kind).alias("kind"), key.alias("key")))
+
+    found = lines.select(links.alias("links"), words.alias("words")).select(
+        F.explode(F.concat(tagged("link", F.col("links")), tagged("bigram", _word_pairs()))).alias("_found"))
+    counts = found.groupBy("_found.kind", "_found.key").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("kind").orderBy(F.desc("n"), "key")
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("kind", "rank", "key", "n")
+
+
+def page_keywords(corpus: DataFrame, k: int = 10) -> DataFrame:
+    """``(name, rank, word, n, pages, weight)``: the k words that set each page apart from the others.
+
+    ``weight`` is ``n * ln(all pages / pages with the word)``; words are ranked
+    by it to 9 decimals, ties by word. Markup that is never closed counts as text.
+    """
+    text = F.col("html")
+    for markup in CLOSED_MARKUP:
+        text = F.regexp_replace(text, markup, " ")
+    words = corpus.select("name", text.alias("_text")).select(
+        "name", F.explode(F.regexp_extract_all(lower_simple(F.col("_text")), F.lit(WORD_PATTERN), 0)).alias("word"))
+    per_page = words.groupBy("name", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread = per_page.groupBy("word").agg(F.count(F.lit(1)).alias("pages"))
+    weighted = per_page.join(spread, "word").withColumn("weight", F.col("n") * F.ln(F.lit(corpus.count()) / F.col("pages")))
+    order = Window.partitionBy("name").orderBy(F.desc(F.round("weight", 9)), "word")
+    return weighted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "name", "rank", "word", "n", "pages", "weight")

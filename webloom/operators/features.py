@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webloom.operators.ranking import dense_codes, global_row_number
 
-# Category lists up to this many values are brought to the driver to build
-# the indicator columns; a longer list is refused as a modelling error.
-MAX_CATEGORIES = 10_000
-
 # Characters other than letters (any script), digits and '_' in feature names.
 _NAME_JUNK = r"[^\p{L}\p{N}_]+"
 
@@ -29,66 +26,59 @@ def requests_per_client(client_requests: DataFrame) -> DataFrame:
     return client_requests.groupBy("client_id").agg(F.count(F.lit(1)).alias("total_requests"))
 
 
-def income_dataset(profiles: DataFrame, counts: DataFrame) -> DataFrame:
-    """Clients with a known income class, their request count (0 if none) and label."""
-    known = profiles.where(F.col("income_range_id").isNotNull())
+def with_request_count(profiles: DataFrame, counts: DataFrame) -> DataFrame:
+    """Clients with ``total_requests``, which is 0 without any."""
     per_client = counts.where(F.col("client_id").isNotNull())
-    return known.join(per_client, "client_id", "left").select(
-        "client_id", "country", "gender",
-        F.coalesce("total_requests", F.lit(0)).cast("long").alias("total_requests"),
-        F.col("income_range_id").cast("int").alias("label"))
-
+    return profiles.join(per_client, "client_id", "left").withColumn(
+        "total_requests", F.coalesce("total_requests", F.lit(0)).cast("long"))
 
-def _categories(df: DataFrame, col: str) -> list[str]:
-    values = df.select(col).where(F.col(col).isNotNull()).distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(values) > MAX_CATEGORIES:
-        raise ValueError(f"{col} has more than {MAX_CATEGORIES} categories")
-    return sorted((r[0] for r in values), key=lambda s: s.encode("utf-8"))
 
+def income_dataset(profiles: DataFrame, counts: DataFrame) -> DataFrame:
+    """Clients with a known income class, their request count (0 if none) and label."""
+    return with_request_count(profiles.where(F.col("income_range_id").isNotNull()), counts).select(
+        "client_id", "country", "gender", "total_requests", F.col("income_range_id").cast("int").alias("label"))
 
-def feature_name(column: str, value: str) -> str:
-    """``<column>_<value>`` with each run of non-word characters turned into '_'."""
-    import regex
-
-    return regex.sub(_NAME_JUNK, "_", f"{column}_{value}")
 
+def indicator_names(df: DataFrame, cols: tuple[str, ...] = ("country", "gender")) -> DataFrame:
+    """``(column, value, feature)`` for every indicator; each column's first category has none.
 
-def one_hot_plan(df: DataFrame, cols: tuple[str, ...] = ("country", "gender")) -> list[tuple[str, str, str]]:
-    """``(column, value, feature)`` for every indicator, first sorted category dropped."""
-    plan = []
-    for c in cols:
-        for v in _categories(df, c)[1:]:
-            plan.append((c, v, feature_name(c, v)))
-    names = [f for _, _, f in plan]
-    dupes = sorted({n for n in names if names.count(n) > 1})
-    if dupes:
-        raise ValueError(f"indicator names collide: {dupes}")
-    return plan
+    ``feature`` is ``<column>_<value>`` with each run of non-word characters
+    turned into '_'. Two values that get the same name are an error.
+    """
+    values = reduce(DataFrame.union, [df.select(F.lit(c).alias("column"), F.col(c).alias("value")).distinct() for c in cols])
+    first = values.groupBy("column").agg(F.min("value").alias("_first"))
+    named = values.join(first, "column").where("value != _first").select(
+        "column", "value", F.regexp_replace(F.concat_ws("_", "column", "value"), _NAME_JUNK, "_").alias("feature"))
+    repeated = named.groupBy("feature").count().where("count > 1").orderBy("feature").limit(10).collect()
+    if repeated:
+        raise ValueError(f"indicator names collide: {[row['feature'] for row in repeated]}")
+    return named
 
 
 def one_hot_long(df: DataFrame, cols: tuple[str, ...] = ("country", "gender"),
                  numeric: tuple[str, ...] = ("total_requests",)) -> DataFrame:
     """``(client_id, feature, value)``: indicators (null gives 0) and numeric features.
 
-    The category lists are small and bounded, so the indicators are one
-    projection per row rather than a join.
+    The result holds every category for every client, so the category list is
+    attached to each row as an array and expanded there.
     """
-    plan = one_hot_plan(df, cols)
-    entries = [F.struct(F.lit(f).alias("feature"),
-                        F.when(F.col(c) == v, 1.0).otherwise(0.0).alias("value")) for c, v, f in plan]
-    entries += [F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in numeric]
-    return df.select("client_id", F.inline(F.array(*entries)))
+    listed = indicator_names(df, cols).agg(F.collect_list(F.struct("column", "value", "feature"))).scalar()
 
+    def indicator(entry):
+        has = reduce(lambda a, b: a | b, [(entry["column"] == c) & F.col(c).eqNullSafe(entry["value"]) for c in cols])
+        return F.struct(entry["feature"].alias("feature"), has.cast("double").alias("value"))
 
-def standardize_long(features: DataFrame) -> DataFrame:
-    """Z-scores per feature with the population deviation; 0 where it is 0.
+    numbers = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in numeric])
+    return df.withColumn("_listed", listed).select(
+        "client_id", F.concat(F.transform("_listed", indicator), numbers).alias("_entries")).select(
+        "client_id", F.inline("_entries"))
 
-    The per-feature statistics are one row per feature (bounded by the
-    category limit), joined back as a broadcast.
-    """
+
+def standardize_long(features: DataFrame) -> DataFrame:
+    """Z-scores per feature with the population deviation; 0 where it is 0."""
     stats = features.groupBy("feature").agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_std"))
     z = F.when(F.col("_std") == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("_mean")) / F.col("_std"))
-    return features.join(F.broadcast(stats), "feature").select("client_id", "feature", z.alias("value"))
+    return features.join(stats, "feature").select("client_id", "feature", z.alias("value"))
 
 
 def label_encode_ips(profiles: DataFrame) -> DataFrame:
@@ -97,7 +87,7 @@ def label_encode_ips(profiles: DataFrame) -> DataFrame:
         "client_id", "client_ip", "country")
     ip_codes = dense_codes(rows, "client_ip", "ip_code")
     country_codes = dense_codes(rows, "country", "country_code")
-    return rows.join(ip_codes, "client_ip").join(F.broadcast(country_codes), "country").select(
+    return rows.join(ip_codes, "client_ip").join(country_codes, "country").select(
         "client_id", "client_ip", "country", "ip_code", "country_code")
 
 
@@ -128,16 +118,19 @@ class SingletonClassError(ValueError):
     """Raised when a stratified split meets a class with a single row."""
 
 
-def class_quotas(counts: dict[int, int], test_size: float) -> dict[int, int]:
-    """Test places per class: floor shares, leftovers to the largest remainders (smaller label first)."""
-    n = sum(counts.values())
+def class_quotas(classes: DataFrame, test_size: float) -> DataFrame:
+    """``(label, quota)`` for ``(label, size)`` rows: the test places of each class.
+
+    Every class gets its floor share; the places left go to the largest
+    remainders, smaller label first.
+    """
+    n = classes.agg(F.sum("size")).first()[0] or 0
     n_test = math.ceil(test_size * n)
-    quota = {c: (k * n_test) // n for c, k in counts.items()}
-    left = n_test - sum(quota.values())
-    by_remainder = sorted(counts, key=lambda c: (-((counts[c] * n_test) % n), c))
-    for c in by_remainder[:left]:
-        quota[c] += 1
-    return quota
+    share = F.col("size") * F.lit(n_test)
+    shares = classes.select("label", ((share - share % n) / n).cast("long").alias("_floor"), (-(share % n)).alias("_order"))
+    left = n_test - (shares.agg(F.sum("_floor")).first()[0] or 0)
+    return global_row_number(shares, ["_order", "label"], "_r").select(
+        "label", (F.col("_floor") + (F.col("_r") < left).cast("long")).alias("quota"))
 
 
 def stratified_split(df: DataFrame, id_col: str = "client_id", label_col: str = "label",
@@ -145,27 +138,18 @@ def stratified_split(df: DataFrame, id_col: str = "client_id", label_col: str =
     """``(id, label, is_test)`` keeping class proportions; a one-row class fails.
 
     Rows are numbered once over (label, md5 key, id) with a range-partitioned
-    global numbering, so no class is funnelled through a single task; the
-    per-class start offsets and quotas are one small row per class.
+    global numbering, so no class is funnelled through a single task. A class
+    starts at its smallest number.
     """
-    counts = {r[0]: r[1] for r in df.groupBy(label_col).count().limit(MAX_CATEGORIES + 1).collect()}
-    if len(counts) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} classes")
-    single = sorted(c for c, k in counts.items() if k < 2)
+    keyed = df.select(id_col, F.col(label_col).cast("int").alias("label"), _split_key(seed, id_col).alias("_h"))
+    ranked = global_row_number(keyed, ["label", "_h", id_col], "_r")
+    classes = ranked.groupBy("label").agg(F.count(F.lit(1)).alias("size"), F.min("_r").alias("_start"))
+    single = [row["label"] for row in classes.where("size < 2").orderBy("label").limit(10).collect()]
     if single:
         raise SingletonClassError(f"classes with a single row cannot be split: {single}")
-    quota = class_quotas(counts, test_size)
-    start, acc = {}, 0
-    for c in sorted(counts):
-        start[c] = acc
-        acc += counts[c]
-    spark = df.sparkSession
-    plan = spark.createDataFrame([(int(c), int(start[c]), int(quota[c])) for c in counts],
-                                 f"{label_col} int, _start long, _quota long")
-    keyed = df.select(id_col, F.col(label_col).cast("int").alias(label_col), _split_key(seed, id_col).alias("_h"))
-    ranked = global_row_number(keyed, [label_col, "_h", id_col], "_r")
-    return ranked.join(F.broadcast(plan), label_col).select(
-        id_col, label_col, ((F.col("_r") - F.col("_start")) < F.col("_quota")).alias("is_test"))
+    places = classes.join(class_quotas(classes.select("label", "size"), test_size), "label")
+    return ranked.join(places, "label").select(
+        id_col, F.col("label").alias(label_col), (F.col("_r") - F.col("_start") < F.col("quota")).alias("is_test"))
 
 
 def requests_per_country(profiles: DataFrame, counts: DataFrame) -> DataFrame:

@@ -2,143 +2,146 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from webloom.session import ensure_checkpoint_dir
+
+
+# Squared distances are compared after rounding to this many decimals; the slack covers that and float error.
+_DECIMALS = 9
+_SLACK = 1e-8
 
-def feature_vectors(features: DataFrame, search_feature: str = "total_requests") -> DataFrame:
-    """``(client_id, vec, blk, num)`` from long-form ``(client_id, feature, value)``.
 
-    ``vec`` holds all features in feature-name order; ``num`` is the value of
-    ``search_feature`` and ``blk`` the remaining coordinates. Each client's
-    group is one entry per feature, so the collection is bounded.
+def category_weights(clients: DataFrame, column: str) -> DataFrame:
+    """``(column, weight)``: what a differing category adds to the squared distance of two clients.
+
+    A scaled indicator takes two values that lie ``1 / deviation`` apart. The
+    first category has no indicator and is left out, as is null.
     """
-    entries = F.array_sort(F.collect_list(F.struct("feature", "value")))
-    per_client = features.groupBy("client_id").agg(entries.alias("_e"))
-    return per_client.select(
-        "client_id",
-        F.transform("_e", lambda e: e["value"]).alias("vec"),
-        F.transform(F.filter("_e", lambda e: e["feature"] != search_feature), lambda e: e["value"]).alias("blk"),
-        F.filter("_e", lambda e: e["feature"] == search_feature)[0]["value"].alias("num"),
-    )
+    n = clients.count()
+    sizes = clients.where(F.col(column).isNotNull()).groupBy(column).agg((F.count(F.lit(1)) / n).alias("_share"))
+    first = sizes.agg(F.min(column)).first()[0]
+    return sizes.where(F.col(column) != F.lit(first)).select(
+        column, (1 / (F.col("_share") * (1 - F.col("_share")))).alias("weight"))
+
+
+def _to_points(clients: DataFrame, weights: dict[str, DataFrame], scaled: bool) -> DataFrame:
+    """Each client's block (``c``, ``g``), the weights of leaving it, and ``num``, the request count."""
+    for name, column in (("c", "country"), ("g", "gender")):
+        clients = clients.join(weights[column], column, "left").withColumns({
+            name: F.when(F.col("weight").isNotNull(), F.concat(F.lit("="), column)).otherwise(""),
+            f"w{name}": F.coalesce("weight", F.lit(0.0))}).drop("weight")
+    return clients.withColumn("num", F.col("total_requests").cast("double") if scaled else F.lit(0.0))
 
 
-def _sq_dist_of(a, b):
-    diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d)
+def _count_up_to(searches: DataFrame, points: DataFrame, at, name: str) -> DataFrame:
+    """``searches`` and, as ``name``, how many points of block ``c``, ``g`` have a ``num`` of at most ``at``."""
+    line = searches.select("c", "g", at.alias("num"), F.lit(0).alias("_point"), F.struct("*").alias("_search")).unionByName(
+        points.select("c", "g", "num", F.lit(1).alias("_point")), allowMissingColumns=True)
+    so_far = Window.partitionBy("c", "g").orderBy("num", F.desc("_point")).rowsBetween(Window.unboundedPreceding, 0)
+    return line.withColumn(name, F.sum("_point").over(so_far)).where("_point = 0").select("_search.*", name)
 
 
-def _sq_dist(a: str, b: str):
-    return _sq_dist_of(F.col(a), F.col(b))
+def _reach(searches: DataFrame, points: DataFrame, k: int, per_request: float) -> DataFrame:
+    """``(t, reach)``: the squared distance that holds ``k`` clients of the blocks searched for ``t``.
 
+    It is infinite when those blocks hold fewer.
+    """
+    placed = _count_up_to(searches, points, F.col("t.num"), "_p")
+    near = placed.withColumn("i", F.explode(F.sequence(F.greatest(F.col("_p") - k + 1, F.lit(1)), F.col("_p") + k)))
+    near = near.join(points.select("c", "g", "i", "num", F.size("members").alias("_n")), ["c", "g", "i"]).select(
+        "t", "_n", _distance(per_request).alias("_d"))
+    closer = Window.partitionBy("t").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+    return near.withColumn("_closer", F.coalesce(F.sum("_n").over(closer), F.lit(0))).groupBy("t").agg(
+        F.when(F.sum("_n") >= k, F.max(F.when(F.col("_closer") < k, F.col("_d")))).otherwise(float("inf")).alias("reach"))
+
+
+def _distance(per_request: float):
+    away = F.col("num") - F.col("t.num")
+    return F.round(F.col("apart") + away * away * per_request, _DECIMALS)
 
-# Distinct categorical blocks up to this many (and this many values in all)
-# are listed as one constant for the pruned search; more are refused, since
-# their number grows only with the category lists, never with the rows.
-MAX_BLOCKS = 10_000
-MAX_BLOCK_VALUES = 1_000_000
 
+def _apart():
+    """What the categories of ``t`` and of block ``c``, ``g`` add to the squared distance."""
+    return (F.when(F.col("c") != F.col("t.c"), F.col("wc") + F.col("t.wc")).otherwise(0.0)
+            + F.when(F.col("g") != F.col("t.g"), F.col("wg") + F.col("t.wg")).otherwise(0.0))
 
-# Slack when comparing a block's categorical distance with a neighbour
-# distance, so that float rounding can never prune a block that holds a
-# true neighbour.
-_PRUNE_SLACK = 1e-6
 
+def _level(weight):
+    return F.floor(F.log2(F.least(F.greatest(weight, F.lit(1.0)), F.lit(2.0**62)))).cast("int")
 
-def _block_candidates(probes: DataFrame, members: DataFrame, at_num: DataFrame, k: int) -> DataFrame:
-    """For each ``(vec_t, num_t, blk)`` probe, the up to 2k members of block ``blk`` nearest in ``num``.
 
-    The insertion point of ``num_t`` among a block's members comes from one
-    sorted window per block over the probes and the block's distinct ``num``
-    values (an as-of lookup); the k members on each side are then fetched by
-    equi-joins on their left and right indices.
+def _blocks_within(reach: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``(t, reach, c, g, apart)`` for the blocks whose categories alone don't exceed ``reach``.
+
+    Countries are found by the power of two below their weight. Only common
+    countries have a small weight, so few lie within a finite reach.
     """
-    timeline = probes.select("blk", F.col("num_t").alias("num"), F.lit(1).alias("_kind"),
-                             F.lit(0).cast("long").alias("_c"), "vec_t").unionByName(
-        at_num.select("blk", "num", F.lit(0).alias("_kind"), "_c", F.lit(None).cast("array<double>").alias("vec_t")))
-    upto = Window.partitionBy("blk").orderBy("num", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    placed = timeline.withColumn("_p", F.sum("_c").over(upto)).where(F.col("_kind") == 1).select("vec_t", "blk", "_p")
-    p = F.col("_p")
-    left_idx = F.when(p >= 1, F.sequence(F.greatest(p - k + 1, F.lit(1)), p)).otherwise(F.array().cast("array<long>"))
-    right_idx = F.sequence(p + 1, p + k)
-    left = placed.select("vec_t", "blk", F.explode(left_idx).alias("li")).join(members, ["blk", "li"])
-    right = placed.select("vec_t", "blk", F.explode(right_idx).alias("ri")).join(members, ["blk", "ri"])
-    cols = ["vec_t", "client_id", "label", "vec"]
-    cands = left.select(*cols).unionByName(right.select(*cols))
-    return cands.withColumn("_d", F.round(_sq_dist("vec_t", "vec"), 9))
-
-
-def _k_nearest(scored: DataFrame, k: int) -> DataFrame:
-    best = Window.partitionBy("vec_t").orderBy("_d", "client_id")
-    return scored.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") <= k).drop("_rn")
-
-
-def knn_classify(vectors: DataFrame, split: DataFrame, k: int = 7) -> DataFrame:
-    """``(client_id, label, prediction)`` for every test row, by exact k-NN vote.
-
-    Distance is Euclidean over ``vec``; neighbours are ordered by
-    (squared distance rounded to 9 places, client_id); the most frequent label
-    wins, ties to the smallest label.
-
-    The search is exact without comparing every test client with every
-    training client. Points with the same ``blk`` (the categorical part) form
-    a block in which distance only varies along ``num``, so the k nearest
-    members of a block lie among the k closest ``num`` values on each side:
-
-    1. identical training vectors keep only their k smallest ids (a window
-       group limit, applied before the shuffle);
-    2. within each block, members get a left index ordered by (num, id desc)
-       and a right index ordered by (num, id asc);
-    3. each distinct test vector searches its own block first; the k-th
-       distance found there bounds the search, and another block is searched
-       only when its categorical distance alone does not exceed that bound;
-    4. the k best candidates vote.
-
-    Only distinct vectors and block keys enter the search. The list of
-    training blocks is bounded by the category lists, not by row count, and
-    is checked before it is shipped with the plan.
+    left = F.col("reach") + _SLACK - F.col("t.wc")
+    levels = F.when(left >= 0, F.sequence(F.lit(0), _level(left)))
+    abroad = reach.withColumn("level", F.explode(levels)).join(
+        blocks.withColumn("level", _level(F.col("wc"))), "level").where("c != t.c")
+    home = reach.join(blocks, F.col("t.c") == F.col("c"))
+    columns = ["t", "reach", "c", "g", _apart().alias("apart")]
+    return home.select(*columns).union(abroad.select(*columns)).where(F.col("apart") <= F.col("reach") + _SLACK)
+
+
+def knn_classify(train: DataFrame, clients: DataFrame, fitted_on: DataFrame, k: int = 7) -> DataFrame:
+    """``(client_id, prediction)`` for every row of ``clients``, by exact k-NN vote.
+
+    All three frames have ``client_id``, ``country``, ``gender`` and
+    ``total_requests``; ``train`` also has ``label``. Distance is Euclidean
+    over the scaled indicators and request count, with categories and
+    deviations taken from ``fitted_on``. Neighbours are ordered by (squared
+    distance rounded to 9 places, client_id); the most frequent label wins,
+    ties to the smallest. With fewer than ``k`` training clients all vote;
+    with none there are no rows.
+
+    No feature matrix is built: two clients differ by a weight per category
+    and by their counts. Clients alike in all three are one point, which keeps
+    its ``k`` smallest ids. Points with equal categories form a block, sorted
+    by count.
+
+    1. The client's own block and the largest one bound its reach.
+    2. The blocks within that reach give the exact distance of the k-th neighbour.
+    3. All clients up to that distance, those that tie included, are fetched
+       by their place in the block, and the first ``k`` vote.
     """
-    data = vectors.join(split, "client_id")
-    train = data.where(~F.col("is_test")).select("client_id", "label", "vec", "blk", "num")
-    test = data.where(F.col("is_test")).select("client_id", "label", "vec", "blk", "num")
-
-    per_vec = Window.partitionBy("vec").orderBy("client_id")
-    reduced = train.withColumn("_rn", F.row_number().over(per_vec)).where(F.col("_rn") <= k).drop("_rn")
-    left_w = Window.partitionBy("blk").orderBy("num", F.desc("client_id"))
-    right_w = Window.partitionBy("blk").orderBy("num", "client_id")
-    members = (reduced.withColumn("li", F.row_number().over(left_w))
-               .withColumn("ri", F.row_number().over(right_w)).checkpoint(eager=True))
-    at_num = members.groupBy("blk", "num").agg(F.count(F.lit(1)).alias("_c"))
-    test_vecs = test.select(F.col("vec").alias("vec_t"), F.col("blk").alias("blk_t"),
-                            F.col("num").alias("num_t")).distinct()
-
-    own = _block_candidates(test_vecs.withColumn("blk", F.col("blk_t")), members, at_num, k)
-    own_best = _k_nearest(own, k)
-    bound = own_best.groupBy("vec_t").agg(F.count(F.lit(1)).alias("_n"), F.max("_d").alias("_dk"))
-    bounded = test_vecs.join(bound, "vec_t", "left").select(
-        "vec_t", "blk_t", "num_t", F.when(F.col("_n") >= k, F.col("_dk")).alias("_dk"))
-
-    # The distinct training blocks, a list bounded by the category lists, are
-    # checked for size and handed to every probe as one constant; each probe
-    # keeps only the blocks within its own bound, so no pairing of blocks or
-    # rows is ever materialised.
-    blocks = [r[0] for r in members.select("blk").distinct().limit(MAX_BLOCKS + 1).collect()]
-    if len(blocks) > MAX_BLOCKS or sum(len(b) for b in blocks) > MAX_BLOCK_VALUES:
-        raise ValueError(f"more than {MAX_BLOCKS} categorical blocks or {MAX_BLOCK_VALUES} block values")
-    # Strict JSON (no NaN or infinity), so the constant always parses back.
-    block_list = F.from_json(F.lit(json.dumps(blocks, allow_nan=False)), "array<array<double>>")
-    reachable = F.filter(block_list, lambda b: (b != F.col("blk_t")) & (
-        F.col("_dk").isNull() | (_sq_dist_of(b, F.col("blk_t")) <= F.col("_dk") + F.lit(_PRUNE_SLACK))))
-    others = bounded.select("vec_t", "num_t", F.explode(reachable).alias("blk"))
-    other = _block_candidates(others, members, at_num, k)
-
-    nearest = _k_nearest(own_best.unionByName(other), k)
-    votes = nearest.groupBy("vec_t").agg(F.mode("label", True).alias("prediction"))
-    result = test.join(votes, test["vec"] == votes["vec_t"]).select(
-        "client_id", F.col("label").cast("int"), F.col("prediction").cast("int"))
-    return result
+    ensure_checkpoint_dir(train.sparkSession)
+    weights = {column: category_weights(fitted_on, column) for column in ("country", "gender")}
+    variance = fitted_on.agg(F.var_pop("total_requests")).first()[0] or 0.0
+    per_request = 1 / variance if variance else 0.0
+
+    place = ["c", "wc", "g", "wg", "num"]
+    by_id = Window.partitionBy(*place).orderBy("client_id")
+    points = (_to_points(train, weights, variance > 0).withColumn("_rn", F.row_number().over(by_id)).where(F.col("_rn") <= k)
+              .groupBy(*place).agg(F.collect_list(F.struct("client_id", "label")).alias("members"))
+              .withColumn("i", F.row_number().over(Window.partitionBy("c", "g").orderBy("num")).cast("long")).checkpoint())
+    blocks = points.groupBy("c", "wc", "g", "wg").agg(F.sum(F.size("members")).alias("_n"))
+    largest = blocks.orderBy(F.desc("_n"), "c", "g").first()
+    asked = _to_points(clients, weights, variance > 0).select("client_id", F.struct(*place).alias("t"))
+    if largest is None:
+        return asked.where(F.lit(False)).select("client_id", F.lit(None).cast("int").alias("prediction"))
+
+    distinct = asked.select("t").distinct()
+    own = distinct.select("t", *[F.col(f"t.{name}").alias(name) for name in place[:4]])
+    main = distinct.select("t", *[F.lit(largest[name]).alias(name) for name in place[:4]])
+    start = own.union(main).distinct().withColumn("apart", _apart())
+    found = _blocks_within(_reach(start, points, k, per_request), blocks).checkpoint()
+    exact = _reach(found.drop("reach"), points, k, per_request)
+
+    span = F.sqrt((F.col("reach") + _SLACK - F.col("apart")) / per_request) + 1 if per_request else F.lit(1.0)
+    searches = found.drop("reach").join(exact, "t").where(F.col("apart") <= F.col("reach") + _SLACK)
+    searches = _count_up_to(searches, points, F.col("t.num") - span, "_before")
+    searches = _count_up_to(searches, points, F.col("t.num") + span, "_last").where("_last > _before")
+    near = (searches.withColumn("i", F.explode(F.sequence(F.col("_before") + 1, F.col("_last"))))
+            .join(points.select("c", "g", "i", "num", "members"), ["c", "g", "i"])
+            .withColumn("_d", _distance(per_request)).where("_d <= reach").select("t", "_d", F.inline("members")))
+    first = Window.partitionBy("t").orderBy("_d", "client_id")
+    votes = (near.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= k)
+             .groupBy("t").agg(F.mode("label", True).cast("int").alias("prediction")))
+    return asked.join(votes, "t").select("client_id", "prediction")
 
 
 def accuracy(predictions: DataFrame, true_col: str, pred_col: str) -> DataFrame:
@@ -149,23 +152,16 @@ def accuracy(predictions: DataFrame, true_col: str, pred_col: str) -> DataFrame:
         F.when(F.col("n_test") > 0, F.col("correct") / F.col("n_test")).cast("double").alias("accuracy"))
 
 
-# Label sets up to this size are listed on the driver to build the full grid.
-MAX_LABELS = 10_000
-
-
 def confusion_matrix(predictions: DataFrame, labels: DataFrame, true_col: str, pred_col: str) -> DataFrame:
     """``(true_label, pred_label, n)`` over every pair of labels, zero cells included.
 
-    The label set is a short, checked list of classes; each distinct true
-    label expands to its row of the grid on the executors, and the observed
-    counts (one partial aggregate per partition) are joined onto it.
+    Each distinct label expands to its row of the grid on the executors, and
+    the observed counts are joined onto it.
     """
     distinct = labels.select(F.col("label").cast("int").alias("true_label")).where(
         F.col("true_label").isNotNull()).distinct()
-    values = sorted(r[0] for r in distinct.limit(MAX_LABELS + 1).collect())
-    if len(values) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} labels")
-    grid = distinct.select("true_label", F.explode(F.array(*[F.lit(v) for v in values])).alias("pred_label"))
+    every = distinct.agg(F.collect_list("true_label")).scalar()
+    grid = distinct.withColumn("_every", every).select("true_label", F.explode("_every").alias("pred_label"))
     counts = predictions.groupBy(F.col(true_col).cast("int").alias("true_label"),
                                  F.col(pred_col).cast("int").alias("pred_label")).agg(F.count(F.lit(1)).alias("n"))
     return grid.join(counts, ["true_label", "pred_label"], "left").select(

@@ -76,13 +76,14 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _knn(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    # The dataset, vectors and split feed several stages of the search;
-    # checkpointing them once keeps each from being recomputed per stage.
+    # The dataset feeds several stages of the search; checkpointing it once
+    # keeps each from recomputing it.
     data = income_dataset(spark, root).checkpoint(eager=True)
-    scaled = fe.standardize_long(fe.one_hot_long(data))
-    split = fe.stratified_split(data, test_size=TEST_SIZE, seed=SEED).checkpoint(eager=True)
-    vectors = mo.feature_vectors(scaled).checkpoint(eager=True)
-    return mo.knn_classify(vectors, split, NEIGHBOURS), data
+    split = fe.stratified_split(data, test_size=TEST_SIZE, seed=SEED).drop("label")
+    rows = data.join(split, "client_id").checkpoint(eager=True)
+    test = rows.where("is_test")
+    votes = mo.knn_classify(rows.where("not is_test"), test, data, NEIGHBOURS)
+    return test.select("client_id", "label").join(votes, "client_id"), data
 
 
 def knn_classify(spark: SparkSession, root: str) -> DataFrame:
@@ -127,6 +128,16 @@ def income_knn_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     return write_csv(rows, os.path.join(out, "income_predictions"))
 
 
+def unknown_income_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Predict the income class of clients without one from all clients that have one; write CSV."""
+    out = out or work_dir(spark, "unknown_income_job")
+    profiles, counts = _profiles(spark, root), _counts(spark, root)
+    known = fe.income_dataset(profiles, counts).checkpoint(eager=True)
+    unknown = fe.with_request_count(profiles.where("income_range_id is null"), counts)
+    votes = mo.knn_classify(known, unknown, known, NEIGHBOURS)
+    return write_csv(votes.withColumnRenamed("prediction", "pred_income_range_id"), os.path.join(out, "unknown_incomes"))
+
+
 def write_predictions_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write income and country predictions as CSV folders; return the income file read back."""
     out = out or work_dir(spark, "write_predictions_csv")

@@ -84,31 +84,32 @@ def top_bigrams_without_markup(spark: SparkSession, root: str) -> DataFrame:
     return c.top_bigrams(c.tokenize(_text_lines(spark, root)))
 
 
+def page_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that best set each page apart from the rest of the site."""
+    return c.page_keywords(_scan_corpus(read_table(spark, root, "site_objects"), PREFIX))
+
+
 def ranked_results(lines: DataFrame, k: int = 5) -> dict[str, DataFrame]:
-    """The three ranked results as ``(rank, key, n)`` frames, from one set of lines."""
-    tokens = c.tokenize(lines)
-    return {
-        "outgoing_links": c.top_outgoing_links(lines, k).select("rank", F.col("href").alias("key"), "n"),
-        "incoming_links": c.top_incoming_links(lines, k).select("rank", F.col("href").alias("key"), "n"),
-        "top_bigrams": c.top_bigrams(tokens, k).select("rank", F.col("bigram").alias("key"), "n"),
-    }
+    """The three ranked results as ``(rank, key, n)`` frames, from one pass over the lines.
+
+    Outgoing links are counted by target, as incoming ones are.
+    """
+    top = c.top_links_and_bigrams(lines, k).checkpoint()
+    links, bigrams = (top.where(F.col("kind") == kind).drop("kind") for kind in ("link", "bigram"))
+    return dict(zip(RESULTS, (links, links, bigrams), strict=True))
 
 
 def write_ranked(results: dict[str, DataFrame], out: str) -> DataFrame:
     """Write each result as ``key<TAB>n`` lines in its own folder; return ``(result, rank, key, n)``.
 
-    Each folder is replaced. A ranked result is at most k rows, so it is
-    checkpointed before writing: the text file and the returned rows come
-    from the same computed entries, and the corpus is not scanned again to
-    read them back. The returned rows are the folders read back, with each
-    entry's rank attached.
+    Each folder is replaced. The returned rows are the folders read back,
+    with each entry's rank attached.
     """
     frames = []
-    for name, df in results.items():
+    for name, ranked in results.items():
         path = os.path.join(out, name)
-        ranked = df.select("rank", "key", "n").checkpoint(eager=True)
         write_text(ranked, path, "key", "n")
-        back = read_text_pairs(df.sparkSession, path)
+        back = read_text_pairs(ranked.sparkSession, path)
         frames.append(back.join(ranked, ["key", "n"]).select(
             F.lit(name).alias("result"), F.col("rank").cast("int"), "key", F.col("n").cast("long")))
     out_df = frames[0]
@@ -118,13 +119,7 @@ def write_ranked(results: dict[str, DataFrame], out: str) -> DataFrame:
 
 
 def _ranked_job(spark: SparkSession, root: str, out: str) -> DataFrame:
-    # One read of the lines feeds all three results; without the cache each
-    # result would re-read and re-split the corpus.
-    lines = _lines(spark, root).persist()
-    try:
-        return write_ranked(ranked_results(lines), out)
-    finally:
-        lines.unpersist()
+    return write_ranked(ranked_results(_lines(spark, root)), out)
 
 
 def write_ranked_text(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

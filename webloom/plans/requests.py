@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webloom.functions import iso_micros
+from webloom.operators import graph as g
 from webloom.operators import reports as rep
 from webloom.operators import requests as rq
+from webloom.operators import visits as vi
 from webloom.session import work_dir
+from webloom.sources.corpus import scan_corpus
 from webloom.sources.sinks import append_new_rows
 from webloom.sources.tables import read_table
 
@@ -138,6 +141,47 @@ def request_landing_lag(spark: SparkSession, root: str) -> DataFrame:
     return rep.landing_lag(_records(spark, root))
 
 
+def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per client address, split where it paused for over 30 minutes."""
+    return vi.visit_sessions(_requests(spark, root, ("request_id", "ts", "client_ip", "path")))
+
+
+def request_latency_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Handling time per answer status and stage."""
+    statuses = _classified(spark, root, "logged").select("request_id", "status")
+    return vi.latency_by_stage(read_table(spark, root, "request_timings"), statuses)
+
+
+def link_click_job(spark: SparkSession, root: str) -> DataFrame:
+    """How often visitors follow each link between pages, from the order of their page views."""
+    pages = scan_corpus(_objects(spark, root)).select("name")
+    edges = g.build_edges(g.extract_links(scan_corpus(_objects(spark, root))), pages)
+    visits = vi.with_visit_start(_requests(spark, root, ("request_id", "ts", "client_ip")))
+    served = _classified(spark, root, "logged").where("outcome = 'served'").select(
+        "request_id", F.col("object_key").alias("page"))
+    views = visits.join(served.join(pages, F.col("page") == F.col("name"), "left_semi"), "request_id")
+    return vi.link_clicks(edges, views.checkpoint())
+
+
+def broken_link_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Missing pages that the site links to, with the failed visits each one draws.
+
+    Writes ``out/repairs``: each linking page with each missing page it names,
+    and how often.
+    """
+    out = os.path.join(out or work_dir(spark, "broken_link_job"), "repairs")
+    links = g.extract_links(scan_corpus(_objects(spark, root))).where(F.col("href").startswith("graph/"))
+    names = _objects(spark, root).select(F.col("name").alias("href"))
+    links.join(names, "href", "left_anti").groupBy("name", "href").agg(
+        F.count(F.lit(1)).alias("links")).write.mode("overwrite").parquet(out)
+    missing = spark.read.parquet(out).groupBy("href").agg(
+        F.sum("links").alias("links"), F.count(F.lit(1)).alias("linking_pages"))
+    failed = _classified(spark, root, "logged").where("outcome = 'not_found'").groupBy(
+        F.col("object_key").alias("href")).agg(F.count(F.lit(1)).alias("failed_requests"), F.max("ts").alias("last_failed_ts"))
+    return missing.join(failed, "href", "left").select(
+        "href", "links", "linking_pages", F.coalesce("failed_requests", F.lit(0)).alias("failed_requests"), "last_failed_ts")
+
+
 def write_log_tables(classified_logged: DataFrame, out: str) -> DataFrame:
     """Append new request-log and failure rows to ``out/request_log`` and ``out/failed_requests``.
 
