@@ -11,20 +11,36 @@ from __future__ import annotations
 import numpy as np
 
 
-def _sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Suffix positions in sorted order; suffixes must differ within ``depth`` symbols."""
-    size = len(symbols)
-    rank, width = symbols.astype(np.int64), 1
-    while True:
-        later = np.zeros(size, np.int64)
-        later[:max(0, size - width)] = rank[width:] + 1
-        keys = rank * (int(later.max()) + 1) + later
-        order = np.argsort(keys)
-        rank = np.empty(size, np.int64)
-        rank[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[0]]) != 0)
+def _sorted_suffixes(codes: np.ndarray, left: np.ndarray, owner: np.ndarray, depth: int) -> np.ndarray:
+    """Suffix positions in sorted order; no text may be longer than ``depth``.
+
+    ``codes`` are 0 where a text ends, ``left`` counts the codes up to there
+    and ``owner`` numbers the texts. Of equal endings the earlier text's is first.
+    """
+    size, bits, owner_bits = len(codes), int(codes.max()).bit_length(), int(owner[-1]).bit_length()
+    width = max(1, (63 - owner_bits) // max(bits, 1))
+    keys = np.zeros(size, np.int64)
+    for step in range(min(width, size)):
+        keys <<= bits
+        keys[:size - step] |= np.where(left[:size - step] >= step, codes[step:], 0)
+    keys = keys << owner_bits | np.where(left < width, owner, 0)
+    order = np.argsort(keys)
+    fresh = np.diff(keys[order], prepend=-1) != 0
+    rank = np.empty(size, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(size), 0))
+    while width < depth:
+        # Only suffixes that agree so far are sorted on; they all go on for another ``width`` codes.
+        tied = np.flatnonzero(~fresh | ~np.append(fresh[1:], True))
+        if not len(tied):
+            break
+        at = order[tied]
+        keys = rank[at] * size + rank[at + width]
+        by_key = np.argsort(keys)
+        at, fresh[tied] = at[by_key], np.diff(keys[by_key], prepend=-1) != 0
+        order[tied] = at
+        rank[at] = np.maximum.accumulate(np.where(fresh[tied], tied, 0))
         width *= 2
-        if width >= depth or rank[order[-1]] == size - 1:
-            return order
+    return order
 
 
 def _shared_lengths(data: np.ndarray, one: np.ndarray, other: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -53,7 +69,9 @@ class RunIndex:
         symbols[inside], symbols[ends] = data + np.int64(count), np.arange(count)
         text = np.zeros(len(symbols), np.uint8)
         text[inside] = data
-        order = _sorted_suffixes(symbols, int(lengths.max(initial=0)) + 1)
+        codes = np.zeros(len(symbols), np.int64)
+        codes[inside] = np.cumsum(np.bincount(data, minlength=256) > 0)[data]
+        order = _sorted_suffixes(codes, self.left, np.repeat(np.arange(count), lengths + 1), int(lengths.max(initial=0)) + 1)
         transform = symbols[order - 1]
         heads = np.flatnonzero(np.diff(transform, prepend=-1))
         heads = heads[heads > 0]
