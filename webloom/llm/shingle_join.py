@@ -208,9 +208,7 @@ def join_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text")
         pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         pairs = stored(pairs, "pairs")
         if pairs.isEmpty():
-            # Either all pairs are tested or only this round's centres are used up.
-            if tested is None or turn == STAR_ROUNDS:
-                break
+            # Texts that no centre can link may still link with each other, in the next round.
             continue
         compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         segments = stored(_segments(docs, owners.join(compared, "node")), "segments")
