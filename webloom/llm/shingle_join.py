@@ -24,6 +24,8 @@ from webloom.llm.textbytes import text_slices
 WORDS, PERCENT = 5, 80
 # Fragments that a pair's overlap is counted in.
 FRAGMENTS = 8
+# Finer fragments in which only the shingles of each set are counted. Counts from 255 on say nothing.
+COUNTED = 256
 # Texts of one slice that must share a shingle for it to be counted as frequent, and how
 # many frequent shingles the order knows. They decide speed only, never the result.
 FREQUENT_TEXTS, FREQUENT_SHINGLES = 3, 200_000
@@ -40,16 +42,26 @@ def _name(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little") >> 1
 
 
+def _bounds(fragments: int) -> np.ndarray:
+    """Where all fragments of the shingles' order but the first begin."""
+    return np.arange(1, fragments, dtype=np.uint64) * np.uint64(2**64 // fragments)
+
+
 def _sets(docs: DataFrame) -> DataFrame:
-    """``key``, ``node`` (the set's name; null if empty) and ``size`` of every text's set."""
+    """``key``, ``node`` (the set's name; null if empty), ``size`` and ``counts`` by fragment of every text's set."""
+    def spread(shingles: np.ndarray) -> bytes:
+        counts = np.diff(np.searchsorted(shingles, _bounds(COUNTED)), prepend=0, append=len(shingles))
+        return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, 1):
             sets = shingle_sets(data, offsets, WORDS)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array([_name(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64())], names=["key", "node", "size"])
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array([spread(s) for s in sets], pa.binary())],
+                names=["key", "node", "size", "counts"])
 
-    return docs.mapInArrow(name, "key long, node long, size long")
+    return docs.mapInArrow(name, "key long, node long, size long, counts binary")
 
 
 def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -127,8 +139,7 @@ def _segments(docs: DataFrame, keys: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, 1):
             sets = shingle_sets(data, offsets, WORDS)
-            bounds = (np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FRAGMENTS))
-            pieces = [piece.view(np.int64) for s in sets for piece in np.split(s, np.searchsorted(s, bounds))]
+            pieces = [piece.view(np.int64) for s in sets for piece in np.split(s, np.searchsorted(s, _bounds(FRAGMENTS)))]
             ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(rows.column(2).to_numpy(), FRAGMENTS)),
@@ -141,6 +152,25 @@ def _segments(docs: DataFrame, keys: DataFrame) -> DataFrame:
         cut, "node long, fragment int, shingles array<long>")
 
 
+def _within_reach(pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """The ``pairs`` whose sets can overlap enough by their counts.
+
+    In no fragment do two sets share more shingles than the smaller of their counts.
+    """
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, COUNTED) for i in (4, 5))
+            size_a, size_b = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            least = np.minimum(one, other)
+            most = np.where((least == 255).any(axis=1), np.minimum(size_a, size_b), least.sum(axis=1, dtype=np.int64))
+            near = most * (100 + PERCENT) >= (size_a + size_b) * PERCENT
+            yield batch.select(["a", "b", "size_a", "size_b"]).filter(pa.array(near))
+
+    of_a, of_b = (owners.select(F.col("node").alias(side), F.col("counts").alias(f"counts_{side}")) for side in "ab")
+    return (pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "size_a", "size_b", "counts_a", "counts_b")
+            .mapInArrow(bound, "a long, b long, size_a long, size_b long"))
+
+
 def _similar(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b`` and their sizes) whose similarity is high enough."""
     left = segments.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("of_a"))
@@ -184,7 +214,8 @@ def join_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text")
     shared = stored(_shared_prefixes(docs), "shared-prefixes")
     # The fewer changes a copy has, the more of its leading shingles it shares, and the more copies it links.
     typical = shared.groupBy("node").agg((F.count(F.lit(1)) / F.first("size")).alias("typical"))
-    owners = sets.where("key is not null").groupBy("node").agg(F.min("key").alias("key"))
+    owners = stored(sets.where("key is not null and node is not null").groupBy("node").agg(
+        F.min("key").alias("key"), F.first("counts").alias("counts")), "distinct-sets")
 
     labels, links, tested = None, None, None
     for turn in range(STAR_ROUNDS + 1):
@@ -206,12 +237,12 @@ def join_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text")
             pairs = one.join(other, (one.shingle == other.shingle) & apart & _may_link("x", "y")).select(*_pair("x", "y"))
         pairs = pairs.distinct()
         pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        pairs = stored(pairs, "pairs")
+        pairs = stored(_within_reach(pairs, owners), "pairs")
         if pairs.isEmpty():
             # Texts that no centre can link may still link with each other, in the next round.
             continue
         compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        segments = stored(_segments(docs, owners.join(compared, "node")), "segments")
+        segments = stored(_segments(docs, owners.select("key", "node").join(compared, "node")), "segments")
         found = stored(_similar(pairs, segments), "links")
         tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
         links = found if links is None else links.union(found)
