@@ -1,12 +1,13 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from webloom.operators import requests as rq
 from webloom.compare import diff_rows
 from webloom.plans import corpus, requests, streams
-from webloom.sources.corpus import scan_corpus_files
+from webloom.sources.corpus import EmptyCorpusError, scan_corpus_files, scan_listed_files
 from webloom.sources.sinks import append_new_rows, read_text_pairs, write_csv, write_text
 
 
@@ -141,3 +142,20 @@ def test_stream_keeps_records_that_arrive_after_newer_ones(spark, sf001, scratch
     handled = rq.request_log_rows(rq.classify(rq.request_facts(records.dropDuplicates(["request_id"]), objects, None,
                                                                ("logged",)), "logged"))
     assert logged.count() == handled.count()
+
+
+def test_listed_files_keep_empty_missing_and_odd_names(spark, scratch, monkeypatch):
+    pages = {"graph/a b.html": "x\r\ny\n", "graph/_á%20.html": "é", "graph/site/graph/c.html": "deep", "graph/empty.html": ""}
+    for name, html in pages.items():
+        path = os.path.join(scratch, "graph", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as file:
+            file.write(html)
+    names = spark.createDataFrame([(n,) for n in [*pages, "graph/missing.html", "graph/a.HTML", "other/a.html", None]], "name string")
+    monkeypatch.chdir(scratch)
+    for root in ("graph", os.path.join(scratch, "graph"), f"file:{scratch}/graph"):
+        assert {r["name"]: r["html"] for r in scan_listed_files(names, root).collect()} == pages | {"graph/missing.html": ""}
+    found = {r["name"] for r in scan_corpus_files(spark, "graph", "graph/").collect()}
+    assert found == {"graph/a b.html", "graph/site/graph/c.html"}
+    with pytest.raises(EmptyCorpusError):
+        scan_listed_files(names, "graph", prefix="none/")

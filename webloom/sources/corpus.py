@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +39,10 @@ def scan_corpus_files(spark: SparkSession, root: str, prefix: str = "",
 
     ``name`` is the path relative to ``root`` (prefix included), decoded from
     the percent-encoded file path Spark reports. Spark's text reader skips
-    empty files and names starting with ``_`` or ``.``; such pages are lost.
+    empty files and names starting with ``_`` or ``.``; ``scan_listed_files``
+    reads those too.
     """
-    base = root.rstrip("/") + "/"
+    base = (root if ":" in root.split("/", 1)[0] else os.path.abspath(root)).rstrip("/") + "/"
     pages = (
         spark.read.option("wholetext", True)
         .option("recursiveFileLookup", True)
@@ -47,13 +53,43 @@ def scan_corpus_files(spark: SparkSession, root: str, prefix: str = "",
     # file_path is a percent-encoded URI; a literal '+' must survive decoding.
     decoded = F.url_decode(F.regexp_replace("path", r"\+", "%2B"))
     local_base = base.split(":", 1)[1] if ":" in base.split("/", 1)[0] else base
-    rel = F.concat(F.lit(prefix), F.substring_index(decoded, local_base + prefix, -1))
+    rel = F.substr(decoded, F.locate(local_base, decoded) + len(local_base))
     corpus = pages.select(rel.alias("name"), "html").where(F.col("name").endswith(suffix))
     if corpus.isEmpty():
         raise EmptyCorpusError(f"no file below {base + prefix!r} ends with {suffix!r}")
     return corpus
 
 
+def scan_listed_files(names: DataFrame, root: str, prefix: str = "graph/", suffix: str = ".html") -> DataFrame:
+    """One row ``(name, html)`` per name in ``names`` that starts with ``prefix`` and ends with ``suffix``.
+
+    ``html`` is the whole text of the file ``root/name``, line breaks
+    unchanged; an empty or missing file is an empty page. Tasks open the files
+    by name, so no folder is listed. ``root`` is a folder or a URI that all
+    executors can read. Raises ``EmptyCorpusError`` when no name qualifies.
+    """
+    listed = names.where(F.col("name").startswith(prefix) & F.col("name").endswith(suffix)).select("name")
+    if listed.isEmpty():
+        raise EmptyCorpusError(f"no listed name under {prefix!r} ends with {suffix!r}")
+    uri = root if ":" in root.split("/", 1)[0] else None
+    folder = os.path.abspath(root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = FileSystem.from_uri(uri or "file:///")
+        base = base if uri else folder
+        for batch in batches:
+            # A batch per page, as pages have no size limit.
+            for name in batch.column(0).to_pylist():
+                try:
+                    with files.open_input_stream(f"{base.rstrip('/')}/{name}", compression=None) as file:
+                        html = file.read().decode("utf-8", "replace")
+                except FileNotFoundError:
+                    html = ""
+                yield pa.RecordBatch.from_pydict({"name": [name], "html": [html]})
+
+    return listed.repartition("name").mapInArrow(read, "name string, html string")
+
+
 def scan_lines(corpus: DataFrame, text_col: str = "html") -> DataFrame:
     """Split pages into ``(name, line_no, line)``, numbering lines from 1.
 
