@@ -82,16 +82,34 @@ def test_changed_values_are_found_if_each_changes_alike(spark):
 
 
 def test_similar_texts_match_brute_force(docs):
+    check_similar_texts(docs)
+
+
+def test_similar_texts_of_many_lengths_match_brute_force(spark):
+    draw, texts = random.Random(8), []
+    for seed in range(12):
+        words = prose(seed + 50, draw.choice([6, 30, 200, 900])).split()
+        for _ in range(5):
+            changed = words[draw.randrange(3):len(words) - draw.randrange(1 + len(words) // 4)]
+            changed[draw.randrange(len(changed))] = "new"
+            texts.append(" ".join(changed))
+    # Texts with over 255 shingles in some of the fragments that are counted.
+    long = prose(99, 70_000).split()
+    texts += [" ".join(long), " ".join(long[5_000:]), " ".join(long[:30_000])]
+    check_similar_texts(spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], DOCS))
+
+
+def check_similar_texts(docs):
     sets, rows = {}, docs.collect()
     for row in rows:
         words = (row.text or "").encode().lower().split()
         sets[row.doc_id] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     group = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets
+             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
     got = {row.doc_id: (row.n_shingles, row.component_id) for row in join_similar_texts(docs).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
