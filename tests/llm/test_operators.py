@@ -81,6 +81,19 @@ def test_changed_values_are_found_if_each_changes_alike(spark):
     assert rows[0, 7] == 0 and rows[1, 7] > 0
 
 
+def test_words_that_begin_sentences_may_be_names(spark):
+    eggs = ("Janet has 16 eggs. Janet eats 3 eggs each morning. Janet sells the others for 2 dollars. "
+            "How many dollars does Janet make?")
+    items = [eggs, "What is the capital of France?", "Who wrote Hamlet?", "Hello"]
+    texts = [eggs.replace("Janet", "Maria"), "Then they asked What is the capital of France? Nobody knew.",
+             "so they asked what is the capital of France? Nobody knew.", "Today Marlowe wrote Edward? No. Nobody did."]
+    found = find_contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                              spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    rows = {(row.doc_id, row.item_id): (row.matched_windows, row.item_windows) for row in found.collect()}
+    assert rows.keys() == {(0, 0), (1, 1), (2, 1)}
+    assert rows[0, 0][0] == rows[0, 0][1]
+
+
 def test_similar_texts_match_brute_force(docs):
     check_similar_texts(docs)
 

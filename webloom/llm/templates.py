@@ -23,15 +23,16 @@ UNITS = ("mm cm m km in ft yd mi mile miles metre metres meter meters g kg mg lb
          "months year years mph km/h m/s percent degrees cent cents dollar dollars euro euros pound pounds").split()
 
 
-def template(text: Column) -> Column:
+def template(text: Column, openings: bool = False) -> Column:
     """``text`` in lower case with ``<num>``, ``<unit>`` and ``<name>`` in place of such words.
 
     White space stays as it is, so the n-th word of the result stands for the
-    n-th word of the text. A capitalised word is a name unless it begins a
-    sentence.
+    n-th word of the text. A capitalised word is a name; one that begins a
+    sentence is so only with ``openings``.
     """
     # Each pattern begins with what is rare, as the engine tries it at every character.
-    named = F.regexp_replace(text, r"\p{Lu}(?<=[^\s.!?:;][ \t]\p{Lu})[\p{L}\p{M}'’-]*", "<name>")
+    place = r"(?<![\p{L}\p{M}\p{N}]\p{Lu})" if openings else r"(?<=[^\s.!?:;][ \t]\p{Lu})"
+    named = F.regexp_replace(text, rf"\p{{Lu}}{place}[\p{{L}}\p{{M}}'’-]*", "<name>")
     numbered = F.regexp_replace(named, r"\p{N}(?<![\p{L}\p{N}]\p{N})(?:[\p{N}.,:/]*\p{N})?", "<num>")
     units = "|".join(sorted(UNITS, key=len, reverse=True))
     measured = F.regexp_replace(numbered, rf"<num>(\s?)(?:{units})(?![\p{{L}}\p{{N}}])", "<num>$1<unit>")
@@ -43,9 +44,9 @@ def _words(text: Column) -> Column:
     return F.split(text, r"\s+")
 
 
-def _with_slots(rows: DataFrame, key: str, text: Column) -> DataFrame:
+def _with_slots(rows: DataFrame, key: str, text: Column, openings: bool) -> DataFrame:
     return (rows.select(F.col(key).alias("key"), text.alias("text")).where(F.col("text").isNotNull())
-            .withColumn("slots", _words(template(F.col("text")))))
+            .withColumn("slots", _words(template(F.col("text"), openings))))
 
 
 def _with_windows(rows: DataFrame, size: int) -> DataFrame:
@@ -63,18 +64,10 @@ def _with_windows(rows: DataFrame, size: int) -> DataFrame:
     return rows
 
 
-def find_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-                      item_key: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS,
-                      min_share: float = MIN_SHARE) -> DataFrame:
-    """Pairs of a document and a benchmark item whose template it contains.
-
-    Returns ``key``, ``item_key``, ``matched_windows``, ``item_windows`` and
-    ``changed_values`` (how many distinct values differ from the item's). Only
-    contaminated documents appear. Items shorter than a window count as one
-    window; null, empty and blank texts match nothing; repeated rows give one
-    pair; other columns are ignored.
-    """
-    items = _with_slots(benchmark, item_key, F.trim(F.regexp_replace(item_text, r"\s+", " "))).where("slots != array('')")
+def _matching_windows(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item_key: str, item_text: str,
+                      window: int, openings: bool) -> DataFrame:
+    """Windows of documents and items with equal templates, and the words they stand for."""
+    items = _with_slots(benchmark, item_key, F.trim(F.regexp_replace(item_text, r"\s+", " ")), openings).where("slots != array('')")
     items = items.withColumn("width", F.least(F.size("slots"), F.lit(window)))
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window]
     templates, found = None, None
@@ -91,7 +84,7 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     if templates.count() <= BROADCAST_WINDOWS:
         templates = F.broadcast(templates)
 
-    texts = _with_slots(docs, key, F.col(text))
+    texts = _with_slots(docs, key, F.col(text), openings)
     for width in widths:
         # A text is split into its own words only where a placeholder has to be looked up.
         given = F.when(F.exists("item_slots", lambda slot: slot.contains("<")),
@@ -103,13 +96,35 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
                 .select("key", "item", "item_windows", "item_start", "item_words", "item_slots",
                         (F.col("start") - F.col("item_start")).alias("offset"), given.alias("doc_words")))
         found = part if found is None else found.union(part)
+    if openings:
+        # Where placeholders prevail, as in "Who wrote Hamlet?", other values make another sentence.
+        literal = F.size(F.filter("item_slots", lambda slot: ~slot.contains("<")))
+        found = found.where((2 * literal >= F.size("item_slots")) | (F.col("item_words") == F.col("doc_words")))
+    return found.withColumn("openings", F.lit(openings))
+
 
+def find_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+                      item_key: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS,
+                      min_share: float = MIN_SHARE) -> DataFrame:
+    """Pairs of a document and a benchmark item whose template it contains.
+
+    Returns ``key``, ``item_key``, ``matched_windows``, ``item_windows`` and
+    ``changed_values`` (how many distinct values differ from the item's). Only
+    contaminated documents appear. Items shorter than a window count as one
+    window; null, empty and blank texts match nothing; repeated rows give one
+    pair; other columns are ignored.
+
+    Texts are matched twice: with the words that begin sentences as names, which
+    a copy may change, and as plain words, which it may write in another case.
+    """
+    found = _matching_windows(docs, benchmark, key, text, item_key, item_text, window, False).union(
+        _matching_windows(docs, benchmark, key, text, item_key, item_text, window, True))
     values = F.filter(
         F.transform("item_slots", lambda slot, i: F.when(slot.contains("<"), F.struct(
             F.get("item_words", i).alias("asked"), F.get("doc_words", i).alias("given")))),
         lambda value: value.isNotNull())
     aligned = (found.withColumn("values", values)
-               .groupBy("key", "item", "item_windows", "offset")
+               .groupBy("key", "item", "item_windows", "offset", "openings")
                .agg(F.collect_set("item_start").alias("starts"),
                     F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")))
     # Consistent: no value of the item became two values in this copy.
