@@ -112,6 +112,14 @@ def test_similar_texts_of_many_lengths_match_brute_force(spark):
     check_similar_texts(spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], DOCS))
 
 
+def test_repeated_rows_do_not_make_texts_similar(spark):
+    # Three quarters of the words agree, so the sets are 60 % alike.
+    one, other = prose(20, 4000), prose(21, 1000)
+    texts = [one, " ".join(one.split()[:3000]) + " " + other, prose(22, 50)]
+    docs = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], DOCS)
+    check_similar_texts(docs.union(docs).union(docs))
+
+
 def check_similar_texts(docs):
     sets, rows = {}, docs.collect()
     for row in rows:

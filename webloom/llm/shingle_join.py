@@ -134,22 +134,30 @@ def _shared_prefixes(docs: DataFrame) -> DataFrame:
             .applyInArrow(share, "shingle long, node long, size long, rest long"))
 
 
-def _segments(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The shingles of the texts named in ``keys``, by fragment of the global order."""
+def _segments(docs: DataFrame, keys: DataFrame, repeated: bool) -> DataFrame:
+    """The shingles of the sets named in ``keys``, by fragment of the global order.
+
+    ``repeated`` tells that a text may come with the same key more than once;
+    each set still has one row per fragment. Other texts under its key don't count.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, 1):
-            sets = shingle_sets(data, offsets, WORDS)
-            pieces = [piece.view(np.int64) for s in sets for piece in np.split(s, np.searchsorted(s, _bounds(FRAGMENTS)))]
+            named = zip(rows.column(2).to_numpy(), shingle_sets(data, offsets, WORDS), strict=True)
+            sets = {node: s for node, s in named if len(s) and _name(s) == node}
+            if not sets:
+                continue
+            pieces = [piece.view(np.int64) for s in sets.values() for piece in np.split(s, np.searchsorted(s, _bounds(FRAGMENTS)))]
             ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(rows.column(2).to_numpy(), FRAGMENTS)),
+                [pa.array(np.repeat(np.array(list(sets), np.int64), FRAGMENTS)),
                  pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(sets))),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces)))],
                 names=["node", "fragment", "shingles"])
 
     keys = F.broadcast(keys) if keys.count() <= BROADCAST_TEXTS else keys
-    return docs.join(keys, "key").select("key", "text", "node").mapInArrow(
+    segments = docs.join(keys, "key").select("key", "text", "node").mapInArrow(
         cut, "node long, fragment int, shingles array<long>")
+    return segments.dropDuplicates(["node", "fragment"]) if repeated else segments
 
 
 def _within_reach(pairs: DataFrame, owners: DataFrame) -> DataFrame:
@@ -217,6 +225,8 @@ def join_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text")
     owners = stored(sets.where("key is not null and node is not null").groupBy("node").agg(
         F.min("key").alias("key"), F.first("counts").alias("counts")), "distinct-sets")
 
+    repeated = not sets.where("node is not null").groupBy("key", "node").count().where("key is not null and count > 1").isEmpty()
+
     labels, links, tested = None, None, None
     for turn in range(STAR_ROUNDS + 1):
         # First the most typical set of each shingle is its centre, then one drawn for each shingle.
@@ -242,7 +252,7 @@ def join_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text")
             # Texts that no centre can link may still link with each other, in the next round.
             continue
         compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        segments = stored(_segments(docs, owners.select("key", "node").join(compared, "node")), "segments")
+        segments = stored(_segments(docs, owners.select("key", "node").join(compared, "node"), repeated), "segments")
         found = stored(_similar(pairs, segments), "links")
         tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
         links = found if links is None else links.union(found)
