@@ -136,18 +136,32 @@ def check_similar_texts(docs):
 
 
 def test_repeats_match_brute_force(docs):
-    seen, want = set(), {}
-    for row in sorted(docs.collect(), key=lambda row: row.doc_id):
-        raw = (row.text or "").encode()
+    check_repeats(docs)
+
+
+def test_repeats_of_rows_given_twice_or_without_an_id_match_brute_force(spark):
+    shared = prose(30, 40)
+    rows = [(None, prose(31, 30) + " " + prose(32, 40)), (None, prose(33, 60)), (None, prose(34, 200)),
+            (1, prose(35, 50) + shared + prose(36, 50)), (2, prose(37, 50) + shared + prose(38, 50)),
+            (3, prose(39, 9) + " " + prose(32, 40) + prose(33, 60)), (4, prose(40, 60)), (4, prose(41, 60) * 2)]
+    docs = spark.createDataFrame(rows + rows[3:4] * 2 + rows[1:2], "doc_id long, text string")
+    check_repeats(docs)
+
+
+def check_repeats(docs):
+    """Compare with the windows of all distinct rows in the order of their ids; no two rows of one id share any."""
+    seen, want, rows = set(), {}, [(row.doc_id, row.text) for row in docs.collect()]
+    for key, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0)):
+        raw = (text or "").encode()
         gone = np.zeros(len(raw) + 1, bool)
         for at in range(len(raw) - 99):
             if raw[at:at + 100] in seen:
                 gone[at:at + 100] = True
             seen.add(raw[at:at + 100])
         runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
-        want[row.doc_id] = (len(raw), int(gone.sum()), runs, bytes(b for b, g in zip(raw, gone, strict=False) if not g))
-    got = {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in drop_repeats(docs).collect()}
-    assert got == want
+        want[key, text] = (key, len(raw), int(gone.sum()), runs, bytes(b for b, g in zip(raw, gone, strict=False) if not g))
+    got = Counter((row.doc_id, row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in drop_repeats(docs).collect())
+    assert got == Counter(want[row] for row in rows)
 
 
 def test_run_index_finds_earlier_occurrences():

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webloom.llm.run_index import RunIndex
@@ -65,11 +65,12 @@ def _choose_anchors(data: np.ndarray, offsets: np.ndarray, length: int
 def _surroundings(docs: DataFrame, length: int) -> DataFrame:
     """Surroundings of anchors that occur more than once.
 
-    Returns ``anchor``, ``key``, ``start``, ``windows`` and ``copy``: whether
-    equal surroundings occur earlier. The others are to be compared.
+    Returns ``anchor``, ``key``, ``variant``, ``start``, ``windows`` and
+    ``copy``: whether equal surroundings occur earlier. The others are to be
+    compared.
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    columns = ("anchors", "wholes", "keys", "places")
+    columns = ("anchors", "wholes", "keys", "variants", "places")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, 1):
@@ -79,54 +80,59 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
             ends = np.searchsorted(part[order], np.arange(parts + 1))
             full = np.flatnonzero(np.diff(ends))
             # Columns travel apart: keys and places are much alike and compress well.
-            values = [anchors[order], wholes[order], rows.column(0).to_numpy()[owner[order]], (start << 8 | counts)[order]]
+            keys, variants = (rows.column(i).to_numpy()[owner[order]] for i in (0, 2))
+            values = [anchors[order], wholes[order], keys, variants, (start << 8 | counts)[order]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(full), *(pa.array([v[ends[i]:ends[i + 1]].tobytes() for i in full], pa.binary()) for v in values)],
                 names=["part", *columns])
 
     def compare(part: pa.Table) -> pa.Table:
-        anchors, wholes, keys, places = (
+        anchors, wholes, keys, variants, places = (
             np.frombuffer(b"".join(part.column(name).to_pylist()), np.int64) for name in columns)
-        order = np.lexsort((places, keys, wholes, anchors))
-        anchors, wholes, keys, places = (column[order] for column in (anchors, wholes, keys, places))
+        order = np.lexsort((places, variants, keys, wholes, anchors))
+        anchors, wholes, keys, variants, places = (column[order] for column in (anchors, wholes, keys, variants, places))
         changed = lambda column: np.diff(column, prepend=column[0] - 1) != 0
         new_whole = changed(anchors) | changed(wholes)
         # A row that is given twice is one occurrence.
-        once = new_whole | changed(keys) | changed(places)
+        once = new_whole | changed(keys) | changed(variants) | changed(places)
         anchor_number = np.cumsum(changed(anchors)) - 1
         several = np.bincount(anchor_number, new_whole)[anchor_number] > 1
         keep = once & (several | ~new_whole)
-        return pa.table({"anchor": anchors[keep], "key": keys[keep], "start": places[keep] >> 8,
-                         "windows": places[keep] & 255, "copy": ~new_whole[keep]})
+        return pa.table({"anchor": anchors[keep], "key": keys[keep], "variant": variants[keep],
+                         "start": places[keep] >> 8, "windows": places[keep] & 255, "copy": ~new_whole[keep]})
 
-    return (docs.mapInArrow(choose, "part long, anchors binary, wholes binary, keys binary, places binary")
-            .groupBy("part").applyInArrow(compare, "anchor long, key long, start long, windows long, copy boolean"))
+    return (docs.mapInArrow(choose, "part long, anchors binary, wholes binary, keys binary, variants binary, places binary")
+            .groupBy("part")
+            .applyInArrow(compare, "anchor long, key long, variant long, start long, windows long, copy boolean"))
 
 
 def _indexed_repeats(docs: DataFrame, differing: DataFrame, length: int) -> DataFrame:
-    """Windows of ``differing`` surroundings that occur earlier, as ``key``, ``start``, ``windows``."""
+    """Windows of ``differing`` surroundings that occur earlier, as ``key``, ``variant``, ``start``, ``windows``."""
     count = differing.count()
     buckets = max(1, count // INDEXED)
-    wanted = differing.groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted"))
+    wanted = differing.groupBy("key", "variant").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted"))
     if count <= BROADCAST_PLACES:
         wanted = F.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, 1):
-            lists = rows.column(2)
+            lists = rows.column(3)
             fields = lists.flatten()
             anchor, start, windows = (fields.field(i).to_numpy() for i in range(3))
             owner = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy())
             first = offsets[owner] + start
             last = np.minimum(first + windows + length - 1, offsets[owner + 1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(rows.column(0).to_numpy()[owner]), pa.array(start),
+                [pa.array(anchor), *(pa.array(rows.column(i).to_numpy()[owner]) for i in (0, 2)), pa.array(start),
                  pa.array([data[i:j].tobytes() for i, j in zip(first, last, strict=True)], pa.binary())],
-                names=["anchor", "key", "start", "bytes"])
+                names=["anchor", "key", "variant", "start", "bytes"])
 
     def index(bucket: pa.Table) -> pa.Table:
-        keys, starts = bucket.column("key").to_numpy(), bucket.column("start").to_numpy()
-        order = np.lexsort((starts, keys))
+        places = np.stack([bucket.column(name).to_numpy() for name in ("start", "variant", "key")])
+        order = np.lexsort(places)
+        # A row that is given twice is one occurrence.
+        order = order[np.append(True, (np.diff(places[:, order]) != 0).any(axis=0))]
+        starts, variants, keys = places[:, order]
         texts = bucket.column("bytes").to_pylist()
         texts = [texts[i] for i in order]
         lengths = np.array([len(text) for text in texts])
@@ -135,43 +141,49 @@ def _indexed_repeats(docs: DataFrame, differing: DataFrame, length: int) -> Data
         opens, closes = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         begins = np.cumsum(lengths + 1) - lengths - 1
         owner = np.searchsorted(begins, opens, side="right") - 1
-        return pa.table({"key": keys[order][owner], "start": starts[order][owner] + opens - begins[owner],
+        return pa.table({"key": keys[owner], "variant": variants[owner], "start": starts[owner] + opens - begins[owner],
                          "windows": closes - opens})
 
-    return (docs.join(wanted, "key").select("key", "text", "wanted")
-            .mapInArrow(cut, "anchor long, key long, start long, bytes binary")
+    return (docs.join(wanted, ["key", "variant"]).select("key", "text", "variant", "wanted")
+            .mapInArrow(cut, "anchor long, key long, variant long, start long, bytes binary")
             .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
-            .applyInArrow(index, "key long, start long, windows long"))
+            .applyInArrow(index, "key long, variant long, start long, windows long"))
+
+
+def _variant(docs: DataFrame, key: str, text: str) -> Column:
+    """A number that tells texts with the same key apart, or that have none; 0 if all keys are distinct."""
+    shared = docs.groupBy(F.col(key).cast("long").alias("key")).count().where("key is null or count > 1")
+    return F.lit(0).cast("long") if shared.isEmpty() else F.xxhash64(F.col(key).isNull(), F.col(text))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The bytes of each text that are covered by ``length`` bytes which also start earlier.
 
-    Earlier means in a row with a smaller key, or further left in the same text.
-    Returns ``key`` and ``spans``, sorted structs of ``start`` and ``stop`` in
-    UTF-8 bytes, only for texts that have any. Matches never run from one text
-    into another. Rows without a key count as one that comes before all others;
-    rows with equal keys count as one text.
+    ``docs`` has ``key``, ``text`` and ``variant``; rows in which all three are
+    equal count as one. Earlier means in a row with a smaller key, or variant of
+    the same key, or further left in the same text. Returns ``key``, ``variant``
+    and ``spans``, sorted structs of ``start`` and ``stop`` in UTF-8 bytes, only
+    for texts that have any. Matches never run from one text into another.
     """
     if not ANCHOR <= length < 256 - ANCHOR:
         raise ValueError(f"length must be from {ANCHOR} to {255 - ANCHOR}")
-    docs = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.col(text).alias("text"))
     around = stored(_surroundings(docs, length), "surroundings")
     found = (_indexed_repeats(docs, around.where("not copy"), length)
-             .union(around.where("copy").select("key", "start", "windows")))
+             .union(around.where("copy").select("key", "variant", "start", "windows")))
     spans = F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))))
-    return found.groupBy("key").agg(spans.alias("spans")).select(
-        F.when(F.col("key") != NO_KEY, F.col("key")).alias(key), "spans")
+    return found.groupBy("key", "variant").agg(spans.alias("spans"))
 
 
 def drop_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text",
                  carry: Sequence[str] = ()) -> DataFrame:
-    """Texts without the passages that ``repeated_spans`` finds.
+    """Texts without the passages of ``length`` bytes that occur earlier, as ``repeated_spans`` finds them.
 
     Returns ``key``, ``n_bytes`` (of the text), ``n_removed``, ``n_spans``
     (runs of removed bytes that don't touch), ``kept``, the remaining bytes, and
     the columns named in ``carry`` as the struct ``carried``. A null text counts
-    as empty; other columns are ignored.
+    as empty; other columns are ignored. Rows without a key come before all
+    others. A row that is given again is no repeat of itself: all its copies
+    keep the same bytes.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, 1):
@@ -196,12 +208,13 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
                  pa.array(kept, pa.binary()), *rows.columns[3:]],
                 names=["key", "n_bytes", "n_removed", "n_spans", "kept", *rows.schema.names[3:]])
 
-    spans = repeated_spans(docs, length, key, text).select(F.col(key).alias("span_key"), "spans")
     carried = [F.struct(*carry).alias("carried")] if carry else []
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), *carried)
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"),
+                       F.col(text).alias("text"), _variant(docs, key, text).alias("variant"), *carried)
+    spans = repeated_spans(rows.select("key", "text", "variant"), length)
     schema = "key long, n_bytes long, n_removed long, n_spans long, kept binary"
     if carry:
         schema += f", carried {rows.schema['carried'].dataType.simpleString()}"
-    return (rows.join(spans, F.col("key").eqNullSafe(F.col("span_key")), "left").select("key", "text", "spans", *rows.columns[2:])
+    return (rows.join(spans, ["key", "variant"], "left").select("id", "text", "spans", *rows.columns[4:])
             .mapInArrow(cut, schema)
             .withColumnRenamed("key", key))
