@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webloom.llm.language import UNKNOWN, identify_languages
+from webloom.llm.language import UNKNOWN, fit_language_model, identify_languages
 from webloom.llm.packing import pack_examples
 from webloom.llm.repeats import drop_repeats
 from webloom.llm.shingle_join import join_similar_texts
@@ -23,9 +23,15 @@ from webloom.session import work_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in some language; those that are null, empty or without a letter go.
 
-    The model learns from the documents' own labels. Rows without an id stay.
+    The model learns from the documents' own labels. Without usable labels no
+    language can be told, and every text with a letter stays. Rows without an
+    id stay.
     """
-    rejected = identify_languages(docs).where(F.col("lang_pred") == UNKNOWN)
+    model = fit_language_model(docs)
+    if model:
+        rejected = identify_languages(docs, model).where(F.col("lang_pred") == UNKNOWN)
+    else:
+        rejected = docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
