@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from webloom.llm import repeats
 from webloom.llm.archives import arc_to_warc, parse_arc, read_warc, write_warc
 from webloom.llm.language import identify_languages
 from webloom.llm.near_vectors import near_duplicate_vectors
@@ -148,6 +149,19 @@ def test_repeats_of_rows_given_twice_or_without_an_id_match_brute_force(spark):
     check_repeats(docs)
 
 
+def test_a_footer_of_many_texts_does_not_fill_one_index(spark, monkeypatch):
+    class SmallIndex(RunIndex):
+        def __init__(self, data, lengths):
+            assert len(lengths) < 60
+            super().__init__(data, lengths)
+
+    monkeypatch.setattr(repeats, "INDEXED", 8)
+    monkeypatch.setattr(repeats, "RunIndex", SmallIndex)
+    footer = prose(42, 45)
+    texts = [prose(100 + i, 20) + footer + prose(200 + i, 5 * (i % 2)) for i in range(80)]
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def check_repeats(docs):
     """Compare with the windows of all distinct rows in the order of their ids; no two rows of one id share any."""
     seen, want, rows = set(), {}, [(row.doc_id, row.text) for row in docs.collect()]

@@ -3,7 +3,8 @@
 Every window of a text chooses an anchor among the byte strings it holds, so
 equal windows choose equal anchors and only texts around shared anchors need
 comparing. Equal surroundings are copies. Surroundings that differ are put into
-run-length indexes, whose matching statistics show the windows that repeat.
+run-length indexes, whose matching statistics show the windows that repeat. An
+anchor with too many of them for one index has its windows compared by hash.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from webloom.llm.textbytes import text_slices
 LENGTH = 100
 # Bytes of an anchor; a window of LENGTH bytes chooses among LENGTH - ANCHOR + 1 of them.
 ANCHOR = 24
-# Surroundings that one index holds, as a rule; an anchor is never split.
+# Surroundings that one index holds, as a rule, and the most that one anchor may bring into it.
 INDEXED = 8_000
 # Surroundings whose places may be sent to every executor (about 100 MB); more are joined by a shuffle.
 BROADCAST_PLACES = 2_000_000
@@ -31,6 +32,13 @@ BROADCAST_PLACES = 2_000_000
 NO_KEY = -(2**63)
 
 
+def _running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``total`` and ``back``: the bytes from i to j have the sum ``(total[j] - total[i]) * back[i]`` wherever they stand."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * powers(BASE, len(data)), out=total[1:])
+    return total, powers(INVERSE, len(data) + 1)
+
+
 def _choose_anchors(data: np.ndarray, offsets: np.ndarray, length: int
                     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The surroundings of all anchors: anchor and text hashes, text number, first window and window count.
@@ -42,9 +50,7 @@ def _choose_anchors(data: np.ndarray, offsets: np.ndarray, length: int
     owner = np.repeat(np.arange(len(offsets) - 1), np.maximum(np.diff(offsets) - length + 1, 0))
     if not len(owner):
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
-    back = powers(INVERSE, len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * powers(BASE, len(data)), out=total[1:])
+    total, back = _running_sums(data)
     least = mix((total[ANCHOR:] - total[:-ANCHOR]) * back[:len(data) - ANCHOR + 1])
     place, span, choices = np.arange(len(least), dtype=np.int32), 1, length - ANCHOR + 1
     while span < choices:
@@ -106,20 +112,63 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
             .applyInArrow(compare, "anchor long, key long, variant long, start long, windows long, copy boolean"))
 
 
-def _indexed_repeats(docs: DataFrame, differing: DataFrame, length: int) -> DataFrame:
+def _with_wanted(docs: DataFrame, around: DataFrame, count: int) -> DataFrame:
+    """The texts that the ``count`` surroundings ``around`` lie in, with the list ``wanted`` of these."""
+    wanted = around.groupBy("key", "variant").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted"))
+    if count <= BROADCAST_PLACES:
+        wanted = F.broadcast(wanted)
+    return docs.join(wanted, ["key", "variant"]).select("key", "text", "variant", "wanted")
+
+
+def _places(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, anchor, start and window count of all ``wanted`` surroundings."""
+    lists = rows.column(3)
+    fields = lists.flatten()
+    return (np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy()),
+            *(fields.field(i).to_numpy() for i in range(3)))
+
+
+def _differing_repeats(docs: DataFrame, differing: DataFrame, length: int) -> DataFrame:
     """Windows of ``differing`` surroundings that occur earlier, as ``key``, ``variant``, ``start``, ``windows``."""
     count = differing.count()
+    crowded = stored(differing.groupBy("anchor").count().where(F.col("count") > INDEXED), "crowded-anchors")
+    if crowded.isEmpty():
+        return _indexed_repeats(docs, differing, count, length)
+    # There are at most count / INDEXED crowded anchors.
+    crowded = F.broadcast(crowded.select("anchor"))
+    return (_indexed_repeats(docs, differing.join(crowded, "anchor", "left_anti"), count, length)
+            .union(_hashed_repeats(docs, differing.join(crowded, "anchor", "left_semi"), count, length)))
+
+
+def _hashed_repeats(docs: DataFrame, differing: DataFrame, count: int, length: int) -> DataFrame:
+    """What ``_indexed_repeats`` returns, window by window, without gathering an anchor's surroundings in one task."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches, 1):
+            owner, _, start, windows = _places(rows)
+            owner, start = np.repeat(owner, windows), np.repeat(start - np.cumsum(windows) + windows, windows)
+            start += np.arange(len(start))
+            total, back = _running_sums(data)
+            first = offsets[owner] + start
+            hashes = mix((total[first + length] - total[first]) * back[first])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), *(pa.array(rows.column(i).to_numpy()[owner]) for i in (0, 2)), pa.array(start)],
+                names=["window", "key", "variant", "start"])
+
+    windows = stored(_with_wanted(docs, differing, count)
+                     .mapInArrow(split, "window long, key long, variant long, start long"), "windows")
+    place = F.struct("key", "variant", "start")
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    return windows.join(first, "window").where(place != F.col("first")).select(
+        "key", "variant", "start", F.lit(1).cast("long").alias("windows"))
+
+
+def _indexed_repeats(docs: DataFrame, differing: DataFrame, count: int, length: int) -> DataFrame:
+    """Windows of ``differing`` surroundings, about ``count``, that occur earlier, found with run-length indexes."""
     buckets = max(1, count // INDEXED)
-    wanted = differing.groupBy("key", "variant").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted"))
-    if count <= BROADCAST_PLACES:
-        wanted = F.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, 1):
-            lists = rows.column(3)
-            fields = lists.flatten()
-            anchor, start, windows = (fields.field(i).to_numpy() for i in range(3))
-            owner = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy())
+            owner, anchor, start, windows = _places(rows)
             first = offsets[owner] + start
             last = np.minimum(first + windows + length - 1, offsets[owner + 1])
             yield pa.RecordBatch.from_arrays(
@@ -144,7 +193,7 @@ def _indexed_repeats(docs: DataFrame, differing: DataFrame, length: int) -> Data
         return pa.table({"key": keys[owner], "variant": variants[owner], "start": starts[owner] + opens - begins[owner],
                          "windows": closes - opens})
 
-    return (docs.join(wanted, ["key", "variant"]).select("key", "text", "variant", "wanted")
+    return (_with_wanted(docs, differing, count)
             .mapInArrow(cut, "anchor long, key long, variant long, start long, bytes binary")
             .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
             .applyInArrow(index, "key long, variant long, start long, windows long"))
@@ -168,7 +217,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if not ANCHOR <= length < 256 - ANCHOR:
         raise ValueError(f"length must be from {ANCHOR} to {255 - ANCHOR}")
     around = stored(_surroundings(docs, length), "surroundings")
-    found = (_indexed_repeats(docs, around.where("not copy"), length)
+    found = (_differing_repeats(docs, around.where("not copy"), length)
              .union(around.where("copy").select("key", "variant", "start", "windows")))
     spans = F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))))
     return found.groupBy("key", "variant").agg(spans.alias("spans"))
