@@ -210,12 +210,14 @@ def test_packing_places_every_token_once_within_all_limits(docs):
     assert all(zlib.crc32(np.array(row.ids, "<u4").tobytes()) == row.ids_crc32 for row in rows)
 
 
-def test_tokens_equal_those_of_the_vocabulary_file(docs):
+def test_tokens_equal_those_of_the_vocabulary_file(spark, docs):
     import os
 
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # A text made up for the test, with marks that are tokens of their own.
+    docs = docs.union(spark.createDataFrame([(99, "one <|endoftext|> two<|endoftext|>", None, None)], DOCS))
     pieces = sorted(pack_examples(docs).collect(), key=lambda row: (row.doc_id, row.start))
     for row in docs.collect():
         ids = [i for piece in pieces if piece.doc_id == row.doc_id for i in piece.ids]

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 1
+# Marks that are one token where a text holds them; the file of ranks doesn't list them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # Examples that wait for a place at the same time, in one task.
 POOL = 1024
 
@@ -48,7 +50,7 @@ def load_tokenizer(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 class _Piece:
@@ -192,8 +194,8 @@ def pack_examples(examples: DataFrame, vocabulary: str | None = None, limits: Li
             keys, texts, prompts, parts = (incoming.column(i) for i in range(4))
             for i in range(incoming.num_rows):
                 part = parts[i].as_py()
-                lead = tokenizer.encode_ordinary(prompts[i].as_py())
-                ids = np.array([*lead, *tokenizer.encode_ordinary(texts[i].as_py()), END_OF_TEXT], dtype="<u4")
+                lead = tokenizer.encode(prompts[i].as_py(), allowed_special="all")
+                ids = np.array([*lead, *tokenizer.encode(texts[i].as_py(), allowed_special="all"), END_OF_TEXT], dtype="<u4")
                 write(packer.add(keys[i].as_py(), ids, len(lead)))
                 if held >= 1_000_000:
                     yield batch()
