@@ -157,7 +157,11 @@ def _hashed_repeats(docs: DataFrame, differing: DataFrame, count: int, length: i
     windows = stored(_with_wanted(docs, differing, count)
                      .mapInArrow(split, "window long, key long, variant long, start long"), "windows")
     place = F.struct("key", "variant", "start")
-    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    first = stored(windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                   .where("first != last").drop("last"), "first-windows")
+    if first.count() <= BROADCAST_PLACES:
+        # Frequent windows then stay where they are.
+        first = F.broadcast(first)
     return windows.join(first, "window").where(place != F.col("first")).select(
         "key", "variant", "start", F.lit(1).cast("long").alias("windows"))
 
