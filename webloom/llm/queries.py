@@ -10,14 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webloom.llm.class_model import fit_class_model, score_texts
 from webloom.llm.language import identify_languages
 from webloom.llm.near_vectors import near_duplicate_vectors
 from webloom.llm.packing import pack_examples
+from webloom.llm.phrases import mine_phrases
 from webloom.llm.quality import score_quality
 from webloom.llm.repeats import drop_repeats
 from webloom.llm.sharding import place_documents
 from webloom.llm.shingle_join import join_similar_texts
 from webloom.llm.templates import find_contaminated
+from webloom.llm.training import held_out
 from webloom.llm.url_filter import judge_urls
 
 SHARDS = 40
@@ -71,3 +74,16 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occur earlier."""
     return drop_repeats(_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is by word classes learned from four fifths of all documents."""
+    docs = _table(spark, root, "documents")
+    away = held_out(F.col("doc_id"), fold=1)
+    scores = score_texts(docs, fit_class_model(docs.where(~away)))
+    return scores.withColumn("held_out", away)
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, root, "documents"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 FOLDS = 5
 
 
-def held_out(key: Column) -> Column:
+def held_out(key: Column, fold: int = 0) -> Column:
     """Whether a document is kept out of training: a fifth of all ids, by checksum."""
-    return F.coalesce(F.crc32(key.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
+    return F.coalesce(F.crc32(key.cast("string").cast("binary")) % FOLDS == fold, F.lit(False))
 
 
 def sample_windows(rows: DataFrame, label: str, per_label: int, windows: int, length: int) -> list[tuple]:
