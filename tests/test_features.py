@@ -100,6 +100,25 @@ def test_knn_keeps_clients_that_tie_only_after_rounding(spark):
     check_knn(spark, [*rows, (241, "Chile", "M", 40_000_000, 1)])
 
 
+def test_knn_in_one_large_block(spark):
+    rnd = random.Random(9)
+    check_knn(spark, [(i, "Chile", "M", int(rnd.paretovariate(0.7)), rnd.randint(1, 5)) for i in range(900)])
+
+
+def test_country_model_tells_many_address_ranges_apart(spark):
+    rnd = random.Random(2)
+    countries = [rnd.randrange(5) for _ in range(1_200)]
+    rows = [(i, str(i), i, f"c{countries[i // 20]}", countries[i // 20], i % 5 == 0) for i in range(24_000)]
+    frame = spark.createDataFrame(rows, "client_id long, client_ip string, ip_code int, country string, country_code int, is_test boolean")
+
+    def accuracy(**limits):
+        found = mo.fit_predict_country(frame.drop("is_test"), frame.select("client_id", "is_test"), trees=2, max_depth=30, **limits)
+        return mo.accuracy(found, "true_country", "pred_country").first()["accuracy"]
+
+    # Thresholds grow with the addresses; a fixed number of them mixes up neighbouring ranges.
+    assert accuracy() > max(0.6, accuracy(max_bins=256) + 0.2)
+
+
 def test_knn_with_few_or_no_training_clients(spark):
     rows = [(0, "Chile", "M", 0, 0), (1, "Peru", "M", 1, 1), (2, "Chile", "F", 2, 3), (3, None, None, 90, 3)]
     check_knn(spark, rows)

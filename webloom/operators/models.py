@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webloom.session import ensure_checkpoint_dir
@@ -11,6 +11,10 @@ from webloom.session import ensure_checkpoint_dir
 # Squared distances are compared after rounding to this many decimals; the slack covers that and float error.
 _DECIMALS = 9
 _SLACK = 1e-8
+# Stretches of request counts that a block of clients is searched in.
+_STRETCHES = 64
+# Thresholds of the country forest: rows for each, and the fewest and most. A node's statistics grow with them.
+ADDRESSES_PER_BIN, BINS = 16, (256, 20_000)
 
 
 def category_weights(clients: DataFrame, column: str) -> DataFrame:
@@ -35,20 +39,35 @@ def _to_points(clients: DataFrame, weights: dict[str, DataFrame], scaled: bool)
     return clients.withColumn("num", F.col("total_requests").cast("double") if scaled else F.lit(0.0))
 
 
-def _count_up_to(searches: DataFrame, points: DataFrame, at, name: str) -> DataFrame:
-    """``searches`` and, as ``name``, how many points of block ``c``, ``g`` have a ``num`` of at most ``at``."""
+def _stretch(points: DataFrame) -> Column:
+    """Which of up to ``_STRETCHES`` stretches of about as many points a ``num`` lies in."""
+    ends = sorted(set(points.approxQuantile("num", [i / _STRETCHES for i in range(1, _STRETCHES)], 0.1 / _STRETCHES)))
+    return F.size(F.filter(F.array(*map(F.lit, ends)).cast("array<double>"), lambda end: end < F.col("num")))
+
+
+def _count_up_to(searches: DataFrame, points: DataFrame, at, name: str, stretch: Column) -> DataFrame:
+    """``searches`` and, as ``name``, how many points of block ``c``, ``g`` have a ``num`` of at most ``at``.
+
+    Rows are counted within a ``stretch``, so that one large block is spread
+    over tasks, and the points of the stretches before are added.
+    """
     line = searches.select("c", "g", at.alias("num"), F.lit(0).alias("_point"), F.struct("*").alias("_search")).unionByName(
-        points.select("c", "g", "num", F.lit(1).alias("_point")), allowMissingColumns=True)
-    so_far = Window.partitionBy("c", "g").orderBy("num", F.desc("_point")).rowsBetween(Window.unboundedPreceding, 0)
-    return line.withColumn(name, F.sum("_point").over(so_far)).where("_point = 0").select("_search.*", name)
+        points.select("c", "g", "num", F.lit(1).alias("_point")), allowMissingColumns=True).withColumn("_stretch", stretch)
+    so_far = Window.partitionBy("c", "g", "_stretch").orderBy("num", F.desc("_point")).rowsBetween(Window.unboundedPreceding, 0)
+    held = (points.groupBy("c", "g", stretch.alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("c", "g").agg(F.collect_list(F.struct("_of", "_n")).alias("_held")))
+    before = F.aggregate(F.filter("_held", lambda part: part["_of"] < F.col("_stretch")), F.lit(0).cast("long"),
+                         lambda total, part: total + part["_n"])
+    return (line.withColumn(name, F.sum("_point").over(so_far)).where("_point = 0").join(held, ["c", "g"], "left")
+            .withColumn(name, F.col(name) + F.coalesce(before, F.lit(0))).select("_search.*", name))
 
 
-def _reach(searches: DataFrame, points: DataFrame, k: int, per_request: float) -> DataFrame:
+def _reach(searches: DataFrame, points: DataFrame, k: int, per_request: float, stretch: Column) -> DataFrame:
     """``(t, reach)``: the squared distance that holds ``k`` clients of the blocks searched for ``t``.
 
     It is infinite when those blocks hold fewer.
     """
-    placed = _count_up_to(searches, points, F.col("t.num"), "_p")
+    placed = _count_up_to(searches, points, F.col("t.num"), "_p", stretch)
     near = placed.withColumn("i", F.explode(F.sequence(F.greatest(F.col("_p") - k + 1, F.lit(1)), F.col("_p") + k)))
     near = near.join(points.select("c", "g", "i", "num", F.size("members").alias("_n")), ["c", "g", "i"]).select(
         "t", "_n", _distance(per_request).alias("_d"))
@@ -124,17 +143,18 @@ def knn_classify(train: DataFrame, clients: DataFrame, fitted_on: DataFrame, k:
     if largest is None:
         return asked.where(F.lit(False)).select("client_id", F.lit(None).cast("int").alias("prediction"))
 
+    stretch = _stretch(points)
     distinct = asked.select("t").distinct()
     own = distinct.select("t", *[F.col(f"t.{name}").alias(name) for name in place[:4]])
     main = distinct.select("t", *[F.lit(largest[name]).alias(name) for name in place[:4]])
     start = own.union(main).distinct().withColumn("apart", _apart())
-    found = _blocks_within(_reach(start, points, k, per_request), blocks).checkpoint()
-    exact = _reach(found.drop("reach"), points, k, per_request)
+    found = _blocks_within(_reach(start, points, k, per_request, stretch), blocks).checkpoint()
+    exact = _reach(found.drop("reach"), points, k, per_request, stretch)
 
     span = F.sqrt((F.col("reach") + _SLACK - F.col("apart")) / per_request) + 1 if per_request else F.lit(1.0)
     searches = found.drop("reach").join(exact, "t").where(F.col("apart") <= F.col("reach") + _SLACK)
-    searches = _count_up_to(searches, points, F.col("t.num") - span, "_before")
-    searches = _count_up_to(searches, points, F.col("t.num") + span, "_last").where("_last > _before")
+    searches = _count_up_to(searches, points, F.col("t.num") - span, "_before", stretch)
+    searches = _count_up_to(searches, points, F.col("t.num") + span, "_last", stretch).where("_last > _before")
     near = (searches.withColumn("i", F.explode(F.sequence(F.col("_before") + 1, F.col("_last"))))
             .join(points.select("c", "g", "i", "num", "members"), ["c", "g", "i"])
             .withColumn("_d", _distance(per_request)).where("_d <= reach").select("t", "_d", F.inline("members")))
@@ -169,13 +189,14 @@ def confusion_matrix(predictions: DataFrame, labels: DataFrame, true_col: str, p
 
 
 def fit_predict_country(encoded: DataFrame, split: DataFrame, trees: int = 100, seed: int = 42,
-                        max_depth: int = 20, max_bins: int = 256) -> DataFrame:
+                        max_depth: int = 20, max_bins: int | None = None) -> DataFrame:
     """Random forest from the address code (one ordinal feature) to the country code.
 
     Returns ``(client_id, client_ip, true_country, pred_country)`` for the test
     rows; empty when no row has both address and country. The address code is
     a plain double, so the forest splits on thresholds rather than treating it
-    as a category.
+    as a category. It chooses among ``max_bins`` thresholds: by default one for
+    every ``ADDRESSES_PER_BIN`` training rows, within ``BINS``.
     """
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
@@ -189,6 +210,8 @@ def fit_predict_country(encoded: DataFrame, split: DataFrame, trees: int = 100,
         return spark.createDataFrame([], empty_schema)
     assembler = VectorAssembler(inputCols=["_ip"], outputCol="features")
 
+    bins = max_bins or min(max(train.count() // ADDRESSES_PER_BIN, BINS[0]), BINS[1])
+
     # Without the number of classes, the forest refuses labels above 100.
     highest = encoded.agg(F.max("country_code")).first()[0]
     classes = {"ml_attr": {"type": "nominal", "num_vals": int(highest) + 1}}
@@ -199,7 +222,7 @@ def fit_predict_country(encoded: DataFrame, split: DataFrame, trees: int = 100,
         return assembler.transform(typed)
 
     forest = RandomForestClassifier(featuresCol="features", labelCol="_y", numTrees=trees, seed=seed,
-                                    maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="all")
+                                    maxDepth=max_depth, maxBins=bins, featureSubsetStrategy="all")
     model = forest.fit(prep(train))
     scored = model.transform(prep(test))
     countries = encoded.select(F.col("country_code").alias("_pc"), F.col("country").alias("pred_country")).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from webloom.operators import features as fe
 from webloom.operators import models as mo
-from webloom.session import work_dir
+from webloom.session import ensure_checkpoint_dir, work_dir
 from webloom.sources.sinks import write_csv
 from webloom.sources.tables import read_table
 
@@ -76,6 +76,7 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _knn(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    ensure_checkpoint_dir(spark)
     # The dataset feeds several stages of the search; checkpointing it once
     # keeps each from recomputing it.
     data = income_dataset(spark, root).checkpoint(eager=True)
@@ -131,6 +132,7 @@ def income_knn_job(spark: SparkSession, root: str, out: str | None = None) -> Da
 def unknown_income_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Predict the income class of clients without one from all clients that have one; write CSV."""
     out = out or work_dir(spark, "unknown_income_job")
+    ensure_checkpoint_dir(spark)
     profiles, counts = _profiles(spark, root), _counts(spark, root)
     known = fe.income_dataset(profiles, counts).checkpoint(eager=True)
     unknown = fe.with_request_count(profiles.where("income_range_id is null"), counts)
@@ -147,6 +149,7 @@ def write_predictions_csv(spark: SparkSession, root: str, out: str | None = None
 
 
 def _country_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    ensure_checkpoint_dir(spark)
     encoded = label_encode_ips(spark, root).checkpoint(eager=True)
     split = fe.holdout_split(encoded, test_size=TEST_SIZE, seed=SEED).checkpoint(eager=True)
     return encoded, split

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from webloom.functions import strip_markup
 from webloom.operators import counts as c
-from webloom.session import work_dir
+from webloom.session import ensure_checkpoint_dir, work_dir
 from webloom.sources.corpus import scan_corpus as _scan_corpus
 from webloom.sources.corpus import scan_lines as _scan_lines
 from webloom.sources.sinks import read_text_pairs, write_text
@@ -94,6 +94,7 @@ def ranked_results(lines: DataFrame, k: int = 5) -> dict[str, DataFrame]:
 
     Outgoing links are counted by target, as incoming ones are.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     top = c.top_links_and_bigrams(lines, k).checkpoint()
     links, bigrams = (top.where(F.col("kind") == kind).drop("kind") for kind in ("link", "bigram"))
     return dict(zip(RESULTS, (links, links, bigrams), strict=True))

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webloom.functions import iso_micros
+from webloom.operators import client_tables as ct
 from webloom.operators import graph as g
 from webloom.operators import reports as rep
 from webloom.operators import requests as rq
+from webloom.operators import similar_names as sn
 from webloom.operators import visits as vi
-from webloom.session import work_dir
+from webloom.session import ensure_checkpoint_dir, work_dir
 from webloom.sources.corpus import scan_corpus
 from webloom.sources.sinks import append_new_rows
 from webloom.sources.tables import read_table
@@ -160,6 +162,7 @@ def link_click_job(spark: SparkSession, root: str) -> DataFrame:
     served = _classified(spark, root, "logged").where("outcome = 'served'").select(
         "request_id", F.col("object_key").alias("page"))
     views = visits.join(served.join(pages, F.col("page") == F.col("name"), "left_semi"), "request_id")
+    ensure_checkpoint_dir(spark)
     return vi.link_clicks(edges, views.checkpoint())
 
 
@@ -182,6 +185,35 @@ def broken_link_job(spark: SparkSession, root: str, out: str | None = None) -> D
         "href", "links", "linking_pages", F.coalesce("failed_requests", F.lit(0)).alias("failed_requests"), "last_failed_ts")
 
 
+def missing_path_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For every missing path that visitors asked for, the stored names most like it."""
+    missing = _classified(spark, root, "logged").where("outcome = 'not_found'").groupBy("object_key").agg(
+        F.count(F.lit(1)).alias("requests"))
+    return sn.suggest_names(missing, _objects(spark, root).select("name"))
+
+
+def client_database_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Turn the request log into the client database that the models read.
+
+    Writes the tables ``ips``, ``clients`` and ``requests`` below ``out``,
+    replacing earlier ones. Ids follow from what they stand for, so a rerun
+    gives the same tables. Returns every logged request with its client.
+    """
+    out = out or work_dir(spark, "client_database_job")
+    log = request_log_rows(spark, root).persist()
+    try:
+        _write(ct.address_rows(log), out, "ips")
+        ips = spark.read.parquet(os.path.join(out, "ips"))
+        _write(ct.client_rows(log, ips), out, "clients")
+        clients = spark.read.parquet(os.path.join(out, "clients"))
+        _write(ct.client_request_rows(log, clients), out, "requests")
+    finally:
+        log.unpersist()
+    requests = spark.read.parquet(os.path.join(out, "requests"))
+    return requests.join(clients, "client_id").join(ips.select("ip_id", "country"), "ip_id").select(
+        "request_id", "client_id", "ip_id", "client_ip", "country", "gender", "age", "income_range_id")
+
+
 def write_log_tables(classified_logged: DataFrame, out: str) -> DataFrame:
     """Append new request-log and failure rows to ``out/request_log`` and ``out/failed_requests``.
 

@@ -8,11 +8,15 @@ from pyspark.sql.utils import AnalysisException
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a Parquet table; false only when nothing is there."""
+    """True when ``path`` holds a Parquet table; false when nothing is there.
+
+    A first write that was cut short leaves a folder without data files, which
+    counts as nothing. Damaged files still raise an error.
+    """
     try:
         spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return False
     return True
