@@ -224,6 +224,18 @@ def test_tokens_equal_those_of_the_vocabulary_file(spark, docs):
         assert ids == [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 1]
 
 
+def test_very_long_white_space_and_very_short_texts_are_packed_tightly(spark):
+    rows = [(0, "a" + " " * 2_000_000 + "b"), *((i, "a b") for i in range(1, 20_000))]
+    pieces = pack_examples(spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).drop("ids").collect()
+    used = Counter()
+    for row in pieces:
+        used[row.sequence_id] += row.length
+    # A sequence with a power of two as length needs no padding.
+    padded = sum(2048 - n for n in used.values() if n & (n - 1))
+    assert padded < 0.01 * sum(used.values()) and max(used.values()) <= 2048
+    assert {row.doc_id for row in pieces} == set(range(20_000))
+
+
 def test_near_vectors_match_brute_force(spark):
     draw = np.random.default_rng(1)
     base = draw.standard_normal((300, 16))

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 # The vocabulary's split pattern: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# Characters from which on a text is read with the same vocabulary's JSON file: the faster
+# library's pattern search runs out of stack on very long runs of white space.
+LONG_TEXT = 300_000
 END_OF_TEXT = 1
 # Marks that are one token where a text holds them; the file of ranks doesn't list them.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
@@ -53,6 +56,21 @@ def load_tokenizer(path: str):
     return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=2)
+def load_long_tokenizer(path: str):
+    """The same tokenizer from the JSON file beside the file of ranks ``path``; slower, but texts may have any form."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def encode(text: str, path: str) -> list[int]:
+    """The ids of ``text``, without an end-of-text id."""
+    if len(text) < LONG_TEXT:
+        return load_tokenizer(path).encode(text, allowed_special="all")
+    return load_long_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 class _Piece:
     """A run of one example's tokens that is still to be placed."""
 
@@ -98,10 +116,8 @@ class Packer:
             yield from self._fill(self.pool // 2)
 
     def finish(self) -> Iterator[list[_Piece]]:
-        """Yield the sequences of what is left, the last one cut to powers of two."""
-        for sequence in self._fill(0):
-            used = sum(piece.stop - piece.start for piece in sequence)
-            yield from [sequence] if used == self.limits.tokens else _powers_of_two(sequence, used)
+        """Yield the sequences of what is left."""
+        yield from self._fill(0)
 
     def _fill(self, keep: int) -> Iterator[list[_Piece]]:
         pieces = self.waiting
@@ -124,7 +140,8 @@ class Packer:
                 room -= piece.sizes()
                 sizes[best] = pieces[best].sizes()
                 alive[best] = sizes[best, 0] > 0
-            yield sequence
+            used = int(self.limits.tokens - room[0])
+            yield from [sequence] if used == self.limits.tokens else _powers_of_two(sequence, used)
         self.waiting = [piece for piece, left in zip(pieces, alive, strict=True) if left]
 
 
@@ -150,7 +167,7 @@ def pack_examples(examples: DataFrame, vocabulary: str | None = None, limits: Li
 
     ``vocabulary`` is the tokenizer's file of ranks (by default
     ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR`` names on the
-    executors). ``prompt`` names a text column whose tokens come first and bear
+    executors), with the same vocabulary as a ``.json`` file beside it. ``prompt`` names a text column whose tokens come first and bear
     no loss. Every example ends with the end-of-text id.
 
     Returns one row per piece: its example, ``start`` and ``length`` there, the
@@ -159,15 +176,15 @@ def pack_examples(examples: DataFrame, vocabulary: str | None = None, limits: Li
     repeated rows are packed each; other columns are ignored.
 
     A task holds at most ``POOL`` unplaced examples, and sequences never span
-    tasks. Sequences shorter than the limit are left only where another limit
-    is used up and at the end of a task, there with powers of two as lengths.
+    tasks. Where another limit is used up first, and at the end of a task,
+    sequences are shorter, with powers of two as lengths.
     """
     columns = [F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                (F.coalesce(F.col(prompt), F.lit("")) if prompt else F.lit("")).alias("prompt"),
                F.spark_partition_id().alias("part")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+        path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
         packer, count, rows, held = Packer(limits), 0, [], 0
         part = 0
 
@@ -194,8 +211,8 @@ def pack_examples(examples: DataFrame, vocabulary: str | None = None, limits: Li
             keys, texts, prompts, parts = (incoming.column(i) for i in range(4))
             for i in range(incoming.num_rows):
                 part = parts[i].as_py()
-                lead = tokenizer.encode(prompts[i].as_py(), allowed_special="all")
-                ids = np.array([*lead, *tokenizer.encode(texts[i].as_py(), allowed_special="all"), END_OF_TEXT], dtype="<u4")
+                lead = encode(prompts[i].as_py(), path)
+                ids = np.array([*lead, *encode(texts[i].as_py(), path), END_OF_TEXT], dtype="<u4")
                 write(packer.add(keys[i].as_py(), ids, len(lead)))
                 if held >= 1_000_000:
                     yield batch()
