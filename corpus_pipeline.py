@@ -20,8 +20,12 @@ from webloom.llm.templates import drop_contaminated
 from webloom.session import work_dir
 
 
+# A text stays if some language is likelier for it than all others together.
+LEAST_SCORE = 0.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in some language; those that are null, empty or without a letter go.
+    """Documents whose language can be told; those without a letter, and mere repetitions or codes, go.
 
     The model learns from the documents' own labels. Without usable labels no
     language can be told, and every text with a letter stays. Rows without an
@@ -29,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     model = fit_language_model(docs)
     if model:
-        rejected = identify_languages(docs, model).where(F.col("lang_pred") == UNKNOWN)
+        rejected = identify_languages(docs, model).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SCORE))
     else:
         rejected = docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)

@@ -82,6 +82,15 @@ def test_changed_values_are_found_if_each_changes_alike(spark):
     assert rows[0, 7] == 0 and rows[1, 7] > 0
 
 
+def test_different_values_must_stay_different(spark):
+    item = "Anna has 12 apples and Boris has 30 apples so how many more apples has Boris got than Anna"
+    texts = [item.replace("Anna", "Carl").replace("Boris", "Carl").replace("12", "7").replace("30", "7"),
+             item.replace("Anna", "Dora").replace("Boris", "Carl").replace("12", "7").replace("30", "9")]
+    found = find_contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                              spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [row.doc_id for row in found.collect()] == [1]
+
+
 def test_words_that_begin_sentences_may_be_names(spark):
     eggs = ("Janet has 16 eggs. Janet eats 3 eggs each morning. Janet sells the others for 2 dollars. "
             "How many dollars does Janet make?")

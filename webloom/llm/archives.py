@@ -140,20 +140,21 @@ def _iso_date(date: Column) -> Column:
     return F.regexp_replace(F.rpad(date, 14, "0"), r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
 
 
-def arc_to_warc(captures: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame:
+def arc_to_warc(captures: DataFrame, min_revisit_bytes: int = 1000, order: Column | None = None) -> DataFrame:
     """WARC records equivalent to ARC ``captures`` (as ``read_arc`` gives them).
 
     HTTP captures become ``response`` records and others ``resource`` records.
     Of HTTP captures with equal payloads of at least ``min_revisit_bytes``, the
     latest stays whole; the others become ``revisit`` records that refer to it.
+    ``order`` tells which is the latest, where dates of a second are too coarse.
     Captures with a ``problem`` are left out; an empty table gives none.
     """
     sound = captures.where(F.col("problem").isNull()).select(
         _record_id(F.col("archive"), F.col("position")).alias("record_id"), "url", "ip", "date", "content_type",
-        "head", "payload", F.sha1("payload").alias("digest"))
+        "head", "payload", F.sha1("payload").alias("digest"), (F.col("date") if order is None else order).alias("order"))
     shared = (F.octet_length("payload") >= min_revisit_bytes) & (F.octet_length("head") > 0)
     whole = (sound.where(shared).groupBy(F.col("digest").alias("same"))
-             .agg(F.max(F.struct("date", "record_id")).alias("latest"), F.count(F.lit(1)).alias("captures"))
+             .agg(F.max(F.struct("order", "record_id")).alias("latest"), F.count(F.lit(1)).alias("captures"))
              .where(F.col("captures") > 1).select("same", F.col("latest.record_id").alias("whole_id")))
     # Captures that can't be revisits get a key of their own, which keeps short payloads apart.
     keyed = sound.withColumn("same", F.when(shared, F.col("digest")).otherwise(F.col("record_id")))

@@ -127,8 +127,9 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
                .groupBy("key", "item", "item_windows", "offset", "openings")
                .agg(F.collect_set("item_start").alias("starts"),
                     F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")))
-    # Consistent: no value of the item became two values in this copy.
-    consistent = aligned.where(F.size("values") == F.size(F.array_distinct(F.col("values.asked"))))
+    # Consistent: in this copy, equal values of the item stayed equal, and different ones different.
+    one_to_one = [F.size("values") == F.size(F.array_distinct(F.col(f"values.{side}"))) for side in ("asked", "given")]
+    consistent = aligned.where(one_to_one[0] & one_to_one[1])
     changed = F.size(F.filter("values", lambda value: value.asked != value.given))
     matched = (consistent.groupBy("key", "item", "item_windows")
                .agg(F.size(F.array_distinct(F.flatten(F.collect_list("starts")))).alias("matched_windows"),
