@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webloom.llm.components import connected_components
+from webloom.llm.filters import make_filter, within
 from webloom.llm.shingles import shingle_sets
 from webloom.llm.storage import stored
 from webloom.llm.textbytes import text_slices
@@ -26,11 +27,12 @@ WORDS, PERCENT = 5, 80
 FRAGMENTS = 8
 # Finer fragments in which only the shingles of each set are counted. Counts from 255 on say nothing.
 COUNTED = 256
-# Texts of one slice that must share a shingle for it to be counted as frequent, and how
-# many frequent shingles the order knows. They decide speed only, never the result.
-FREQUENT_TEXTS, FREQUENT_SHINGLES = 3, 200_000
+# Numbers of texts from which on a shingle comes later in the global order, and the bits of
+# the filter (4 MB) that tells which shingles reach each. They decide speed only, never the result.
+FREQUENT_TEXTS, FILTER_BITS = (12, 150, 2_000, 50_000), 25
 # A shingle's place in a set's prefix. Half of its hash is enough to propose pairs.
 POSTING = np.dtype([("shingle", "<u4"), ("node", "<i8"), ("size", "<u4"), ("rest", "<u4")])
+TALLY = np.dtype([("shingle", "<u4"), ("texts", "u1")])
 # Texts to look up whose keys may be sent to every executor (about 40 MB); more are joined by a shuffle.
 BROADCAST_TEXTS = 1_000_000
 # Rounds that compare with one text per shingle before all remaining pairs are compared.
@@ -64,20 +66,44 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(name, "key long, node long, size long, counts binary")
 
 
-def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, sorted, and the rank of each by its count."""
+def _needed(size: int) -> int:
+    """How many of a set's first shingles every similar set shares at least one of."""
+    return size - -(-PERCENT * size // 100) + 1
+
+
+def _dealt(shingles: np.ndarray, parts: int, record: np.dtype, **fields: np.ndarray) -> pa.RecordBatch:
+    """One row per part of the shingles' range, with the records of its shingles as bytes."""
+    part = (shingles % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    ends = np.searchsorted(part[order], np.arange(parts + 1))
+    table = np.empty(len(shingles), record)
+    table["shingle"] = shingles >> np.uint64(32)
+    for name, values in fields.items():
+        table[name] = values
+    table = table[order]
+    full = np.flatnonzero(np.diff(ends))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(full), pa.array([table[ends[i]:ends[i + 1]].tobytes() for i in full], pa.binary())], names=["part", "records"])
+
+
+def _frequent(docs: DataFrame, parts: int) -> list[np.ndarray]:
+    """For each of ``FREQUENT_TEXTS``, a filter with the shingles that so many texts hold."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, 1):
-            values, counts = np.unique(np.concatenate(shingle_sets(data, offsets, WORDS)), return_counts=True)
-            shared = counts >= FREQUENT_TEXTS
-            yield pa.RecordBatch.from_arrays([pa.array(values[shared].view(np.int64)), pa.array(counts[shared])],
-                                             names=["shingle", "texts"])
+            shingles, texts = np.unique(np.concatenate(shingle_sets(data, offsets, WORDS)), return_counts=True)
+            yield _dealt(shingles, parts, TALLY, texts=np.minimum(texts, 255))
+
+    def add(part: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(part.column("records").to_pylist()), TALLY)
+        rows = rows[np.argsort(rows["shingle"], kind="stable")]
+        starts = np.flatnonzero(np.diff(rows["shingle"].astype(np.int64), prepend=-1))
+        texts = np.add.reduceat(rows["texts"].astype(np.int64), starts)
+        often = texts >= FREQUENT_TEXTS[0]
+        return pa.table({"hash": (rows["shingle"][starts][often].astype(np.uint64) << np.uint64(32)).view(np.int64), "texts": texts[often]})
 
-    top = (docs.mapInArrow(count, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
-           .orderBy(F.desc("texts"), "shingle").limit(FREQUENT_SHINGLES).toArrow())
-    shingles = top.column(0).to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], (len(shingles) - order).astype(np.int64)
+    counted = stored(docs.mapInArrow(count, "part long, records binary").groupBy("part")
+                     .applyInArrow(add, "hash long, texts long"), "frequent-shingles")
+    return [make_filter(counted.where(F.col("texts") >= texts), FILTER_BITS) for texts in FREQUENT_TEXTS]
 
 
 def _shared_prefixes(docs: DataFrame) -> DataFrame:
@@ -85,40 +111,25 @@ def _shared_prefixes(docs: DataFrame) -> DataFrame:
 
     ``rest`` counts the set's shingles from this one on in the global order.
     """
-    frequent, ranks = _frequent(docs)
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = _frequent(docs, parts)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, 1):
-            heads, nodes, sizes, rests = [np.zeros(0, np.uint64)], [], [], []
-            for shingles in {_name(s): s for s in shingle_sets(data, offsets, WORDS) if len(s)}.values():
+            heads, nodes, sizes, rests = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, int)], [np.zeros(0, int)]
+            for node, shingles in {_name(s): s for s in shingle_sets(data, offsets, WORDS) if len(s)}.items():
                 size = len(shingles)
-                needed = size - -(-PERCENT * size // 100) + 1
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-                    rank = np.where(frequent[at] == shingles, ranks[at], 0)
-                    shingles = shingles[np.argsort(rank, kind="stable")]
-                heads.append(shingles[:needed])
-                nodes.append(np.full(needed, _name(np.sort(shingles))))
+                needed = _needed(size)
+                late = sum(within(kept, shingles).astype(np.int8) for kept in frequent)
+                heads.append(shingles[np.argsort(late, kind="stable")[:needed]])
+                nodes.append(np.full(needed, node))
                 sizes.append(np.full(needed, size))
                 rests.append(size - np.arange(needed))
-            heads = np.concatenate(heads)
-            if len(heads):
-                part = (heads % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                ends = np.searchsorted(part[order], np.arange(parts + 1))
-                table = np.empty(len(heads), POSTING)
-                table["shingle"] = heads >> np.uint64(32)
-                for name, values in (("node", nodes), ("size", sizes), ("rest", rests)):
-                    table[name] = np.concatenate(values)
-                table = table[order]
-                full = np.flatnonzero(np.diff(ends))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(full), pa.array([table[ends[i]:ends[i + 1]].tobytes() for i in full], pa.binary())],
-                    names=["part", "postings"])
+            node, size, rest = (np.concatenate(part) for part in (nodes, sizes, rests))
+            yield _dealt(np.concatenate(heads), parts, POSTING, node=node, size=size, rest=rest)
 
     def share(part: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(part.column("postings").to_pylist()), POSTING)
+        rows = np.frombuffer(b"".join(part.column("records").to_pylist()), POSTING)
         rows = rows[np.lexsort((rows["node"], rows["shingle"]))]
         shingle, node = rows["shingle"].astype(np.int64), rows["node"]
         leads = np.diff(shingle, prepend=-1) != 0
@@ -130,7 +141,7 @@ def _shared_prefixes(docs: DataFrame) -> DataFrame:
         return pa.table({"shingle": (part.column("part")[0].as_py() << 32) | shingle[several], "node": rows["node"],
                          "size": rows["size"].astype(np.int64), "rest": rows["rest"].astype(np.int64)})
 
-    return (docs.mapInArrow(lead, "part long, postings binary").groupBy("part")
+    return (docs.mapInArrow(lead, "part long, records binary").groupBy("part")
             .applyInArrow(share, "shingle long, node long, size long, rest long"))
 
 
