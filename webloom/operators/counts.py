@@ -98,18 +98,23 @@ def top_links_and_bigrams(lines: DataFrame, k: int = 5) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("kind", "rank", "key", "n")
 
 
-def page_keywords(corpus: DataFrame, k: int = 10) -> DataFrame:
-    """``(name, rank, word, n, pages, weight)``: the k words that set each page apart from the others.
-
-    ``weight`` is ``n * ln(all pages / pages with the word)``; words are ranked
-    by it to 9 decimals, ties by word. Markup that is never closed counts as text.
-    """
+def page_words(corpus: DataFrame) -> DataFrame:
+    """``(name, word, n)``: how often each page's text holds each word. Markup that is never closed counts as text."""
     text = F.col("html")
     for markup in CLOSED_MARKUP:
         text = F.regexp_replace(text, markup, " ")
     words = corpus.select("name", text.alias("_text")).select(
         "name", F.explode(F.regexp_extract_all(lower_simple(F.col("_text")), F.lit(WORD_PATTERN), 0)).alias("word"))
-    per_page = words.groupBy("name", "word").agg(F.count(F.lit(1)).alias("n"))
+    return words.groupBy("name", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def page_keywords(corpus: DataFrame, k: int = 10) -> DataFrame:
+    """``(name, rank, word, n, pages, weight)``: the k words that set each page apart from the others.
+
+    ``weight`` is ``n * ln(all pages / pages with the word)``; words are ranked
+    by it to 9 decimals, ties by word.
+    """
+    per_page = page_words(corpus)
     spread = per_page.groupBy("word").agg(F.count(F.lit(1)).alias("pages"))
     weighted = per_page.join(spread, "word").withColumn("weight", F.col("n") * F.ln(F.lit(corpus.count()) / F.col("pages")))
     order = Window.partitionBy("name").orderBy(F.desc(F.round("weight", 9)), "word")

@@ -117,3 +117,27 @@ def approx_distinct_ips_per_country(requests: DataFrame, rsd: float = 0.01) -> D
         F.countDistinct("client_ip").alias("_exact"))
     return est.join(exact, "country", "left").select(
         "country", F.coalesce("_exact", "_est").cast("long").alias("approx_ips"))
+
+
+def unusual_hours(requests: DataFrame, limit: float = 3.5) -> DataFrame:
+    """``(hour_start, requests, expected, score, is_unusual)`` for every hour from the first request to the last.
+
+    ``expected`` is the median over the same hour of all weeks. ``score`` is the
+    distance from it in robust standard deviations: 0.6745 times the difference
+    over the median of all differences. Hours beyond ``limit`` are unusual, and
+    if most hours are as expected, all others are.
+    """
+    hour = F.to_timestamp_ntz(F.concat(F.substring(F.col("ts").cast("string"), 1, 13), F.lit(":00:00")))
+    counted = requests.groupBy(hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
+    span = counted.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).where("first is not null")
+    hours = span.select(F.explode(F.expr("sequence(first, last, interval 1 hour)")).alias("hour_start"))
+    hours = hours.join(counted, "hour_start", "left").select("hour_start", F.coalesce("n", F.lit(0)).alias("requests"))
+    weekly = [F.dayofweek("hour_start").alias("day"), F.hour("hour_start").alias("hour")]
+    usual = hours.groupBy(*weekly).agg(F.median("requests").alias("expected"))
+    hours = hours.select("*", *weekly).join(usual, ["day", "hour"])
+    away = F.col("requests") - F.col("expected")
+    spread = hours.agg(F.median(F.abs(away)).alias("spread"))
+    score = F.when(F.col("spread") != 0, 0.6745 * away / F.col("spread"))
+    return hours.crossJoin(F.broadcast(spread)).select(
+        "hour_start", "requests", "expected", score.alias("score"),
+        F.when(F.col("spread") != 0, F.abs(score) > limit).otherwise(away != 0).alias("is_unusual"))

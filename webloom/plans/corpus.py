@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from webloom.functions import strip_markup
 from webloom.operators import counts as c
+from webloom.operators.search import search_index, write_index
 from webloom.session import ensure_checkpoint_dir, work_dir
 from webloom.sources.corpus import scan_corpus as _scan_corpus
 from webloom.sources.corpus import scan_lines as _scan_lines
@@ -16,6 +17,8 @@ from webloom.sources.sinks import read_text_pairs, write_text
 from webloom.sources.tables import read_table
 
 PREFIX = "graph/"
+# Searches of the search job: accents, digits, ideographs and Cyrillic letters.
+SEARCHES = ("ŽOU", "x2 KLÄ 2027", "東風 grü", "жарин re-use")
 RESULTS = ("outgoing_links", "incoming_links", "top_bigrams")
 
 
@@ -89,6 +92,13 @@ def page_keywords(spark: SparkSession, root: str) -> DataFrame:
     return c.page_keywords(_scan_corpus(read_table(spark, root, "site_objects"), PREFIX))
 
 
+def page_search_job(spark: SparkSession, root: str, out: str | None = None, searches: tuple[str, ...] = SEARCHES) -> DataFrame:
+    """Write a word index of all pages, and return the ten pages that match each search text best."""
+    out = os.path.join(out or work_dir(spark, "page_search_job"), "index")
+    write_index(_scan_corpus(read_table(spark, root, "site_objects"), PREFIX), out)
+    return search_index(spark, out, list(searches))
+
+
 def ranked_results(lines: DataFrame, k: int = 5) -> dict[str, DataFrame]:
     """The three ranked results as ``(rank, key, n)`` frames, from one pass over the lines.
 

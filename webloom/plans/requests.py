@@ -133,6 +133,11 @@ def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
     return rep.hourly_traffic(_classified(spark, root, "logged"))
 
 
+def unusual_traffic_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours with unusually much or little traffic against the usual week, silent hours included."""
+    return rep.unusual_hours(_requests(spark, root, ("request_id", "ts")))
+
+
 def approx_distinct_clients_per_country(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct client addresses per country header."""
     return rep.approx_distinct_ips_per_country(_records(spark, root))
