@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webloom.llm.filters import make_filter, within
 from webloom.llm.shingles import LOWER
 from webloom.llm.storage import stored
 from webloom.llm.textbytes import text_slices
@@ -57,23 +58,6 @@ def _read(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray) -> tuple[Phr
     return Phrases(words, lang, pairs, pair_at, np.flatnonzero(np.diff(pair_at) == 1)), first, after
 
 
-def _within(kept: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether the filter ``kept`` holds each hash."""
-    place = hashes >> np.uint64(64 - FILTER_BITS)
-    return (kept[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-
-def _filter(hashes: DataFrame) -> np.ndarray:
-    """A filter of fixed size that holds all ``hash`` values of a table."""
-    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1
-    rows = hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
-    kept = np.zeros((2**FILTER_BITS // 2**15, 2**12), np.uint8)
-    for bucket, bits in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist(), strict=True):
-        kept[bucket - 1] = np.frombuffer(bits, np.uint8)
-    return kept.reshape(-1)
-
-
 def _counted(left: np.ndarray, right: np.ndarray, key: np.ndarray, words: int) -> pa.RecordBatch:
     """One row per distinct ``key``, with its count."""
     _, at, n = np.unique(key, return_index=True, return_counts=True)
@@ -102,7 +86,9 @@ def _count(docs: DataFrame, choose: Callable[[Phrases], tuple[np.ndarray | None,
                 one, other = found.pairs[at], found.pairs[at + 1]
                 yield _counted(one, other, chain(one, other), 3)
 
-    return docs.mapInArrow(count, COUNTS).groupBy("words", "left", "right").agg(F.sum("n").alias("n"))
+    # Most rows of a slice are rare phrases, so they are dealt out before they are summed.
+    return (docs.mapInArrow(count, COUNTS).repartition("left", "right")
+            .groupBy("words", "left", "right").agg(F.sum("n").alias("n")))
 
 
 def _with_hash(pairs: DataFrame) -> DataFrame:
@@ -123,29 +109,29 @@ def _all(found: np.ndarray) -> np.ndarray:
 def _frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All ``words``, and the pairs and triples of words that occur ``least`` times or more."""
     sample = stored(_count(docs.sample(SAMPLE, seed=7), lambda found: (_all(found.words), _all(found.pairs), None))
-                    .where(F.col("n") >= max(1, int(least * SAMPLE / 2))), "sampled-phrases")
-    likely_words = _filter(sample.where("words = 1").select(F.col("left").alias("hash")))
-    likely_pairs = _filter(_with_hash(sample.where("words = 2")).select("hash"))
+                    .where(F.col("n") >= max(1, round(least * SAMPLE))), "sampled-phrases")
+    likely_words = make_filter(sample.where("words = 1").select(F.col("left").alias("hash")), FILTER_BITS)
+    likely_pairs = make_filter(_with_hash(sample.where("words = 2")).select("hash"), FILTER_BITS)
 
     def proposed(found: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        word, pair = _within(likely_words, found.words), _within(likely_pairs, found.pairs)
+        word, pair = within(likely_words, found.words), within(likely_pairs, found.pairs)
         return (_all(found.words), word[found.pair_at] & word[found.pair_at + 1],
                 pair[found.triple_at] & pair[found.triple_at + 1])
 
     first = stored(_count(docs, proposed).where(f"words = 1 or n >= {least}"), "phrase-counts")
     words, pairs = first.where("words = 1"), stored(_with_hash(first.where("words = 2")), "frequent-pairs")
     triples = first.where("words = 3")
-    known_words = _filter(words.where(F.col("n") >= least).select(F.col("left").alias("hash")))
-    known_pairs = _filter(pairs.select("hash"))
+    known_words = make_filter(words.where(F.col("n") >= least).select(F.col("left").alias("hash")), FILTER_BITS)
+    known_pairs = make_filter(pairs.select("hash"), FILTER_BITS)
     if not ((known_words & ~likely_words).any() or (known_pairs & ~likely_pairs).any()):
         return words, pairs, triples
 
     def missed(found: Phrases) -> tuple[None, np.ndarray, np.ndarray]:
-        word, pair = _within(likely_words, found.words), _within(likely_pairs, found.pairs)
-        frequent = _within(known_words, found.words)
+        word, pair = within(likely_words, found.words), within(likely_pairs, found.pairs)
+        frequent = within(known_words, found.words)
         counted = word[found.pair_at] & word[found.pair_at + 1]
         new = ~counted & frequent[found.pair_at] & frequent[found.pair_at + 1]
-        maybe = new | (counted & _within(known_pairs, found.pairs))
+        maybe = new | (counted & within(known_pairs, found.pairs))
         at = found.triple_at
         return None, new, ~(pair[at] & pair[at + 1]) & maybe[at] & maybe[at + 1]
 
@@ -161,12 +147,12 @@ def _score(a: str, left: str, right: str) -> Column:
 
 def _texts(docs: DataFrame, hashes: DataFrame) -> DataFrame:
     """``word`` and ``text`` of the words in ``hashes``."""
-    wanted = _filter(hashes)
+    wanted = make_filter(hashes, FILTER_BITS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, 0, SLICE_BYTES):
             found, first, after = _read(data, offsets, rows.column(1).to_numpy().view(np.uint64))
-            at = np.flatnonzero(_within(wanted, found.words))
+            at = np.flatnonzero(within(wanted, found.words))
             values, once = np.unique(found.words[at], return_index=True)
             texts = [LOWER[data[first[i]:after[i]]].tobytes() for i in at[once]]
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(texts, pa.binary())], names=["word", "text"])
