@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from webloom.operators import features as fe
 from webloom.operators import models as mo
+from webloom.operators import networks as nw
 from webloom.session import ensure_checkpoint_dir, work_dir
 from webloom.sources.sinks import write_csv
 from webloom.sources.tables import read_table
@@ -180,3 +181,15 @@ def country_forest_job(spark: SparkSession, root: str, out: str | None = None) -
     report.write.mode("overwrite").parquet(os.path.join(out, "accuracy"))
     log.info("country model: %s", spark.read.parquet(os.path.join(out, "accuracy")).first())
     return write_csv(preds, os.path.join(out, "country_predictions"))
+
+
+def fill_client_countries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A country for every client address without one, from the known addresses of its network.
+
+    Writes ``out/accuracy``: how well this tells the country of known addresses that are held out.
+    """
+    out = os.path.join(out or work_dir(spark, "fill_client_countries"), "accuracy")
+    ips = read_table(spark, root, "client_ips")
+    nw.network_accuracy(ips).write.mode("overwrite").parquet(out)
+    log.info("countries by network: %s", spark.read.parquet(out).first())
+    return nw.fill_countries(ips)
