@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 IDLE_MINUTES = 30
 
 
-def _with_previous(rows: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
+def with_previous(rows: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the ``value`` of the row before, by ``ts`` and ``request_id``, among rows equal in ``by``.
 
     Rows are ordered hour by hour, and an hour's first row looks up the last
@@ -30,7 +30,7 @@ def with_visit_start(requests: DataFrame, idle_minutes: int = IDLE_MINUTES) -> D
     comes more than ``idle_minutes`` after the one before.
     """
     pause = F.expr(f"INTERVAL {int(idle_minutes)} MINUTES")
-    rows = _with_previous(requests, ["client_ip"], "ts", "_before")
+    rows = with_previous(requests, ["client_ip"], "ts", "_before")
     opens = F.when(F.col("_before").isNull() | (F.col("ts") > F.col("_before") + pause), F.col("ts"))
     # The latest start so far is the visit's; pauses make all starts of an address differ.
     rows = rows.withColumns({"_opens": opens, "hour": F.substring(F.col("ts").cast("string"), 1, 13)})
@@ -51,13 +51,38 @@ def visit_sessions(requests: DataFrame, idle_minutes: int = IDLE_MINUTES) -> Dat
         F.min_by("path", order).alias("first_path"), F.max_by("path", order).alias("last_path"))
 
 
+def mergeable_visits(requests: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
+    """Visits as ``merge_visits`` takes them: with their first and last request as ``(ts, request_id, path)``."""
+    request = F.struct("ts", "request_id", "path")
+    return with_visit_start(requests, idle_minutes).groupBy("client_ip", "started_at").agg(
+        F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("requests"),
+        F.min(request).alias("first"), F.max(request).alias("last"))
+
+
+def merge_visits(visits: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
+    """Join visits of one address that overlap or lie at most ``idle_minutes`` apart.
+
+    Visits found in separate parts of the requests become those of all requests.
+    An address is one window here: pauses limit its visits to 48 a day, however many requests it makes.
+    """
+    pause = F.expr(f"INTERVAL {int(idle_minutes)} MINUTES")
+    by_start = Window.partitionBy("client_ip").orderBy("started_at", "ended_at")
+    reached = F.max("ended_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reached.isNull() | (F.col("started_at") > reached + pause), F.col("started_at"))
+    so_far = by_start.rowsBetween(Window.unboundedPreceding, 0)
+    return (visits.withColumn("_opens", opens).withColumn("_visit", F.max("_opens").over(so_far))
+            .groupBy("client_ip", F.col("_visit").alias("started_at"))
+            .agg(F.max("ended_at").alias("ended_at"), F.sum("requests").alias("requests"),
+                 F.min("first").alias("first"), F.max("last").alias("last")))
+
+
 def link_clicks(edges: DataFrame, views: DataFrame) -> DataFrame:
     """``(src, dst, clicks, src_views)`` for every edge, from page views in visits.
 
     ``views`` has ``client_ip``, ``started_at``, ``ts``, ``request_id`` and
     ``page``. A click is a view of ``src`` whose next view in the visit is ``dst``.
     """
-    moves = _with_previous(views, ["client_ip", "started_at"], "page", "src").where("src is not null")
+    moves = with_previous(views, ["client_ip", "started_at"], "page", "src").where("src is not null")
     clicks = moves.groupBy("src", F.col("page").alias("dst")).agg(F.count(F.lit(1)).alias("clicks"))
     seen = views.groupBy(F.col("page").alias("src")).agg(F.count(F.lit(1)).alias("src_views"))
     return edges.join(clicks, ["src", "dst"], "left").join(seen, "src", "left").select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from webloom.functions import iso_micros
 from webloom.operators import client_tables as ct
 from webloom.operators import graph as g
+from webloom.operators import page_paths as pp
 from webloom.operators import reports as rep
 from webloom.operators import requests as rq
 from webloom.operators import similar_names as sn
@@ -159,16 +160,26 @@ def request_latency_by_stage(spark: SparkSession, root: str) -> DataFrame:
     return vi.latency_by_stage(read_table(spark, root, "request_timings"), statuses)
 
 
-def link_click_job(spark: SparkSession, root: str) -> DataFrame:
-    """How often visitors follow each link between pages, from the order of their page views."""
+def _page_views(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that a corpus page answered, with their page and the start of their visit."""
     pages = scan_corpus(_objects(spark, root)).select("name")
-    edges = g.build_edges(g.extract_links(scan_corpus(_objects(spark, root))), pages)
     visits = vi.with_visit_start(_requests(spark, root, ("request_id", "ts", "client_ip")))
     served = _classified(spark, root, "logged").where("outcome = 'served'").select(
         "request_id", F.col("object_key").alias("page"))
-    views = visits.join(served.join(pages, F.col("page") == F.col("name"), "left_semi"), "request_id")
+    return visits.join(served.join(pages, F.col("page") == F.col("name"), "left_semi"), "request_id")
+
+
+def link_click_job(spark: SparkSession, root: str) -> DataFrame:
+    """How often visitors follow each link between pages, from the order of their page views."""
+    pages = scan_corpus(_objects(spark, root)).select("name")
+    edges = g.build_edges(g.extract_links(scan_corpus(_objects(spark, root))), pages)
     ensure_checkpoint_dir(spark)
-    return vi.link_clicks(edges, views.checkpoint())
+    return vi.link_clicks(edges, _page_views(spark, root).checkpoint())
+
+
+def common_page_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Page sequences that at least one visit in a thousand shares, with the number of visits."""
+    return pp.common_paths(_page_views(spark, root))
 
 
 def broken_link_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from webloom.sources.sinks import table_exists
 from webloom.sources.tables import read_table
 from webloom.streaming import alerts as sa
 from webloom.streaming import requests as sr
+from webloom.streaming import visits as sv
 from webloom.streaming.sources import stream_table
 
 
@@ -79,3 +80,12 @@ def status_counts_stream(spark: SparkSession, root: str, out: str | None = None)
                                 _ckpt(out, "counts"))
     q.awaitTermination()
     return spark.read.parquet(os.path.join(out, "counts")).select(F.col("status").cast("int"), F.col("n").cast("long"))
+
+
+def visit_stream_job(spark: SparkSession, root: str, out: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The visits of all requests, kept up to date as request records stream in."""
+    out = out or work_dir(spark, "visit_stream_job")
+    records = stream_table(spark, root, "request_records", max_files_per_trigger)
+    sv.visit_stream(records, out, _ckpt(out, "visits")).awaitTermination()
+    return sv.read_visits(spark, out)
