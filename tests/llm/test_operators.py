@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from webloom.llm import repeats
+from webloom.llm import near_vectors, repeats, templates
 from webloom.llm.archives import arc_to_warc, parse_arc, read_warc, write_warc
 from webloom.llm.language import identify_languages
 from webloom.llm.near_vectors import near_duplicate_vectors
@@ -91,6 +91,19 @@ def test_different_values_must_stay_different(spark):
     assert [row.doc_id for row in found.collect()] == [1]
 
 
+def test_a_large_benchmark_gives_the_same_pairs_without_shuffling_texts_with_windows(spark, monkeypatch):
+    items = [prose(n, 20) + f" {n} apples for Anna" for n in range(20)]
+    texts = [prose(90, 30) + " " + item.replace("Anna", "Omar") + " " + prose(91, 9) for item in items[:9]] + [items[0], None]
+    # An id with two texts, a repeated row, and a row without an id.
+    rows = [*enumerate(texts), (3, items[15]), (3, items[15]), (None, items[2])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    pairs = lambda: Counter(map(tuple, find_contaminated(frame, benchmark).collect()))
+    small = pairs()
+    monkeypatch.setattr(templates, "BROADCAST_WINDOWS", 0)
+    assert pairs() == small and len(small) == 12
+
+
 def test_words_that_begin_sentences_may_be_names(spark):
     eggs = ("Janet has 16 eggs. Janet eats 3 eggs each morning. Janet sells the others for 2 dollars. "
             "How many dollars does Janet make?")
@@ -259,6 +272,30 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(vectors), len(rows)))
 
 
+def test_tree_nodes_split_apart_and_keep_near_pairs_together(spark):
+    # Made up for the test: vectors with a common direction, and a partner of each at a cosine just above 0.95.
+    draw = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    base = unit(draw.standard_normal((3000, 32)) + 1)
+    aside = draw.standard_normal(base.shape)
+    aside = unit(aside - (aside * base).sum(axis=1, keepdims=True) * base)
+    vectors = np.concatenate([base, 0.953 * base + np.sqrt(1 - 0.953**2) * aside])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+
+    forest = near_vectors.plant_forest(rows.select(rows.embedding.alias("vector")), 32, 0.95)
+    first = forest.roots[0]
+    left, right = forest.children[first]
+    assert min(forest.children[left].min(), forest.children[right].min()) > 0
+    assert near_vectors.own_direction(0, np.array([2]), 256) != near_vectors.own_direction(0, np.array([3]), 256)
+    sizes = [np.bincount(np.unique(forest.leaves(tree, vectors @ forest.directions.T)[1], return_inverse=True)[1])
+             for tree in range(len(forest.roots))]
+    assert max(size.max() for size in sizes) < len(vectors) / 3
+
+    want = (vectors @ vectors.T >= 0.95).sum() - len(vectors)
+    found = sum(row.n_links for row in near_duplicate_vectors(rows).collect())
+    assert 0.99 * want <= found <= want
+
+
 def test_archives_round_trip(spark, scratch):
     # Archive text made up for the test: both versions, a broken line and a record cut short.
     html = b"HTTP/1.1 200 OK\r\n\r\n" + b"x" * 1000

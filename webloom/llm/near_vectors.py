@@ -1,9 +1,9 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-Each tree splits the vectors again and again at the middle of a random
-projection. Vectors near a split go to both sides. Only vectors that share a
-leaf are compared; several trees make it very unlikely that a near pair shares
-none.
+Each node of a tree splits its vectors at the middle of a random projection of
+its own, until a leaf holds few. Vectors near a split go to both sides. Only
+vectors that share a leaf are compared; several trees make it very unlikely
+that a near pair shares none.
 """
 
 from __future__ import annotations
@@ -22,39 +22,60 @@ from webloom.session import ensure_checkpoint_dir
 TREES = 6
 # Vectors that a leaf should hold, and that one comparison block holds at most.
 LEAF, BLOCK = 256, 1024
-# Vectors that the middles of the projections are estimated from, at most.
-SAMPLE = 10_000
+# Vectors that the trees are grown from, at most, and that a node needs to find its own middle.
+SAMPLE, MIN_NODE = 10_000, 32
+# Random directions that the nodes of a forest choose from.
+DIRECTIONS = 256
 # Width of the overlap at a split, against the spread of a borderline pair's projections.
 SPILL = 0.5
 
 
 @dataclass
 class Forest:
-    """Random directions ``(trees * levels, size)``, the middle of each, and the overlap's half width."""
+    """Trees of splits, one row per node that sampled vectors reach.
+
+    ``middles`` holds where a node splits along each direction, ``children``
+    its two nodes (-1: none), and ``deeper`` how many more levels of splits
+    follow below a node without any. Those use the middle of that node's
+    vectors, each along a direction of its own.
+    """
 
     directions: np.ndarray
+    roots: list[int]
     middles: np.ndarray
-    trees: int
+    children: np.ndarray
+    deeper: np.ndarray
     spill: float
 
-    def sides(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per vector and tree, the levels (as bits) where it goes left only, and right only."""
-        if not self.directions.size:
-            none = np.zeros((len(vectors), self.trees), np.int64)
-            return none, none
-        away = (vectors @ self.directions.T - self.middles).reshape(len(vectors), self.trees, -1)
-        bits = 1 << np.arange(away.shape[2], dtype=np.int64)
-        return (away < -self.spill) @ bits, (away > self.spill) @ bits
-
-    def leaves(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All leaves of one tree that hold each vector: vector positions, and leaf numbers."""
-        rows, codes = np.arange(len(left)), np.zeros(len(left), np.int64)
-        for level in range(len(self.directions) // self.trees):
-            bit = np.int64(1 << level)
-            to_right, to_left = (left[rows] & bit) == 0, (right[rows] & bit) == 0
-            codes = np.concatenate([codes[to_left], codes[to_right] | bit])
-            rows = np.concatenate([rows[to_left], rows[to_right]])
-        return rows, codes
+    def leaves(self, tree: int, along: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All leaves of a tree that hold each vector: vector positions, and leaf numbers.
+
+        ``along`` has the projection of every vector on every direction.
+        """
+        rows, codes = np.arange(len(along)), np.ones(len(along), np.int64)
+        nodes = np.full(len(along), self.roots[tree])
+        deeper, found = self.deeper[nodes], []
+        while len(rows):
+            inner = self.children[nodes, 0] >= 0
+            ends = ~inner & (deeper == 0)
+            found.append((rows[ends], codes[ends]))
+            rows, codes, nodes, deeper, inner = (part[~ends] for part in (rows, codes, nodes, deeper, inner))
+            own = own_direction(tree, codes, len(self.directions))
+            away = along[rows, own] - self.middles[nodes, own]
+            sides = []
+            for side, goes in enumerate((away <= self.spill, away >= -self.spill)):
+                below = np.where(inner, self.children[nodes, side], nodes)[goes]
+                sides.append((rows[goes], 2 * codes[goes] + side, below,
+                              np.where(inner[goes], self.deeper[below], deeper[goes] - 1)))
+            rows, codes, nodes, deeper = (np.concatenate(parts) for parts in zip(*sides, strict=True))
+        return tuple(np.concatenate(parts) for parts in zip(*found, strict=True)) if found else (rows, codes)
+
+
+def own_direction(tree: int, codes: np.ndarray, count: int) -> np.ndarray:
+    """The direction that each node of a tree splits along, drawn by a hash of its number."""
+    mixed = (codes.astype(np.uint64) + np.uint64(tree << 48)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return ((mixed >> np.uint64(32)) % np.uint64(count)).astype(np.int64)
 
 
 def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -66,13 +87,30 @@ def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def plant_forest(vectors: DataFrame, size: int, similarity: float, trees: int = TREES, seed: int = 17) -> Forest:
-    """Draw a forest for ``vectors`` (column ``vector``) of ``size`` parts each, deep enough for their count."""
-    levels = max(0, math.ceil(math.log2(max(1, vectors.count()) / LEAF)))
-    directions = np.random.default_rng(seed).standard_normal((trees * levels, size))
+    """Grow a forest for ``vectors`` (column ``vector``) of ``size`` parts each, until leaves hold about ``LEAF``."""
+    directions = np.random.default_rng(seed).standard_normal((DIRECTIONS, size))
     directions /= np.sqrt((directions**2).sum(axis=1, keepdims=True))
+    count = vectors.count()
     sample = vectors.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toArrow()
-    middles = np.median(_unit(sample.column(0)) @ directions.T, axis=0) if levels else np.zeros(0)
-    return Forest(directions, middles, trees, SPILL * math.sqrt((2 - 2 * similarity) / size))
+    along = _unit(sample.column(0)) @ directions.T
+    middles, children, deeper = [], [], []
+
+    def grow(tree: int, code: int, members: np.ndarray) -> int:
+        node, levels = len(middles), math.ceil(math.log2(max(1, len(members) * count / len(along)) / LEAF))
+        middles.append(along[members].mean(axis=0))
+        children.append([-1, -1])
+        deeper.append(max(0, levels))
+        own = own_direction(tree, np.array([code]), DIRECTIONS)[0]
+        middle = np.median(along[members, own])
+        right = along[members, own] > middle
+        if levels > 0 and len(members) >= MIN_NODE and right.any():
+            middles[node][own] = middle
+            children[node] = [grow(tree, 2 * code + side, members[right == side]) for side in (0, 1)]
+        return node
+
+    roots = [grow(tree, 1, np.arange(len(along))) for tree in range(trees)]
+    return Forest(directions, roots, np.array(middles), np.array(children), np.array(deeper),
+                  SPILL * math.sqrt((2 - 2 * similarity) / size))
 
 
 def _lowest_linked(near: np.ndarray) -> np.ndarray:
@@ -95,9 +133,9 @@ def _leaf_links(vectors: DataFrame, size: int, similarity: float) -> DataFrame:
 
     def deal(batches):
         for batch in batches:
-            left, right = forest.sides(_unit(batch.column(1)))
-            for tree in range(forest.trees):
-                rows, leaves = forest.leaves(left[:, tree], right[:, tree])
+            along = _unit(batch.column(1)) @ forest.directions.T
+            for tree in range(len(forest.roots)):
+                rows, leaves = forest.leaves(tree, along)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(rows), tree, np.int32)), pa.array(leaves),
                      *(batch.column(i).take(pa.array(rows)) for i in range(3))],
@@ -122,15 +160,16 @@ def _leaf_links(vectors: DataFrame, size: int, similarity: float) -> DataFrame:
         np.fill_diagonal(near, False)
         if tile.column("low_block")[0].as_py() != tile.column("high_block")[0].as_py():
             near &= own_block[:, None] != own_block
-        a, b = np.nonzero(near)
-        if len(a):
-            left, right = forest.sides(units)
-            apart = (left[a] & right[b]) | (right[a] & left[b])
-            # A pair counts in the first tree that keeps it together, and there in its lowest common leaf.
-            counts = (apart[:, :tree] != 0).all(axis=1)
-            free = ~(left[a, tree] | right[a, tree] | left[b, tree] | right[b, tree])
-            counts &= (free & leaf) == 0
-            near[a[~counts], b[~counts]] = False
+        if near.any():
+            # A pair counts in the first tree that keeps it together, and there in the lowest leaf that it shares.
+            along = units @ forest.directions.T
+            for earlier in range(tree + 1):
+                rows, leaves = forest.leaves(earlier, along)
+                if earlier == tree:
+                    rows, leaves = rows[leaves < leaf], leaves[leaves < leaf]
+                order = np.argsort(leaves, kind="stable")
+                for together in np.split(rows[order], np.flatnonzero(np.diff(leaves[order])) + 1):
+                    near[np.ix_(together, together)] = False
         linked = near.any(axis=1)
         return pa.table({"id": ids[linked], "links": (near @ copies)[linked],
                          "low": ids[_lowest_linked(near)][linked]})
