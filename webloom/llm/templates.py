@@ -83,19 +83,25 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, key: str, text: str
         F.slice("slots", F.col("item_start") + 1, F.col("width")).alias("item_slots"))
     # Counted here, as lambdas beside the join would have every window's text copied.
     templates = templates.withColumn("placeholders", F.size(F.filter("item_slots", lambda slot: slot.contains("<"))))
-    if templates.count() <= BROADCAST_WINDOWS:
+    few = templates.count() <= BROADCAST_WINDOWS
+    if few:
         templates = F.broadcast(templates)
 
     texts = _with_slots(docs, key, F.col(text), openings)
+    if not few:
+        # The windows are shuffled then: they carry a digest, and texts are looked up for the matches alone.
+        by_digest = texts.select(F.sha2("text", 256).alias("digest"), "text").dropDuplicates(["digest"])
+        texts = texts.select("key", F.sha2("text", 256).alias("digest"), "slots")
     for width in widths:
         # A text is split into its own words only where a placeholder has to be looked up.
         given = F.when(F.col("placeholders") > 0, F.slice(_words(F.col("text")), F.col("start") + 1, width))
         # The outer form spares a filter that would work out all windows a second time.
         part = (_with_windows(texts, width)
-                .select("key", "text", F.posexplode_outer("windows").alias("start", "window"))
-                .join(templates.where(F.col("width") == width), "window")
-                .select("key", "item", "item_windows", "item_start", "item_words", "item_slots", "placeholders",
-                        (F.col("start") - F.col("item_start")).alias("offset"), given.alias("doc_words")))
+                .select("key", "text" if few else "digest", F.posexplode_outer("windows").alias("start", "window"))
+                .join(templates.where(F.col("width") == width), "window"))
+        part = (part if few else part.join(by_digest, "digest")).select(
+            "key", "item", "item_windows", "item_start", "item_words", "item_slots", "placeholders",
+            (F.col("start") - F.col("item_start")).alias("offset"), given.alias("doc_words"))
         found = part if found is None else found.union(part)
     if openings:
         # Where placeholders prevail, as in "Who wrote Hamlet?", other values make another sentence.
