@@ -21,8 +21,13 @@ def sample_windows(rows: DataFrame, label: str, per_label: int, windows: int, le
     the whole table, pieces over the whole text. Returns (label, pieces) pairs,
     in a fixed order.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("key", "text"))
-    drawn = rows.withColumn("drawn", F.row_number().over(order)).where(F.col("drawn") <= per_label)
+    order = F.xxhash64("key", "text")
+    first = lambda drawn: (drawn.withColumn("drawn", F.row_number().over(Window.partitionBy(label).orderBy("order")))
+                           .where(F.col("drawn") <= per_label).drop("drawn"))
+    # Hashes alone decide which texts are drawn, so no whole text is shuffled. One row per label is broadcast,
+    # which is less than the sample that the caller gets.
+    last = first(rows.select(label, order.alias("order"))).groupBy(label).agg(F.max("order").alias("last"))
+    drawn = rows.withColumn("order", order).join(F.broadcast(last), label).where(F.col("order") <= F.col("last"))
     span = F.greatest(F.length("text") - (length - 1), F.lit(1))
     # A text that needs no more pieces than that is taken whole.
     start = lambda i: F.when(F.length("text") <= length * windows, i * length).otherwise(
@@ -30,9 +35,9 @@ def sample_windows(rows: DataFrame, label: str, per_label: int, windows: int, le
     pieces = F.filter(F.transform(F.sequence(F.lit(0), F.lit(windows - 1)),
                                   lambda i: F.substring("text", (start(i) + 1).cast("int"), F.lit(length))),
                       lambda piece: piece != "")
-    return [(row[0], row[1]) for row in
-            drawn.select(label, pieces.alias("pieces"), F.xxhash64("key", "text").alias("order"))
-            .orderBy(label, "order").collect()]
+    # Rows given more than once share a hash, so that more than asked for may be left.
+    sample = first(drawn.select(label, pieces.alias("pieces"), "order"))
+    return [(row[0], row[1]) for row in sample.orderBy(label, "order").collect()]
 
 
 class Adam:
