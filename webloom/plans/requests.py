@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from webloom.functions import iso_micros
 from webloom.operators import client_tables as ct
 from webloom.operators import graph as g
+from webloom.operators import logins as lo
 from webloom.operators import page_paths as pp
 from webloom.operators import reports as rep
 from webloom.operators import requests as rq
@@ -230,6 +231,17 @@ def client_database_job(spark: SparkSession, root: str, out: str | None = None)
         "request_id", "client_id", "ip_id", "client_ip", "country", "gender", "age", "income_range_id")
 
 
+def attribute_requests_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write ``out/client_requests``: every logged request with the client who was logged in at its address.
+
+    The table replaces an earlier one and has the columns that the models read.
+    """
+    out = out or work_dir(spark, "attribute_requests_job")
+    log = request_log_rows(spark, root).withColumnRenamed("time_of_day", "ts")
+    _write(lo.attribute_requests(log, read_table(spark, root, "client_logins")), out, "client_requests")
+    return spark.read.parquet(os.path.join(out, "client_requests"))
+
+
 def write_log_tables(classified_logged: DataFrame, out: str) -> DataFrame:
     """Append new request-log and failure rows to ``out/request_log`` and ``out/failed_requests``.
 
