@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webloom.llm.storage import stored
+
 ALLOW, BLOCK = "allow", "block"
 # A rule is its verdict and a host with a path prefix.
 RULES = (
@@ -52,6 +54,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
+def _suffix(host: Column) -> Column:
+    return F.substring_index(host, ".", -1)
+
+
 def _wording(urls: DataFrame) -> DataFrame:
     """Add the features that a URL's own text gives, and its suffix."""
     url = F.coalesce(F.col("url"), F.lit(""))
@@ -69,7 +75,7 @@ def _wording(urls: DataFrame) -> DataFrame:
         "parameters": count("=").cast("double"),
         "hyphens": count("-").cast("double"),
         "host_labels": (F.length(host) - F.length(F.translate(host, ".", ""))).cast("double"),
-        "suffix": F.substring_index(host, ".", -1),
+        "suffix": _suffix(host),
     })
 
 
@@ -88,33 +94,32 @@ class UrlModel:
 
 
 def _vectors(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    # At most one row per training URL, so the suffix table's size is bounded.
-    known = urls.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_urls": 0.0})
+    known = urls.join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_urls": 0.0})
     return VectorAssembler(inputCols=FEATURES, outputCol="tree_features").transform(known)
 
 
 def fit_url_model(labelled: DataFrame, max_urls: int = TRAINING_URLS, seed: int = 7) -> UrlModel:
     """Fit boosted trees on ``labelled`` rows (``url``, ``blocked`` 0 or 1).
 
-    At most ``max_urls`` distinct URLs are used, drawn by hash over all rows.
-    Without labels, or with one label only, the model gives that label always
-    (0 without any).
+    How often each suffix is blocked is counted over all distinct URLs. The
+    trees are fitted on at most ``max_urls`` of them, drawn by hash. Without
+    labels, or with one label only, the model gives that label always (0
+    without any).
     """
     spark = labelled.sparkSession
-    sample = (labelled.where(F.col("url").isNotNull() & F.col("blocked").isNotNull())
-              .groupBy("url").agg(F.max("blocked").cast("double").alias("blocked"))
-              .orderBy(F.xxhash64("url"), "url").limit(max_urls))
-    sample = spark.createDataFrame(sample.collect(), "url string, blocked double").coalesce(2)
-    words = _wording(sample)
-    suffixes = words.groupBy("suffix").agg(
+    distinct = (labelled.where(F.col("url").isNotNull() & F.col("blocked").isNotNull())
+                .groupBy("url").agg(F.max("blocked").cast("double").alias("blocked")))
+    suffixes = stored(distinct.groupBy(_suffix(url_parts(F.col("url"))[0]).alias("suffix")).agg(
         ((F.sum("blocked") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"),
-        F.log1p(F.count(F.lit(1)).cast("double")).alias("suffix_urls"))
+        F.log1p(F.count(F.lit(1)).cast("double")).alias("suffix_urls")), "url-suffixes")
+    sample = distinct.orderBy(F.xxhash64("url"), "url").limit(max_urls)
+    sample = spark.createDataFrame(sample.collect(), "url string, blocked double").coalesce(2)
     classes = [row.blocked for row in sample.select("blocked").distinct().collect()]
     if len(classes) < 2:
         return UrlModel(None, suffixes, classes[0] if classes else 0.0)
     trees = GBTClassifier(featuresCol="tree_features", labelCol="blocked", maxIter=15, maxDepth=4,
                           stepSize=0.2, seed=seed)
-    return UrlModel(trees.fit(_vectors(words, suffixes)), suffixes, 0.0)
+    return UrlModel(trees.fit(_vectors(_wording(sample), suffixes)), suffixes, 0.0)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, labelled: DataFrame | None = None,
