@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from webloom.operators import features as fe
 from webloom.operators import models as mo
+from webloom.operators.forest import forest_votes
 from webloom.operators.ranking import global_row_number
 
 
@@ -119,6 +120,22 @@ def test_country_model_tells_many_address_ranges_apart(spark):
     assert accuracy() > max(0.6, accuracy(max_bins=256) + 0.2)
 
 
+def test_country_model_tells_short_address_ranges_apart(spark):
+    rnd = random.Random(3)
+    countries = [rnd.randrange(5) for _ in range(750)]
+    rows = [(i, str(i), f"c{countries[i // 8]}", i, countries[i // 8]) for i in range(6_000)]
+    frame = spark.createDataFrame(rows, "client_id long, client_ip string, country string, ip_code int, country_code int")
+    found = mo.fit_predict_country(frame, frame.selectExpr("client_id", "client_id % 5 = 0 as is_test"), trees=20)
+    assert mo.accuracy(found, "true_country", "pred_country").first()["accuracy"] > 0.8
+
+
+def test_forest_cuts_between_labels_and_needs_training_rows(spark):
+    # One stretch of two labels, whose values asked for lie between training rows, and one without training rows.
+    rows = [(i, int(i >= 300), 0 if i % 10 == 5 else 3) for i in range(500)] + [(i, 1, 0) for i in range(500, 1_000)]
+    votes = {r.value: r.prediction for r in forest_votes(spark.createDataFrame(rows, "value int, label int, n long"), 10, 20, 1).collect()}
+    assert votes == {i: None if i >= 500 else int(i >= 300) for i in range(1_000)}
+
+
 def test_knn_with_few_or_no_training_clients(spark):
     rows = [(0, "Chile", "M", 0, 0), (1, "Peru", "M", 1, 1), (2, "Chile", "F", 2, 3), (3, None, None, 90, 3)]
     check_knn(spark, rows)

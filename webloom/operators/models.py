@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webloom.operators.forest import forest_votes
 from webloom.session import ensure_checkpoint_dir
 
 
@@ -13,8 +14,6 @@ _DECIMALS = 9
 _SLACK = 1e-8
 # Stretches of request counts that a block of clients is searched in.
 _STRETCHES = 64
-# Thresholds of the country forest: rows for each, and the fewest and most. A node's statistics grow with them.
-ADDRESSES_PER_BIN, BINS = 16, (256, 20_000)
 
 
 def category_weights(clients: DataFrame, column: str) -> DataFrame:
@@ -193,42 +192,29 @@ def fit_predict_country(encoded: DataFrame, split: DataFrame, trees: int = 100,
     """Random forest from the address code (one ordinal feature) to the country code.
 
     Returns ``(client_id, client_ip, true_country, pred_country)`` for the test
-    rows; empty when no row has both address and country. The address code is
-    a plain double, so the forest splits on thresholds rather than treating it
-    as a category. It chooses among ``max_bins`` thresholds: by default one for
-    every ``ADDRESSES_PER_BIN`` training rows, within ``BINS``.
+    rows; empty when no row has both address and country. The forest splits on
+    thresholds of the address code rather than treating it as a category. Every
+    code is one, unless ``max_bins`` limits them.
     """
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.feature import VectorAssembler
-
     data = encoded.join(split, "client_id")
     train = data.where(~F.col("is_test"))
     test = data.where(F.col("is_test"))
     empty_schema = "client_id long, client_ip string, true_country string, pred_country string"
     spark = encoded.sparkSession
-    if train.isEmpty() or test.isEmpty():
+    usual, codes = train.agg(F.mode("country_code", True), F.max("ip_code")).first()
+    if usual is None or test.isEmpty():
         return spark.createDataFrame([], empty_schema)
-    assembler = VectorAssembler(inputCols=["_ip"], outputCol="features")
-
-    bins = max_bins or min(max(train.count() // ADDRESSES_PER_BIN, BINS[0]), BINS[1])
-
-    # Without the number of classes, the forest refuses labels above 100.
-    highest = encoded.agg(F.max("country_code")).first()[0]
-    classes = {"ml_attr": {"type": "nominal", "num_vals": int(highest) + 1}}
-
-    def prep(df: DataFrame) -> DataFrame:
-        typed = df.withColumn("_ip", F.col("ip_code").cast("double")).withColumn(
-            "_y", F.col("country_code").cast("double").alias("_y", metadata=classes))
-        return assembler.transform(typed)
 
-    forest = RandomForestClassifier(featuresCol="features", labelCol="_y", numTrees=trees, seed=seed,
-                                    maxDepth=max_depth, maxBins=bins, featureSubsetStrategy="all")
-    model = forest.fit(prep(train))
-    scored = model.transform(prep(test))
+    value = F.col("ip_code").cast("long")
+    if max_bins:
+        value = F.least(F.expr(f"cast(ip_code as long) * {max_bins} div {codes + 1}"), F.lit(max_bins - 1))
+    data = data.withColumn("value", value)
+    rows = data.groupBy("value", F.col("country_code").alias("label")).agg(F.count_if(~F.col("is_test")).alias("n"))
+    votes = forest_votes(rows, trees, max_depth, seed)
     countries = encoded.select(F.col("country_code").alias("_pc"), F.col("country").alias("pred_country")).distinct()
-    return scored.select("client_id", "client_ip", F.col("country").alias("true_country"),
-                         F.col("prediction").cast("int").alias("_pc")).join(countries, "_pc").select(
-        "client_id", "client_ip", "true_country", "pred_country")
+    return (data.where("is_test").join(votes, "value").withColumn("_pc", F.coalesce("prediction", F.lit(usual)))
+            .select("client_id", "client_ip", F.col("country").alias("true_country"), "_pc").join(countries, "_pc")
+            .select("client_id", "client_ip", "true_country", "pred_country"))
 
 
 def majority_baseline(encoded: DataFrame, split: DataFrame, predictions: DataFrame) -> DataFrame:
