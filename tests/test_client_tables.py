@@ -78,6 +78,21 @@ def as_compared(key):
         return cut.lower()
 
 
+def test_suggestions_never_send_all_name_parts_to_every_task(spark, monkeypatch):
+    plans, keep = [], type(spark.range(1)).checkpoint
+
+    def checkpoint(frame, *args):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return keep(frame, *args)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", checkpoint)
+    found = sn.nearest_names(spark.createDataFrame([("abcd",), ("axyd",)], "text string"), spark.createDataFrame([("abce",), ("abyz",)], "name string"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert {tuple(r) for r in found.collect()} == {("abcd", "abce", 1), ("axyd", "abyz", 2)}
+    joins = [line for plan in plans for line in plan.splitlines() if "Join [meeting" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+
+
 def test_suggestions_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(sn, "SHORT", 9)
     rnd = random.Random(6)

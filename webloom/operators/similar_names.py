@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webloom.functions import lower_simple
+from webloom.session import ensure_checkpoint_dir
 
 MOST_EDITS = 2
 # Texts of up to this length meet in what is left after deletions; longer ones in one half of the text.
@@ -31,10 +32,12 @@ def _one_less(text: str) -> str:
             f"i -> concat(left({text}, i - 1), substr({text}, i + 1)))))")
 
 
-def _short_meetings(text: str) -> str:
-    """SQL for the hashes of what up to two deletions leave of ``text``."""
-    twice = f"array_distinct(flatten(transform({_one_less(text)}, t -> {_one_less('t')})))"
-    return f"transform({twice}, t -> xxhash64('all', t))"
+def _short_meetings(text: str, edits: int) -> str:
+    """SQL for the hashes of what up to ``edits`` deletions leave of ``text``: one or two."""
+    left = _one_less(text)
+    if edits == 2:
+        left = f"array_distinct(flatten(transform({left}, t -> {_one_less('t')})))"
+    return f"transform({left}, t -> xxhash64('all', t))"
 
 
 def _half_meetings(text: str, size: str, spread: int) -> str:
@@ -49,37 +52,46 @@ def _half_meetings(text: str, size: str, spread: int) -> str:
     return (f"concat(transform({left}, t -> xxhash64('left', {size}, t)), transform({right}, t -> xxhash64('right', {size}, t)))")
 
 
+def _names_within(texts: DataFrame, names: DataFrame, edits: int) -> DataFrame:
+    """``(text, name, distance)`` for all pairs that differ by 1 to ``edits`` edits; ``edits`` is 1 or 2."""
+    # Only lengths that some name has, give or take the edits, need a look.
+    sizes = names.select(F.length("name").alias("size")).distinct()
+    near = sizes.select(F.explode(F.expr(f"sequence(size - {edits}, size + {edits})")).alias("size"), F.col("size").alias("of"))
+    texts = texts.withColumn("size", F.length("text")).join(near, "size")
+    short, long = F.col("of") <= SHORT, F.col("of") > SHORT
+    asked = (texts.where(short).select("text").distinct().select("text", F.explode(F.expr(_short_meetings("text", edits))).alias("meeting"))
+             .union(texts.where(long).select("text", F.explode(F.array_distinct(F.expr(_half_meetings("text", "of", 1)))))))
+    size = F.length("name")
+    offered = (names.where(size <= SHORT).select("name", F.explode(F.expr(_short_meetings("name", edits))).alias("meeting"))
+               .union(names.where(size > SHORT).select("name", F.explode(F.array_distinct(F.expr(_half_meetings("name", "length(name)", 0)))))))
+    # The planner takes a name's many meetings for one row and would send them all to every task.
+    return asked.join(offered.hint("merge"), "meeting").select(
+        "text", "name", F.levenshtein("text", "name", edits).alias("distance")).where("distance > 0").distinct()
+
+
 def nearest_names(texts: DataFrame, names: DataFrame, most: int = MOST_EDITS) -> DataFrame:
     """``(text, name, distance)``: for each ``text`` all ``name`` values at its smallest distance, if that is ``most`` at most.
 
     Distance counts inserted, deleted and replaced characters; ``most`` is 0, 1
     or 2. Both tables are distinct in their only column.
 
-    Texts within two edits become equal after at most two deletions on either
-    side, so pairs are found by an equality join on what deletions leave, not by
-    comparing all. A long text has too many of those; but one of its halves has
-    at most one edit, so long texts meet in a half.
+    Texts within some edits become equal after at most as many deletions on
+    either side, so pairs are found by an equality join on what deletions leave,
+    not by comparing all. A long text has too many of those; but one of its
+    halves has at most one edit, so long texts meet in a half. Two edits are
+    tried only for texts that no name is nearer to.
     """
     if most not in (0, 1, 2):
         raise ValueError("most must be 0, 1 or 2")
-    exact = texts.join(names, F.col("text") == F.col("name")).select("text", "name", F.lit(0).alias("distance"))
-    if most == 0:
-        return exact
+    found = texts.join(names, F.col("text") == F.col("name")).select("text", "name", F.lit(0).alias("distance"))
     rest = texts.join(names, F.col("text") == F.col("name"), "left_anti")
-    # Only lengths that some name has, give or take the edits, need a look.
-    sizes = names.select(F.length("name").alias("size")).distinct()
-    near = sizes.select(F.explode(F.expr(f"sequence(size - {most}, size + {most})")).alias("size"), F.col("size").alias("of"))
-    rest = rest.withColumn("size", F.length("text")).join(near, "size")
-    short, long = F.col("of") <= SHORT, F.col("of") > SHORT
-    asked = (rest.where(short).select("text").distinct().select("text", F.explode(F.expr(_short_meetings("text"))).alias("meeting"))
-             .union(rest.where(long).select("text", F.explode(F.array_distinct(F.expr(_half_meetings("text", "of", 1)))))))
-    size = F.length("name")
-    offered = (names.where(size <= SHORT).select("name", F.explode(F.expr(_short_meetings("name"))).alias("meeting"))
-               .union(names.where(size > SHORT).select("name", F.explode(F.array_distinct(F.expr(_half_meetings("name", "length(name)", 0)))))))
-    pairs = asked.join(offered, "meeting").select("text", "name").distinct().withColumn(
-        "distance", F.levenshtein("text", "name", most)).where("distance > 0")
-    least = pairs.groupBy("text").agg(F.min("distance").alias("distance"))
-    return exact.unionByName(pairs.join(least, ["text", "distance"]))
+    if most:
+        ensure_checkpoint_dir(texts.sparkSession)
+        rest = rest.checkpoint()
+    for edits in range(1, most + 1):
+        near = _names_within(rest, names, edits).checkpoint()
+        found, rest = found.unionByName(near), rest.join(near, "text", "left_anti")
+    return found
 
 
 def suggest_names(keys: DataFrame, names: DataFrame, most: int = MOST_EDITS) -> DataFrame:
