@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +144,16 @@ def test_landing_lag_reads_only_its_columns(spark, sf001):
     df = rep.landing_lag(spark.read.parquet(os.path.join(sf001, "request_records.parquet")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<request_id:bigint,ts:timestamp_ntz,ingest_ts:timestamp_ntz>" in plan
+
+
+def test_equal_contents_come_out_side_by_side(spark):
+    rnd = random.Random(8)
+    contents = {f"{i}.html": f"<p>{i}</p>" for i in range(50)}
+    objects = spark.createDataFrame(list(contents.items()), "name string, content string")
+    paths = [f"/{rnd.choice([*contents, 'missing.html', ''])}" for _ in range(500)]
+    records = spark.createDataFrame([(i, "GET", path, None, None, False) for i, path in enumerate(paths)], (
+        "request_id long, method string, path string, file_arg string, x_country string, storage_error boolean"))
+    served = rq.attach_content(rq.classify_all(rq.request_facts(records, None, None)), objects).collect()
+    assert sorted((r.request_id, r.content) for r in served if r.profile == "basic") == [
+        (i, contents[p[1:]]) for i, p in enumerate(paths) if p[1:] in contents]
+    assert len(list(groupby(served, lambda row: row.object_key))) == len({p[1:] for p in paths} & contents.keys())
