@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from webloom.llm import class_model, spelling
@@ -59,6 +60,22 @@ def test_word_counts_match_brute_force_and_classes_predict_better(docs, rows, mo
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+@pytest.mark.parametrize("dictionary", [1_000_000, 16])
+def test_classes_are_counted_after_every_word(docs, rows, monkeypatch, dictionary):
+    monkeypatch.setattr(class_model, "DICTIONARY", dictionary)
+    monkeypatch.setattr(class_model, "CORE", 16)
+    model = fit_class_model(docs)
+    own = {row.word: row["class"] for row in model.words.collect()}
+    moves = np.zeros((class_model.CLASSES + 1, class_model.CLASSES))
+    for _, text, _ in rows:
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        tokens, _ = class_model._tokens(data, np.array([0, len(data)]))
+        classes = [own[word] for word in [int(class_model.END), *tokens.view(np.int64).tolist()]]
+        np.add.at(moves, (classes[:-1], classes[1:]), 1)
+    assert len(own) > 4 * class_model.CORE
+    assert np.allclose(model.moves, np.log10(class_model._smooth(moves, moves.sum(axis=0))))
+
+
 def test_probabilities_of_all_words_after_any_word_sum_to_one(docs):
     model = fit_class_model(docs)
     for before in range(class_model.CLASSES + 1):

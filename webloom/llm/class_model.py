@@ -3,9 +3,11 @@
 The most frequent words are put into classes by exchange: Spark counts each
 word's neighbours by class, and each word then moves to the class that raises
 the average mutual information of neighbouring classes most, until little is
-gained. All other words join the class that fits their neighbours best. A text's
-probability is that of each class after the one before, times that of the word
-within its class.
+gained. All other words join the class that fits their neighbours best; until
+then they count as a group of their own wherever they stand beside a word. How
+often classes follow each other is then counted over all words of all texts. A
+text's probability is that of each class after the one before, times that of the
+word within its class.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from webloom.llm.textbytes import text_slices
 from webloom.llm.words import find_words, hash_words
 
 CLASSES = 64
-# Words that are exchanged between classes, at most; all others are placed once, by their neighbours among these.
+# Words that are exchanged between classes, at most; all others are placed once, by their neighbours.
 CORE = 8_192
 ROUNDS, LEAST_GAIN = 6, 0.005
 # Words whose class and count are sent to every task, at most (20 MB); the few tokens that are none of them are joined.
@@ -65,6 +67,8 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _look_up(known: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Where ``known`` (sorted) holds each token, or -1."""
+    if not len(known):
+        return np.full(len(tokens), -1)
     at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
     return np.where(known[at] == tokens, at, -1)
 
@@ -91,26 +95,33 @@ def _most_frequent(words: DataFrame, most: int) -> pa.Table:
 
 
 def _core_pairs(docs: DataFrame, core: np.ndarray) -> DataFrame:
-    """How often each two core words (by number) follow each other: once per ``word`` of the two, ``after`` or before it."""
+    """How often each two words follow each other: once per ``word`` of the two, ``after`` or before it.
+
+    Core words go by number; all others share the number after the last one.
+    """
+    numbers = len(core) + 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, 0, SLICE_BYTES):
-            at = _look_up(core, np.concatenate([[END], _tokens(data, offsets)[0]]))
-            both = (at[:-1] >= 0) & (at[1:] >= 0)
-            pairs, n = np.unique(at[:-1][both] * CORE + at[1:][both], return_counts=True)
+            at = _look_up(core, np.concatenate([[END], _tokens(data, offsets)[0]])) % numbers
+            pairs, n = np.unique(at[:-1] * numbers + at[1:], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
     pairs = stored(docs.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "core-pairs")
-    one, other = F.expr(f"cast(pair div {CORE} as int)"), F.expr(f"cast(pair % {CORE} as int)")
+    one, other = F.expr(f"cast(pair div {numbers} as int)"), F.expr(f"cast(pair % {numbers} as int)")
     return (pairs.select(one.alias("word"), other.alias("other"), F.lit(1).alias("after"), "n")
             .union(pairs.select(other, one, F.lit(0), "n")).repartition("word"))
 
 
 def _neighbours(pairs: DataFrame, classes: np.ndarray) -> np.ndarray:
-    """Each core word's neighbours by class, those before it and those after it. The size is fixed."""
-    wide = 2 * CLASSES
+    """Each core word's neighbours by class, those before it and those after it. The size is fixed.
+
+    The last word stands for all others, which have the class ``CLASSES``.
+    """
+    wide = 2 * (CLASSES + 1)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, slots, held = np.zeros(CORE * wide), [], 0
+        sums, slots, held = np.zeros(len(classes) * wide), [], 0
 
         def total() -> None:
             if slots:
@@ -120,21 +131,21 @@ def _neighbours(pairs: DataFrame, classes: np.ndarray) -> np.ndarray:
 
         for batch in batches:
             word, other, after, n = (column.to_numpy() for column in batch.columns)
-            slots.append((word.astype(np.int64) * wide + after * CLASSES + classes[other], n))
+            slots.append((word.astype(np.int64) * wide + after * (CLASSES + 1) + classes[other], n))
             held += len(n)
             if held > SUMMED:
                 total()
                 held = 0
         total()
-        table = sums.reshape(CORE, wide)
+        table = sums.reshape(-1, wide)
         seen = np.flatnonzero(table.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array([row.tobytes() for row in table[seen]], pa.binary())],
                                          names=["word", "sums"])
 
     found = pairs.mapInArrow(add, "word long, sums binary").toArrow()
-    table = np.zeros((len(classes), 2, CLASSES))
+    table = np.zeros((len(classes), 2, CLASSES + 1))
     for word, sums in zip(found["word"].to_pylist(), found["sums"].to_pylist(), strict=True):
-        table[word] = np.frombuffer(sums).reshape(2, CLASSES)
+        table[word] = np.frombuffer(sums).reshape(2, -1)
     return table
 
 
@@ -149,8 +160,8 @@ def _information(moves: np.ndarray) -> float:
 
 
 def _class_moves(table: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """How often each class follows each other one among core words."""
-    moves = np.zeros((CLASSES, CLASSES))
+    """How often each class follows each other one, with all words outside the core as the last class."""
+    moves = np.zeros((CLASSES + 1, CLASSES + 1))
     np.add.at(moves, classes, table[:, 1])
     return moves
 
@@ -168,18 +179,18 @@ def _exchange(table: np.ndarray, classes: np.ndarray, order: np.ndarray) -> np.n
         ends, starts = moves.sum(axis=0), moves.sum(axis=1)
         gain = ((_plogp(moves + before[:, None]) - now).sum(axis=0) + (_plogp(moves + after) - now).sum(axis=1)
                 - _plogp(ends + before.sum()) + _plogp(ends) - _plogp(starts + after.sum()) + _plogp(starts))
-        own = classes[word] = int(np.argmax(gain))
+        own = classes[word] = int(np.argmax(gain[:CLASSES]))
         moves[:, own] += before
         moves[own] += after
     return classes
 
 
 def _cluster(pairs: DataFrame, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each core word, and how often classes follow each other."""
+    """The class of each core word and, as the last one, of all others; and how often classes follow each other."""
     order = np.argsort(-counts, kind="stable")
-    classes = np.empty(len(counts), np.int64)
+    classes = np.full(len(counts) + 1, CLASSES)
     classes[order] = np.arange(len(counts)) % CLASSES
-    best, last = (-1.0, classes, np.zeros((CLASSES, CLASSES))), -1.0
+    best, last = (-1.0, classes, np.zeros((CLASSES + 1, CLASSES + 1))), -1.0
     for turn in range(2 * ROUNDS + 1):
         table = _neighbours(pairs, classes)
         moves = _class_moves(table, classes)
@@ -206,20 +217,15 @@ def _smooth(moves: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _place(docs: DataFrame, core: np.ndarray, classes: np.ndarray, moves: np.ndarray) -> DataFrame:
-    """The class of every word outside the core: that which its neighbours in the core make most likely.
-
-    Returns ``word``, ``n``, ``class``, and rows without a word that count how
-    often such words of a class follow the core words of class ``before``.
-    """
-    follow = np.log(_smooth(moves, moves.sum(axis=0)))
-    # Neighbours outside the core (the last number) say nothing.
-    fits_after, fits_before = (np.vstack([table, np.zeros(CLASSES)]).astype(np.float32) for table in (follow, follow.T))
+    """``word``, ``n`` and ``class`` of every word outside the core: the class that its neighbours make most likely."""
+    follow = np.log(_smooth(moves, moves.sum(axis=0))).astype(np.float32)
+    fits_after, fits_before = follow[:, :CLASSES], follow[:CLASSES].T
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, 0, SLICE_BYTES):
             tokens = np.concatenate([[END], _tokens(data, offsets)[0]])
             at = _look_up(core, tokens)
-            beside = np.where(at >= 0, classes[at], CLASSES)
+            beside = classes[at]
             other = np.flatnonzero(at < 0)
             # A text's last token is END, so something follows every word.
             place = beside[other - 1] * (CLASSES + 1) + beside[other + 1]
@@ -230,7 +236,6 @@ def _place(docs: DataFrame, core: np.ndarray, classes: np.ndarray, moves: np.nda
                 names=["word", "place", "n"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        followed = np.zeros((CLASSES + 1, CLASSES), np.int64)
         rest = [np.zeros(0, np.int64), np.zeros(0, np.int16), np.zeros(0, np.int32)]
 
         def chosen(word: np.ndarray, place: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -238,10 +243,9 @@ def _place(docs: DataFrame, core: np.ndarray, classes: np.ndarray, moves: np.nda
             before, after = place // (CLASSES + 1), place % (CLASSES + 1)
             fit = np.add.reduceat((fits_after[before] + fits_before[after]) * n[:, None].astype(np.float32), starts, axis=0)
             best = fit.argmax(axis=1)
-            np.add.at(followed, (before, np.repeat(best, np.diff(starts, append=len(word)))), n)
             return pa.RecordBatch.from_arrays(
-                [pa.array(word[starts]), pa.array(np.add.reduceat(n.astype(np.int64), starts)), pa.array(best.astype(np.int32)),
-                 pa.nulls(len(starts), pa.int32())], names=["word", "n", "class", "before"])
+                [pa.array(word[starts]), pa.array(np.add.reduceat(n.astype(np.int64), starts)), pa.array(best.astype(np.int32))],
+                names=["word", "n", "class"])
 
         for batch in batches:
             rows = [np.concatenate([old, new.to_numpy()]) for old, new in zip(rest, batch.columns, strict=True)]
@@ -252,13 +256,41 @@ def _place(docs: DataFrame, core: np.ndarray, classes: np.ndarray, moves: np.nda
             rest = [column[end:] for column in rows]
         if len(rest[0]):
             yield chosen(*rest)
-        before, after = np.nonzero(followed[:CLASSES])
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(before), pa.int64()), pa.array(followed[before, after]), pa.array(after.astype(np.int32)),
-             pa.array(before.astype(np.int32))], names=["word", "n", "class", "before"])
 
     rows = docs.mapInArrow(contexts, "word long, place short, n int").repartition("word").sortWithinPartitions("word")
-    return stored(rows.mapInArrow(choose, "word long, n long, class int, before int"), "placed-words")
+    return rows.mapInArrow(choose, "word long, n long, class int")
+
+
+def _count_moves(docs: DataFrame, words: DataFrame, known: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, over all words of all texts.
+
+    ``words`` has every word's class; those of ``known`` words need no join.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["one", "before", "other", "after", "n"]
+        for _, data, offsets in text_slices(batches, 0, SLICE_BYTES):
+            tokens = np.concatenate([[END], _tokens(data, offsets)[0]])
+            at = _look_up(known, tokens)
+            rare = at < 0
+            own = np.full(len(tokens), -1, np.int32)
+            own[~rare] = classes[at[~rare]]
+            open_ = rare[:-1] | rare[1:]
+            pairs, n = np.unique(own[:-1][~open_] * CLASSES + own[1:][~open_], return_counts=True)
+            none = pa.nulls(len(pairs), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, pa.array(pairs // CLASSES), none, pa.array(pairs % CLASSES), pa.array(n)], names=names)
+            # A rare word is given by its hash, any other by its class.
+            sides = [pa.array(values[side][open_], mask=masked[side][open_]) for side in (slice(-1), slice(1, None))
+                     for values, masked in ((tokens.view(np.int64), ~rare), (own, rare))]
+            yield pa.RecordBatch.from_arrays([*sides, pa.array(np.ones(open_.sum(), np.int64))], names=names)
+
+    pairs = stored(docs.mapInArrow(count, "one long, before int, other long, after int, n long"), "class-pairs")
+    for word, own in (("one", "before"), ("other", "after")):
+        found = pairs.where(F.col(word).isNotNull()).drop(own).join(words.select(F.col("word").alias(word), F.col("class").alias(own)), word)
+        pairs = pairs.where(F.col(word).isNull()).unionByName(found)
+    moves = np.zeros((CLASSES, CLASSES))
+    for row in pairs.groupBy("before", "after").agg(F.sum("n").alias("n")).collect():
+        moves[row.before, row.after] = row.n
+    return moves
 
 
 def fit_class_model(docs: DataFrame, text: str = "text") -> ClassModel:
@@ -282,24 +314,23 @@ def fit_class_model(docs: DataFrame, text: str = "text") -> ClassModel:
     pairs = _core_pairs(docs, core).persist()
     classes, moves = _cluster(pairs, counts)
     pairs.unpersist()
-    placed = _place(docs, core, classes, moves)
-    spark = docs.sparkSession
-    of_core = spark.createDataFrame(pa.table({"word": core.view(np.int64), "n": counts.astype(np.int64), "class": classes.astype(np.int32)}))
-    words = stored(placed.where("word is not null").select("word", "n", "class").union(of_core.where("n > 0")), "word-classes")
-
-    for row in placed.where("word is null").groupBy("before", "class").agg(F.sum("n").alias("n")).collect():
-        moves[row.before, row["class"]] += row.n
+    of_core = docs.sparkSession.createDataFrame(
+        pa.table({"word": core.view(np.int64), "n": counts.astype(np.int64), "class": classes[:-1].astype(np.int32)}))
+    words = stored(_place(docs, core, classes, moves).union(of_core.where("n > 0")), "word-classes")
+    top = _most_frequent(words, DICTIONARY)
+    by_hash = np.argsort(top["word"].to_numpy().view(np.uint64))
+    known, counts, classes = (top[name].to_numpy()[by_hash] for name in ("word", "n", "class"))
+    known, classes = known.view(np.uint64), classes.astype(np.int8)
+
+    moves = _count_moves(docs, words, known, classes)
     sizes, single = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in words.groupBy("class").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("single")).collect():
         sizes[row["class"]], single[row["class"]] = row.n, row.single
     # Words seen once show how often a class brings a word never seen.
     fresh = (single + 0.5) / (sizes + single + 1)
     share = _smooth(np.vstack([moves, np.zeros(CLASSES)]), sizes)
-    known = _most_frequent(words, DICTIONARY)
-    by_hash = np.argsort(known["word"].to_numpy().view(np.uint64))
-    return ClassModel(words, known["word"].to_numpy().view(np.uint64)[by_hash], known["n"].to_numpy()[by_hash],
-                      known["class"].to_numpy()[by_hash].astype(np.int8), _log(share), _log((1 - fresh) / np.maximum(sizes, 1)),
-                      _log(share @ fresh), int(tokens), int(vocabulary))
+    return ClassModel(words, known, counts, classes, _log(share), _log((1 - fresh) / np.maximum(sizes, 1)), _log(share @ fresh),
+                      int(tokens), int(vocabulary))
 
 
 def _word_scores(model: ClassModel, n: np.ndarray, own: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
